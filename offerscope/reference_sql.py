@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return, used by the tests.
+
+Each text reads the source tables ``offer_snapshots``, ``offer_responses``
+and ``collector_log`` registered as views, and returns the same rows and
+columns as the Spark query of the same name.
+"""
+
+QUERIES: dict[str, str] = {}
