@@ -1,8 +1,504 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return, used by the tests.
+"""Reference SQL (DuckDB dialect) stating what the queries return, used by the tests.
 
 Each text reads the source tables ``offer_snapshots``, ``offer_responses``
-and ``collector_log`` registered as views, and returns the same rows and
-columns as the Spark query of the same name.
+and ``collector_log`` registered as views (session time zone UTC) and
+returns the same rows and columns as the Spark job of the same name.
 """
 
-QUERIES: dict[str, str] = {}
+# Distinct history lines of sided files, with side and collector.
+LINES = """
+lines AS (
+  SELECT * FROM (
+    SELECT DISTINCT ON (source_file, line_no) *,
+      CASE WHEN source_file LIKE '%-asks.csv' THEN 'ask'
+           WHEN source_file LIKE '%-bids.csv' THEN 'bid' END AS side,
+      split_part(source_file, '/', 1) AS collector
+    FROM offer_snapshots
+  ) WHERE side IS NOT NULL
+)"""
+
+# Clean rows: standard sizes, minute ts, first row per side, minute and listing.
+CLEAN = LINES + """,
+clean AS (
+  SELECT * EXCLUDE (rn), dph_total / num_gpus AS price_per_gpu FROM (
+    SELECT *, date_trunc('minute', timestamp) AS ts,
+      row_number() OVER (PARTITION BY side, date_trunc('minute', timestamp), machine_id, num_gpus
+                         ORDER BY timestamp, line_no, source_file) AS rn
+    FROM lines WHERE num_gpus IN (1, 2, 4, 8) AND timestamp IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+# 1-GPU matched pairs.
+PAIRS = CLEAN + """,
+pairs AS (
+  SELECT a.ts, a.machine_id, a.num_gpus,
+    a.dph_total AS dph_total_ask, b.dph_total AS dph_total_bid,
+    a.dph_total - b.dph_total AS spread
+  FROM clean a JOIN clean b
+    ON a.ts = b.ts AND a.machine_id IS NOT DISTINCT FROM b.machine_id AND a.num_gpus = b.num_gpus
+  WHERE a.side = 'ask' AND b.side = 'bid' AND a.num_gpus = 1
+)"""
+
+PRESENCE = LINES + """,
+presence AS (
+  SELECT l.side, l.collector, l.machine_id, l.num_gpus,
+    count(DISTINCT l.timestamp) AS presence, any_value(b.batches) AS batches,
+    count(DISTINCT l.timestamp) / any_value(b.batches) AS share
+  FROM lines l JOIN (
+    SELECT side, collector, count(DISTINCT timestamp) AS batches FROM lines
+    WHERE timestamp IS NOT NULL GROUP BY 1, 2) b USING (side, collector)
+  WHERE l.timestamp IS NOT NULL AND l.machine_id IS NOT NULL AND l.num_gpus IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+)"""
+
+PRICE_PERCENTILES = "WITH " + CLEAN + """
+SELECT side, ts, q[1] AS p1, q[2] AS p5, q[3] AS p10, q[4] AS p25, q[5] AS p50, q[6] AS p75, q[7] AS p95
+FROM (SELECT side, ts, quantile_cont(dph_total, [0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.95]) AS q
+      FROM clean WHERE num_gpus = 1 GROUP BY 1, 2)
+"""
+
+ASK_SUPPLY = "WITH " + CLEAN + """
+SELECT ts, count(*) AS offers FROM clean WHERE num_gpus = 1 AND side = 'ask' GROUP BY ts
+"""
+
+UNIT_PRICE_SERIES = "WITH " + CLEAN + """
+SELECT side, num_gpus, ts, median(price_per_gpu) AS median_price_per_gpu
+FROM clean WHERE num_gpus IN (SELECT num_gpus FROM clean WHERE side = 'ask')
+GROUP BY 1, 2, 3
+"""
+
+PERCENTILE_LADDER = "WITH " + CLEAN + """,
+q AS (
+  SELECT quantile_cont(dph_total, [0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.95]) FILTER (WHERE side = 'ask') AS a,
+         quantile_cont(dph_total, [0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.95]) FILTER (WHERE side = 'bid') AS b
+  FROM clean WHERE num_gpus = 1
+)
+SELECT p.percentile, a[p.i] AS ask, b[p.i] AS bid, a[p.i] - b[p.i] AS gap
+FROM q, (VALUES (1, 1), (2, 5), (3, 10), (4, 25), (5, 50), (6, 75), (7, 95)) AS p(i, percentile)
+"""
+
+PRICE_RANGE = "WITH " + LINES + """,
+s AS (SELECT side, min(dph_total) AS min_price, median(dph_total) AS median_price, max(dph_total) AS max_price
+      FROM lines WHERE num_gpus = 1 GROUP BY side)
+SELECT side, min_price, median_price, max_price,
+  CASE WHEN (SELECT median_price FROM s WHERE side = 'bid') <> 0 THEN
+    ((SELECT median_price FROM s WHERE side = 'ask') / (SELECT median_price FROM s WHERE side = 'bid') - 1) * 100
+  END AS premium_pct
+FROM s
+"""
+
+BUNDLE_COMPARISON = "WITH " + CLEAN + """,
+t AS (
+  SELECT num_gpus,
+    count(DISTINCT struct_pack(i := id)) FILTER (WHERE side = 'ask') AS offers,
+    median(price_per_gpu) FILTER (WHERE side = 'ask') AS ask_median,
+    median(price_per_gpu) FILTER (WHERE side = 'bid') AS bid_median
+  FROM clean WHERE num_gpus IN (SELECT num_gpus FROM clean WHERE side = 'ask') GROUP BY num_gpus
+), base AS (SELECT ask_median AS ab, bid_median AS bb FROM t WHERE num_gpus = 1)
+SELECT num_gpus, offers, ask_median, bid_median,
+  CASE WHEN (SELECT ab FROM base) <> 0 THEN (ask_median - (SELECT ab FROM base)) / (SELECT ab FROM base) * 100 END AS ask_delta_pct,
+  CASE WHEN (SELECT bb FROM base) <> 0 THEN (bid_median - (SELECT bb FROM base)) / (SELECT bb FROM base) * 100 END AS bid_delta_pct
+FROM t
+"""
+
+WITH_PRICE_BAND = "WITH " + CLEAN + """
+SELECT source_file, line_no, side, ts, num_gpus, dph_total,
+  CASE WHEN dph_total < 0.40 THEN 'cheap' WHEN dph_total < 0.70 THEN 'mid'
+       WHEN dph_total >= 0.70 THEN 'expensive' END AS band
+FROM clean
+"""
+
+BAND_SHARE_SERIES = "WITH " + CLEAN + """
+SELECT side, ts,
+  count(*) FILTER (WHERE dph_total < 0.40) AS cheap,
+  count(*) FILTER (WHERE dph_total >= 0.40 AND dph_total < 0.70) AS mid,
+  count(*) FILTER (WHERE dph_total >= 0.70) AS expensive,
+  count(*) FILTER (WHERE dph_total IS NULL) AS unpriced
+FROM clean WHERE num_gpus = 1 GROUP BY 1, 2
+"""
+
+DAILY_PRICE_SUMMARY = "WITH " + CLEAN + """
+SELECT side, CAST(ts AS DATE) AS day, num_gpus, count(*) AS rows, count(DISTINCT machine_id) AS machines,
+  quantile_cont(price_per_gpu, 0.25) AS p25, quantile_cont(price_per_gpu, 0.5) AS p50,
+  quantile_cont(price_per_gpu, 0.75) AS p75
+FROM clean GROUP BY 1, 2, 3
+"""
+
+SEGMENT_PRICES_LOCATION = "WITH " + CLEAN + """
+SELECT side, geolocation, count(*) AS offers, count(DISTINCT machine_id) AS machines,
+  median(dph_total) AS median_price
+FROM clean WHERE num_gpus = 1 GROUP BY 1, 2
+"""
+
+SEGMENT_PRICES_RELIABILITY = "WITH " + CLEAN + """
+SELECT side, tier, count(*) AS offers, median(dph_total) AS median_price FROM (
+  SELECT *, CASE WHEN reliability2 < 0.95 THEN 'below_0.95' WHEN reliability2 < 0.99 THEN '0.95_to_0.99'
+                 WHEN reliability2 >= 0.99 THEN '0.99_and_above' END AS tier
+  FROM clean WHERE num_gpus = 1) GROUP BY 1, 2
+"""
+
+MARKET_DEPTH = "WITH " + CLEAN + """
+SELECT side, ts, dph_total, offers_at_price,
+  sum(offers_at_price) OVER (PARTITION BY side, ts ORDER BY dph_total) AS cumulative_offers
+FROM (SELECT side, ts, dph_total, count(*) AS offers_at_price FROM clean
+      WHERE num_gpus = 1 AND dph_total IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+SPREAD_PERCENTILES = "WITH " + PAIRS + """
+SELECT ts, q[1] AS p10, q[2] AS p25, q[3] AS p50, q[4] AS p75, q[5] AS p90
+FROM (SELECT ts, quantile_cont(spread, [0.10, 0.25, 0.50, 0.75, 0.90]) AS q FROM pairs GROUP BY ts)
+"""
+
+MATCH_COVERAGE = "WITH " + PAIRS + """
+SELECT min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts) AS batches, count(*) AS matched_pairs FROM pairs
+"""
+
+SPREAD_SUMMARY = "WITH " + PAIRS + """
+SELECT median(spread) AS median_spread, avg(spread) AS mean_spread FROM pairs
+"""
+
+WITH_PREMIUM = "WITH " + PAIRS + """
+SELECT ts, machine_id, spread AS premium,
+  CASE WHEN dph_total_bid <> 0 THEN (dph_total_ask / dph_total_bid - 1) * 100 END AS premium_pct
+FROM pairs
+"""
+
+WITH_SPREAD_REGIME = "WITH " + PAIRS + """
+SELECT ts, machine_id, spread,
+  CASE WHEN spread > 0 THEN 'positive' WHEN spread = 0 THEN 'zero' WHEN spread < 0 THEN 'negative' END AS regime
+FROM pairs
+"""
+
+PREMIUM_PCT_SERIES = "WITH " + PAIRS + """
+SELECT ts, count(*) AS pairs,
+  median(CASE WHEN dph_total_bid <> 0 THEN (dph_total_ask / dph_total_bid - 1) * 100 END) AS median_premium_pct
+FROM pairs GROUP BY ts
+"""
+
+NEGATIVE_SPREAD_LISTINGS = "WITH " + PAIRS + """
+SELECT machine_id, count(*) AS pairs, count(*) FILTER (WHERE spread < 0) AS negative_pairs,
+  (count(*) FILTER (WHERE spread < 0)) / count(*) AS negative_share, min(spread) AS min_spread
+FROM pairs WHERE machine_id IS NOT NULL GROUP BY machine_id HAVING count(*) FILTER (WHERE spread < 0) > 0
+"""
+
+HOURLY_SPREAD_PROFILE = "WITH " + PAIRS + """
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS pairs, median(spread) AS median_spread,
+  avg(spread) AS mean_spread
+FROM pairs GROUP BY 1
+"""
+
+SPREAD_BY_BUNDLE_SIZE = "WITH " + CLEAN + """,
+p AS (
+  SELECT a.num_gpus, a.dph_total - b.dph_total AS spread
+  FROM clean a JOIN clean b
+    ON a.ts = b.ts AND a.machine_id IS NOT DISTINCT FROM b.machine_id AND a.num_gpus = b.num_gpus
+  WHERE a.side = 'ask' AND b.side = 'bid'
+)
+SELECT num_gpus, count(*) AS pairs, median(spread) AS median_spread,
+  median(spread / num_gpus) AS median_spread_per_gpu
+FROM p GROUP BY 1
+"""
+
+ENTITY_CARDINALITY = "WITH " + LINES + """
+SELECT side, count(DISTINCT id) AS offers, count(DISTINCT machine_id) AS machines, count(DISTINCT host_id) AS hosts
+FROM lines GROUP BY side
+"""
+
+BUNDLE_DISTRIBUTION = "WITH " + LINES + """
+SELECT side, num_gpus, count(DISTINCT id) AS offers FROM lines WHERE num_gpus IN (1, 2, 4, 8) GROUP BY 1, 2
+"""
+
+HARDWARE_RANGES = "WITH " + LINES + """
+SELECT side, min(cpu_cores) AS min_cpu_cores, max(cpu_cores) AS max_cpu_cores,
+  min(cpu_ram) AS min_cpu_ram, max(cpu_ram) AS max_cpu_ram,
+  min(inet_up) AS min_inet_up, max(inet_up) AS max_inet_up,
+  min(inet_down) AS min_inet_down, max(inet_down) AS max_inet_down,
+  min(reliability2) AS min_reliability2, max(reliability2) AS max_reliability2
+FROM lines GROUP BY side
+"""
+
+BATCH_SIZES = "WITH " + LINES + """
+SELECT collector, side, timestamp, count(*) AS rows FROM lines WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+VOLUME_PROFILE = "WITH " + LINES + """
+SELECT side, count(DISTINCT (collector, timestamp)) AS batches, min(timestamp) AS first_timestamp,
+  max(timestamp) AS last_timestamp, count(*) AS rows, count(*) / count(DISTINCT (collector, timestamp)) AS mean_rows
+FROM lines WHERE timestamp IS NOT NULL GROUP BY side
+"""
+
+TRUNCATED_BATCHES = "WITH " + LINES + """
+SELECT collector, side, timestamp, count(*) AS rows FROM lines WHERE timestamp IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 512
+"""
+
+DOUBLE_POLL_MINUTES = "WITH " + LINES + """,
+b AS (SELECT collector, side, timestamp, date_trunc('minute', timestamp) AS minute, count(*) AS n
+      FROM lines WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT collector, side, minute, count(*) AS batches, min(timestamp) AS first_batch,
+  sum(n) - arg_min(n, timestamp) AS rows
+FROM b GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+MISSED_POLLS = "WITH " + LINES + """,
+t AS (SELECT collector, side, time_bucket(INTERVAL 5 MINUTES, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS iv
+      FROM lines WHERE timestamp IS NOT NULL),
+span AS (SELECT collector, min(iv) AS lo, max(iv) AS hi FROM t GROUP BY 1),
+grid AS (SELECT collector, s.side, unnest(generate_series(lo, hi, INTERVAL 5 MINUTES)) AS interval_start
+         FROM span, (VALUES ('ask'), ('bid')) AS s(side))
+SELECT g.collector, g.side, g.interval_start FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.collector = g.collector AND t.side = g.side AND t.iv = g.interval_start)
+"""
+
+ID_STABILITY = "WITH " + LINES + """
+SELECT side, count(*) AS listings, count(*) FILTER (WHERE ids = 1) AS single_id_listings,
+  count(*) FILTER (WHERE ids >= 2) AS multi_id_listings
+FROM (SELECT side, machine_id, num_gpus, count(DISTINCT id) AS ids FROM lines
+      WHERE machine_id IS NOT NULL AND num_gpus IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY side
+"""
+
+LISTING_PRESENCE = "WITH " + PRESENCE + """
+SELECT * FROM presence
+"""
+
+CHURN_SUMMARY = "WITH " + PRESENCE + """
+SELECT side, count(*) AS listings, median(presence) AS median_presence,
+  count(*) FILTER (WHERE presence >= 70) AS high_listings, count(*) FILTER (WHERE presence < 10) AS low_listings
+FROM presence GROUP BY side
+"""
+
+HIGH_AVAILABILITY = "WITH " + PRESENCE + """
+SELECT l.source_file, l.line_no, l.side, l.collector, l.machine_id, l.num_gpus, l.timestamp, l.dph_total
+FROM lines l JOIN presence p USING (side, collector, machine_id, num_gpus)
+WHERE p.share >= 0.5 AND l.timestamp IS NOT NULL
+"""
+
+HIGH_AVAILABILITY_SPREAD = "WITH " + PAIRS + """, """ + PRESENCE.replace(LINES + ",", "", 1) + """
+SELECT ts, q[1] AS p10, q[2] AS p25, q[3] AS p50, q[4] AS p75, q[5] AS p90
+FROM (SELECT ts, quantile_cont(spread, [0.10, 0.25, 0.50, 0.75, 0.90]) AS q FROM pairs
+      WHERE machine_id IN (SELECT machine_id FROM presence WHERE side = 'ask' AND num_gpus = 1 AND share >= 0.5)
+      GROUP BY ts)
+"""
+
+HOST_CONCENTRATION = "WITH " + CLEAN + """,
+h AS (SELECT host_id, count(*) AS rows, count(DISTINCT (machine_id, num_gpus)) FILTER (WHERE machine_id IS NOT NULL) AS listings
+      FROM clean WHERE side = 'ask' GROUP BY host_id)
+SELECT host_id, rows, listings, rows / (SELECT count(*) FROM clean WHERE side = 'ask') AS share,
+  CAST(rank() OVER (ORDER BY rows DESC) AS INTEGER) AS rank
+FROM h
+"""
+
+PRICE_MOVERS = "WITH " + CLEAN + """,
+p AS (SELECT side, machine_id, num_gpus, ts, dph_total,
+        lag(dph_total) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS prev
+      FROM clean WHERE machine_id IS NOT NULL AND dph_total IS NOT NULL)
+SELECT side, machine_id, num_gpus, count(*) AS observations,
+  count(*) FILTER (WHERE prev IS NOT NULL AND dph_total <> prev) AS changes,
+  arg_min(dph_total, ts) AS first_price, arg_max(dph_total, ts) AS last_price,
+  CASE WHEN arg_min(dph_total, ts) <> 0 THEN (arg_max(dph_total, ts) / arg_min(dph_total, ts) - 1) * 100 END AS pct_change
+FROM p GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE prev IS NOT NULL AND dph_total <> prev) > 0
+"""
+
+OFFER_ID_TIMELINE = "WITH " + CLEAN + """,
+r AS (SELECT side, machine_id, num_gpus, ts, id,
+        lag(id) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS previous_id,
+        row_number() OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS n,
+        min(ts) OVER (PARTITION BY side, machine_id, num_gpus, id) AS first_ts
+      FROM clean WHERE machine_id IS NOT NULL AND id IS NOT NULL)
+SELECT side, machine_id, num_gpus, ts, id, previous_id,
+  CASE WHEN n = 1 THEN 'first' WHEN first_ts < ts THEN 'returned' ELSE 'changed' END AS event
+FROM r WHERE n = 1 OR id <> previous_id
+"""
+
+LISTING_SESSIONS = "WITH " + LINES + """,
+b AS (SELECT side, collector, timestamp, row_number() OVER (PARTITION BY side, collector ORDER BY timestamp) AS k
+      FROM (SELECT DISTINCT side, collector, timestamp FROM lines WHERE timestamp IS NOT NULL)),
+s AS (SELECT DISTINCT side, collector, machine_id, num_gpus, timestamp FROM lines
+      WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND num_gpus IS NOT NULL),
+r AS (SELECT s.*, b.k - row_number() OVER (PARTITION BY s.side, s.collector, s.machine_id, s.num_gpus ORDER BY b.k) AS g
+      FROM s JOIN b USING (side, collector, timestamp))
+SELECT side, collector, machine_id, num_gpus, min(timestamp) AS session_start, max(timestamp) AS session_end,
+  count(*) AS batches
+FROM r GROUP BY side, collector, machine_id, num_gpus, g
+"""
+
+LISTING_STATE_UPSERT = "WITH " + CLEAN + """
+SELECT side, machine_id, num_gpus, first_seen, last_seen, sightings,
+  l.i AS last_id, l.p AS last_dph_total, l.h AS last_host_id
+FROM (SELECT side, machine_id, num_gpus, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS sightings,
+        arg_max({'i': id, 'p': dph_total, 'h': host_id}, (ts, timestamp, line_no)) AS l
+      FROM clean WHERE machine_id IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+LISTING_PRICE_SCD2 = "WITH " + CLEAN + """,
+r AS (SELECT side, machine_id, num_gpus, ts, dph_total,
+        lag(dph_total) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS prev,
+        row_number() OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS n
+      FROM clean WHERE machine_id IS NOT NULL),
+v AS (SELECT * FROM r WHERE n = 1 OR dph_total IS DISTINCT FROM prev)
+SELECT side, machine_id, num_gpus, ts AS valid_from,
+  lead(ts) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS valid_to, dph_total,
+  lead(ts) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) IS NULL AS is_current
+FROM v
+"""
+
+SIDE_CLOCK_SKEW = "WITH " + LINES + """,
+b AS (SELECT DISTINCT collector, side, timestamp FROM lines WHERE timestamp IS NOT NULL),
+c AS (SELECT a.collector, a.timestamp AS ask_timestamp, x.timestamp AS bid_timestamp,
+        row_number() OVER (PARTITION BY a.collector, a.timestamp
+          ORDER BY abs(epoch_ms(x.timestamp) - epoch_ms(a.timestamp)), x.timestamp) AS n
+      FROM b a LEFT JOIN b x ON x.collector = a.collector AND x.side = 'bid'
+        AND abs(epoch_ms(x.timestamp) - epoch_ms(a.timestamp)) <= 1000
+      WHERE a.side = 'ask')
+SELECT collector, ask_timestamp, bid_timestamp,
+  epoch_ms(bid_timestamp) - epoch_ms(ask_timestamp) AS skew_ms,
+  CASE WHEN bid_timestamp IS NOT NULL THEN date_trunc('minute', bid_timestamp) = date_trunc('minute', ask_timestamp) END AS same_minute
+FROM c WHERE n = 1
+"""
+
+HISTORY_FILE_AUDIT = """
+WITH d AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, timestamp FROM offer_snapshots),
+r AS (SELECT source_file, count(*) AS n FROM offer_snapshots GROUP BY 1),
+f AS (SELECT *, CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_date,
+        max(timestamp) OVER (PARTITION BY source_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM d)
+SELECT f.source_file,
+  CASE WHEN f.source_file LIKE '%-asks.csv' THEN 'ask' WHEN f.source_file LIKE '%-bids.csv' THEN 'bid' END AS file_side,
+  any_value(file_date) AS file_date, count(*) AS lines, any_value(r.n) - count(*) AS repeated_rows,
+  count(DISTINCT timestamp) AS batches, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+  count(*) FILTER (WHERE CAST(timestamp AS DATE) <> file_date) AS other_date_lines,
+  count(*) FILTER (WHERE timestamp < prev_max) AS late_lines
+FROM f JOIN r USING (source_file) GROUP BY f.source_file
+"""
+
+VALIDATE_HISTORY = """
+WITH d AS (SELECT DISTINCT ON (source_file, line_no) * FROM offer_snapshots)
+SELECT source_file, line_no, problems, len(problems) = 0 AS valid FROM (
+  SELECT source_file, line_no, list_sort(list_filter([
+    CASE WHEN NOT (source_file LIKE '%-asks.csv' OR source_file LIKE '%-bids.csv') THEN 'no_side' END,
+    CASE WHEN timestamp IS NULL THEN 'null_timestamp' END,
+    CASE WHEN machine_id IS NULL OR num_gpus IS NULL THEN 'null_listing' END,
+    CASE WHEN num_gpus NOT IN (1, 2, 4, 8) THEN 'nonstandard_size' END,
+    CASE WHEN dph_total IS NULL THEN 'null_price' END,
+    CASE WHEN dph_total <= 0 THEN 'bad_price' END,
+    CASE WHEN reliability2 < 0 OR reliability2 > 1 THEN 'bad_reliability' END,
+    CASE WHEN abs(CAST(timestamp AS DATE) - CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)) > 1
+         THEN 'date_gap' END], lambda x: x IS NOT NULL)) AS problems
+  FROM d)
+"""
+
+LOG_BATCH_RECONCILIATION = "WITH " + LINES + """,
+lg AS (SELECT hostname AS collector, type AS side,
+         time_bucket(INTERVAL 5 MINUTES, time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS interval_start, sum(count) AS logged
+       FROM collector_log WHERE msg = 'Fetched offers' AND type IS NOT NULL GROUP BY 1, 2, 3),
+st AS (SELECT collector, side, time_bucket(INTERVAL 5 MINUTES, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS interval_start,
+         count(*) AS stored FROM lines WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT collector, side, interval_start, CAST(coalesce(logged, 0) AS BIGINT) AS logged,
+  CAST(coalesce(stored, 0) AS BIGINT) AS stored, coalesce(logged, 0) = coalesce(stored, 0) AS matches
+FROM lg FULL OUTER JOIN st USING (collector, side, interval_start)
+WHERE coalesce(logged, 0) <> 0 OR coalesce(stored, 0) <> 0
+"""
+
+COLLECTOR_ERROR_SUMMARY = """
+SELECT hostname, CAST(time AS DATE) AS date,
+  count(*) FILTER (WHERE msg = 'Fetched offers') AS fetched, count(*) FILTER (WHERE msg = 'No offers found') AS empty,
+  count(*) FILTER (WHERE msg = 'Scrape failed') AS failed, count(*) FILTER (WHERE msg = 'Retrying request') AS retries,
+  count(*) FILTER (WHERE msg = 'Starting scraper') AS restarts,
+  CAST(coalesce(sum(count) FILTER (WHERE msg = 'Fetched offers'), 0) AS BIGINT) AS offers
+FROM collector_log GROUP BY 1, 2
+"""
+
+PROCESS_RUNS = """
+SELECT hostname, pid, min(time) AS first_time, max(time) AS last_time, bool_or(msg = 'Shutting down') AS shutdown,
+  count(*) FILTER (WHERE msg IN ('Fetched offers', 'No offers found', 'Scrape failed')) AS requests,
+  count(*) FILTER (WHERE msg = 'Scrape failed') AS failed
+FROM collector_log GROUP BY 1, 2
+"""
+
+HEARTBEAT_INTERVALS = """
+SELECT hostname, interval_start, ask_ok, bid_ok, ask_ok AND bid_ok AS heartbeat FROM (
+  SELECT hostname, time_bucket(INTERVAL 5 MINUTES, time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS interval_start,
+    coalesce(bool_or(type = 'ask' AND msg <> 'Scrape failed'), false)
+      AND NOT coalesce(bool_or(type = 'ask' AND msg = 'Scrape failed'), false) AS ask_ok,
+    coalesce(bool_or(type = 'bid' AND msg <> 'Scrape failed'), false)
+      AND NOT coalesce(bool_or(type = 'bid' AND msg = 'Scrape failed'), false) AS bid_ok
+  FROM collector_log
+  WHERE msg IN ('Fetched offers', 'No offers found', 'Scrape failed') AND type IN ('ask', 'bid')
+  GROUP BY 1, 2)
+"""
+
+DEDUPE_LANDED_RESPONSES = """
+SELECT request_id, any_value(side) AS side, any_value(fetched_at) AS fetched_at, any_value(landed_at) AS landed_at,
+  any_value(body) AS body, count(*) AS deliveries
+FROM offer_responses GROUP BY request_id
+"""
+
+LATE_RESPONSE_AUDIT = """
+WITH r AS (SELECT DISTINCT request_id, side, fetched_at, landed_at FROM offer_responses)
+SELECT request_id, side, fetched_at, landed_at,
+  (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS delay_seconds,
+  EXISTS (SELECT 1 FROM r o WHERE o.side = r.side AND o.fetched_at > r.fetched_at AND o.landed_at < r.landed_at) AS overtaken
+FROM r
+"""
+
+MATCH_BY_OFFER_ID = "WITH " + CLEAN + """
+SELECT a.ts, a.id, a.machine_id AS machine_id_ondemand, b.machine_id AS machine_id_spot,
+  a.num_gpus AS num_gpus_ondemand, b.num_gpus AS num_gpus_spot,
+  a.dph_total AS dph_total_ondemand, b.dph_total AS dph_total_spot, a.dph_total - b.dph_total AS spread
+FROM clean a JOIN clean b ON a.ts = b.ts AND a.id IS NOT DISTINCT FROM b.id
+WHERE a.side = 'ask' AND b.side = 'bid'
+"""
+
+QUERIES: dict[str, str] = {
+    "price_percentiles": PRICE_PERCENTILES,
+    "ask_supply": ASK_SUPPLY,
+    "unit_price_series": UNIT_PRICE_SERIES,
+    "percentile_ladder": PERCENTILE_LADDER,
+    "price_range": PRICE_RANGE,
+    "bundle_comparison": BUNDLE_COMPARISON,
+    "with_price_band": WITH_PRICE_BAND,
+    "band_share_series": BAND_SHARE_SERIES,
+    "daily_price_summary": DAILY_PRICE_SUMMARY,
+    "segment_prices_location": SEGMENT_PRICES_LOCATION,
+    "segment_prices_reliability": SEGMENT_PRICES_RELIABILITY,
+    "market_depth": MARKET_DEPTH,
+    "spread_percentiles": SPREAD_PERCENTILES,
+    "match_coverage": MATCH_COVERAGE,
+    "spread_summary": SPREAD_SUMMARY,
+    "with_premium": WITH_PREMIUM,
+    "with_spread_regime": WITH_SPREAD_REGIME,
+    "premium_pct_series": PREMIUM_PCT_SERIES,
+    "negative_spread_listings": NEGATIVE_SPREAD_LISTINGS,
+    "hourly_spread_profile": HOURLY_SPREAD_PROFILE,
+    "spread_by_bundle_size": SPREAD_BY_BUNDLE_SIZE,
+    "high_availability_spread": HIGH_AVAILABILITY_SPREAD,
+    "match_by_offer_id": MATCH_BY_OFFER_ID,
+    "entity_cardinality": ENTITY_CARDINALITY,
+    "bundle_distribution": BUNDLE_DISTRIBUTION,
+    "hardware_ranges": HARDWARE_RANGES,
+    "batch_sizes": BATCH_SIZES,
+    "volume_profile": VOLUME_PROFILE,
+    "truncated_batches": TRUNCATED_BATCHES,
+    "double_poll_minutes": DOUBLE_POLL_MINUTES,
+    "missed_polls": MISSED_POLLS,
+    "id_stability": ID_STABILITY,
+    "listing_presence": LISTING_PRESENCE,
+    "churn_summary": CHURN_SUMMARY,
+    "high_availability": HIGH_AVAILABILITY,
+    "host_concentration": HOST_CONCENTRATION,
+    "price_movers": PRICE_MOVERS,
+    "offer_id_timeline": OFFER_ID_TIMELINE,
+    "listing_sessions": LISTING_SESSIONS,
+    "listing_state_upsert": LISTING_STATE_UPSERT,
+    "listing_price_scd2": LISTING_PRICE_SCD2,
+    "side_clock_skew": SIDE_CLOCK_SKEW,
+    "history_file_audit": HISTORY_FILE_AUDIT,
+    "validate_history": VALIDATE_HISTORY,
+    "log_batch_reconciliation": LOG_BATCH_RECONCILIATION,
+    "collector_error_summary": COLLECTOR_ERROR_SUMMARY,
+    "process_runs": PROCESS_RUNS,
+    "heartbeat_intervals": HEARTBEAT_INTERVALS,
+    "dedupe_landed_responses": DEDUPE_LANDED_RESPONSES,
+    "late_response_audit": LATE_RESPONSE_AUDIT,
+}
