@@ -356,3 +356,83 @@ def process_runs(spark, base):
 
 def heartbeat_intervals(spark, base):
     return logs.heartbeat_intervals(read(spark, base, "collector_log"))
+
+
+# Reports and models ---------------------------------------------------------------
+
+def market_summary_report(spark, base):
+    from offerscope.plans.reports import market_summary_report as report
+    return report(_clean(spark, base))
+
+
+def market_time_series_report(spark, base):
+    from offerscope.plans.reports import market_time_series_report as report
+    return report(_clean(spark, base))
+
+
+def hardware_price_model(spark, base):
+    from offerscope.plans.models import hardware_price_model as model
+    return model(_clean(spark, base))
+
+
+# Streaming ----------------------------------------------------------------------
+
+def _empty(spark, columns_ddl):
+    return spark.createDataFrame([], columns_ddl)
+
+
+def _has_data(spark, path):
+    from offerscope.runtime import count_files, path_exists
+    return path_exists(spark, path) and count_files(spark, path, ".parquet") > 0
+
+
+INGESTED_DDL = (
+    "request_id bigint, side string, timestamp timestamp, date date, seq int, id bigint, host_id bigint, "
+    "machine_id bigint, dph_total double, min_bid double, num_gpus int, gpu_ram bigint, cpu_cores double, "
+    "cpu_ram bigint, cpu_ghz double, disk_space double, disk_bw double, inet_up double, inet_down double, "
+    "geolocation string, reliability2 double, pci_gen double, pcie_bw double"
+)
+LIVE_DDL = {
+    "live_price_percentiles": "side string, ts timestamp, p1 double, p5 double, p10 double, p25 double, "
+                              "p50 double, p75 double, p95 double",
+    "live_supply": "ts timestamp, offers bigint",
+    "live_spread_percentiles": "ts timestamp, p10 double, p25 double, p50 double, p75 double, p90 double",
+}
+
+
+def ingest_responses_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed responses into a dated history until caught up; returns the history."""
+    from offerscope.streaming.ingest import run_ingest
+    out = run_dir(spark, "ingest-stream")
+    run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", f"{out}/history", f"{out}/checkpoint")
+    if not _has_data(spark, f"{out}/history"):
+        return _empty(spark, INGESTED_DDL)
+    return spark.read.parquet(f"{out}/history").select(*resp.INGESTED_COLUMNS)
+
+
+def _live(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from offerscope.streaming.ingest import run_ingest
+    from offerscope.streaming.live import read_view, view_refresher
+    out = run_dir(spark, name.replace("_", "-"))
+    history, view = f"{out}/history", f"{out}/view"
+    run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", history, f"{out}/checkpoint",
+               on_batch=view_refresher(spark, history, {name: view}))
+    columns = [c.split()[0] for c in LIVE_DDL[name].split(", ")]
+    if not _has_data(spark, view):
+        return _empty(spark, LIVE_DDL[name])
+    return read_view(spark, view, columns)
+
+
+def live_price_percentiles(spark, base):
+    """1-GPU price percentiles per side and minute, maintained from the landing stream."""
+    return _live(spark, base, "live_price_percentiles")
+
+
+def live_supply(spark, base):
+    """1-GPU ask offers per minute, maintained from the landing stream."""
+    return _live(spark, base, "live_supply")
+
+
+def live_spread_percentiles(spark, base):
+    """Matched spread percentiles per minute, maintained from the landing stream."""
+    return _live(spark, base, "live_spread_percentiles")

@@ -450,6 +450,139 @@ FROM clean a JOIN clean b ON a.ts = b.ts AND a.id IS NOT DISTINCT FROM b.id
 WHERE a.side = 'ask' AND b.side = 'bid'
 """
 
+# Landed requests, one per request_id, with outcome and element count.
+REQUESTS = """
+req AS (
+  SELECT request_id, side, fetched_at, landed_at, j AS body,
+    coalesce(json_type(j) = 'OBJECT', false) AS ok,
+    coalesce(CASE WHEN json_type(j, '$.offers') = 'ARRAY' THEN json_array_length(j, '$.offers') END, 0) AS n
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+        FROM (SELECT DISTINCT ON (request_id) * FROM offer_responses))
+)"""
+
+# Offer elements of each distinct request's parsable body.
+ELEMENTS = REQUESTS + """,
+el AS (
+  SELECT request_id, side, fetched_at, unnest(CAST(json_extract(body, '$.offers') AS JSON[])) AS o
+  FROM req WHERE ok AND n > 0
+),
+offers AS (
+  SELECT request_id, side, fetched_at,
+    CASE WHEN json_type(o, '$.gpu_name') = 'VARCHAR' THEN json_extract_string(o, '$.gpu_name') END AS gpu_name,
+    CASE WHEN json_type(o, '$.disk_space') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(o, '$.disk_space') AS DOUBLE) END AS disk_space,
+    CASE WHEN json_type(o, '$.duration') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(o, '$.duration') AS DOUBLE) END AS duration,
+    CASE WHEN json_type(o, '$.rentable') = 'BOOLEAN' THEN CAST(json_extract_string(o, '$.rentable') AS BOOLEAN) END AS rentable,
+    CASE WHEN json_type(o, '$.verified') = 'BOOLEAN' THEN CAST(json_extract_string(o, '$.verified') AS BOOLEAN) END AS verified,
+    CASE WHEN json_type(o, '$.reliability2') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(o, '$.reliability2') AS DOUBLE) END AS reliability2,
+    CASE WHEN json_type(o, '$.resource_type') = 'VARCHAR' THEN json_extract_string(o, '$.resource_type') END AS resource_type,
+    CASE WHEN json_type(o, '$.dph_total') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(o, '$.dph_total') AS DOUBLE) END AS dph_total,
+    CASE WHEN json_type(o, '$.num_gpus') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract_string(o, '$.num_gpus') AS INTEGER) END AS num_gpus
+  FROM el
+)"""
+
+RESPONSE_FAILURES = "WITH " + REQUESTS + """
+SELECT request_id, side, fetched_at,
+  CASE WHEN NOT ok THEN 'failed' WHEN n = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+  CAST(CASE WHEN ok THEN n ELSE 0 END AS INTEGER) AS offers
+FROM req
+"""
+
+COLLECTION_HEALTH = "WITH " + REQUESTS + """,
+r AS (SELECT *, time_bucket(INTERVAL 5 MINUTES, fetched_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS iv FROM req),
+grid AS (SELECT unnest(generate_series(min(iv), max(iv), INTERVAL 5 MINUTES)) AS interval_start FROM r),
+per AS (SELECT iv, count(*) FILTER (WHERE side = 'ask') AS a, count(*) FILTER (WHERE side = 'bid') AS b,
+          coalesce(sum(n) FILTER (WHERE side = 'ask' AND ok), 0) AS ao,
+          coalesce(sum(n) FILTER (WHERE side = 'bid' AND ok), 0) AS bo, bool_and(ok) AS all_ok
+        FROM r GROUP BY iv)
+SELECT g.interval_start, coalesce(a, 0) AS ask_requests, coalesce(b, 0) AS bid_requests,
+  CAST(coalesce(ao, 0) AS BIGINT) AS ask_offers, CAST(coalesce(bo, 0) AS BIGINT) AS bid_offers,
+  coalesce(a > 0 AND b > 0 AND all_ok, false) AS healthy
+FROM grid g LEFT JOIN per ON per.iv = g.interval_start
+"""
+
+FILTER_REJECTIONS = "WITH " + ELEMENTS + """
+SELECT side, criterion, offers, failing FROM (
+  SELECT side, count(*) AS offers,
+    count(*) FILTER (WHERE NOT coalesce(gpu_name IN ('RTX 5090'), false)) AS gpu_name,
+    count(*) FILTER (WHERE NOT coalesce(disk_space >= 8, false)) AS disk_space,
+    count(*) FILTER (WHERE NOT coalesce(duration >= 21600, false)) AS duration,
+    count(*) FILTER (WHERE NOT coalesce(rentable, false)) AS rentable,
+    count(*) FILTER (WHERE NOT coalesce(verified, false)) AS verified,
+    count(*) FILTER (WHERE NOT coalesce(reliability2 >= 0.9, false)) AS reliability2,
+    count(*) FILTER (WHERE NOT coalesce(resource_type = 'gpu', false)) AS resource_type
+  FROM offers GROUP BY side
+) UNPIVOT (failing FOR criterion IN (gpu_name, disk_space, duration, rentable, verified, reliability2, resource_type))
+"""
+
+CATALOGUE_MODEL_MIX = "WITH " + ELEMENTS + """
+SELECT side, gpu_name, date_trunc('hour', fetched_at) AS hour, count(*) AS offers,
+  median(CASE WHEN num_gpus > 0 THEN dph_total / num_gpus END) AS median_price_per_gpu
+FROM offers GROUP BY 1, 2, 3
+"""
+
+LOAD_CSV_HISTORY = "WITH " + LINES + """
+SELECT side, CAST(timestamp AS DATE) AS date, source_file, line_no, timestamp, id, host_id, machine_id, dph_total,
+  min_bid, num_gpus, gpu_ram, cpu_cores, cpu_ram, cpu_ghz, disk_space, disk_bw, inet_up, inet_down, geolocation,
+  reliability2, pci_gen, pcie_bw
+FROM lines
+"""
+
+CLEAN_OFFERS_TABLE = "WITH " + CLEAN + """
+SELECT side, CAST(timestamp AS DATE) AS date, source_file, line_no, timestamp, id, host_id, machine_id, dph_total,
+  min_bid, num_gpus, gpu_ram, cpu_cores, cpu_ram, cpu_ghz, disk_space, disk_bw, inet_up, inet_down, geolocation,
+  reliability2, pci_gen, pcie_bw, ts, price_per_gpu
+FROM clean
+"""
+
+MATCHED_PAIRS_TABLE = "WITH " + CLEAN + """
+SELECT a.ts, a.machine_id, a.num_gpus,
+  a.timestamp AS timestamp_ask, a.id AS id_ask, a.host_id AS host_id_ask, a.dph_total AS dph_total_ask,
+  a.min_bid AS min_bid_ask, a.gpu_ram AS gpu_ram_ask, a.cpu_cores AS cpu_cores_ask, a.cpu_ram AS cpu_ram_ask,
+  a.cpu_ghz AS cpu_ghz_ask, a.disk_space AS disk_space_ask, a.disk_bw AS disk_bw_ask, a.inet_up AS inet_up_ask,
+  a.inet_down AS inet_down_ask, a.geolocation AS geolocation_ask, a.reliability2 AS reliability2_ask,
+  a.pci_gen AS pci_gen_ask, a.pcie_bw AS pcie_bw_ask, a.price_per_gpu AS price_per_gpu_ask,
+  b.timestamp AS timestamp_bid, b.id AS id_bid, b.host_id AS host_id_bid, b.dph_total AS dph_total_bid,
+  b.min_bid AS min_bid_bid, b.gpu_ram AS gpu_ram_bid, b.cpu_cores AS cpu_cores_bid, b.cpu_ram AS cpu_ram_bid,
+  b.cpu_ghz AS cpu_ghz_bid, b.disk_space AS disk_space_bid, b.disk_bw AS disk_bw_bid, b.inet_up AS inet_up_bid,
+  b.inet_down AS inet_down_bid, b.geolocation AS geolocation_bid, b.reliability2 AS reliability2_bid,
+  b.pci_gen AS pci_gen_bid, b.pcie_bw AS pcie_bw_bid, b.price_per_gpu AS price_per_gpu_bid,
+  a.dph_total - b.dph_total AS spread
+FROM clean a JOIN clean b
+  ON a.ts = b.ts AND a.machine_id IS NOT DISTINCT FROM b.machine_id AND a.num_gpus = b.num_gpus
+WHERE a.side = 'ask' AND b.side = 'bid' AND a.num_gpus = 1
+"""
+
+
+def _fixed(c: str, d: int) -> str:
+    return f"CASE WHEN {c} IS NOT NULL THEN printf('%.{d}f', {c}) END"
+
+
+def _shortest(c: str) -> str:
+    return (f"CASE WHEN {c} = floor({c}) AND abs({c}) < 1e15 THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) "
+            f"ELSE CAST({c} AS VARCHAR) END")
+
+
+_CSV_FIELDS = [
+    "strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%gZ')", "CAST(id AS VARCHAR)", "CAST(host_id AS VARCHAR)",
+    "CAST(machine_id AS VARCHAR)", _fixed("dph_total", 4), _fixed("min_bid", 4), "CAST(num_gpus AS VARCHAR)",
+    "CAST(gpu_ram AS VARCHAR)", _shortest("cpu_cores"), "CAST(cpu_ram AS VARCHAR)", _fixed("cpu_ghz", 2),
+    _fixed("disk_space", 1), _fixed("disk_bw", 1), _fixed("inet_up", 1), _fixed("inet_down", 1),
+    "CASE WHEN regexp_matches(geolocation, '[,\"\\r\\n]') THEN '\"' || replace(geolocation, '\"', '\"\"') || '\"' "
+    "ELSE geolocation END",
+    _fixed("reliability2", 4), _shortest("pci_gen"), _fixed("pcie_bw", 1),
+]
+
+EXPORT_HISTORY_CSV = "WITH " + LINES + """
+SELECT source_file, line_no, CAST(timestamp AS DATE) AS date, side,
+  concat_ws(',', """ + ", ".join(f"coalesce({f}, '')" for f in _CSV_FIELDS) + """) AS csv_line
+FROM lines
+"""
+
 QUERIES: dict[str, str] = {
     "price_percentiles": PRICE_PERCENTILES,
     "ask_supply": ASK_SUPPLY,
@@ -501,4 +634,13 @@ QUERIES: dict[str, str] = {
     "heartbeat_intervals": HEARTBEAT_INTERVALS,
     "dedupe_landed_responses": DEDUPE_LANDED_RESPONSES,
     "late_response_audit": LATE_RESPONSE_AUDIT,
+    "response_failures": RESPONSE_FAILURES,
+    "collection_health": COLLECTION_HEALTH,
+    "filter_rejections": FILTER_REJECTIONS,
+    "catalogue_model_mix": CATALOGUE_MODEL_MIX,
+    "load_csv_history": LOAD_CSV_HISTORY,
+    "compact_closed_days": LOAD_CSV_HISTORY,
+    "clean_offers_table": CLEAN_OFFERS_TABLE,
+    "matched_pairs_table": MATCHED_PAIRS_TABLE,
+    "export_history_csv": EXPORT_HISTORY_CSV,
 }
