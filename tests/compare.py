@@ -52,3 +52,9 @@ def diff(a, b, limit=5):
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return only_a, only_b
+
+
+def same_rows(df_a, df_b) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (floats to 6 places)."""
+    a, b = spark_rows(df_a), spark_rows(df_b)
+    return collections.Counter(a) == collections.Counter(b)
