@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.runtime import ensure_checkpoint_dir
+
 NUMERIC_FEATURES = [
     "cores_per_gpu", "ram_gb_per_gpu", "cpu_ghz", "disk_space", "disk_bw", "inet_up", "inet_down",
     "reliability2", "pci_gen", "pcie_bw",
@@ -67,7 +69,10 @@ def hardware_price_model(clean: DataFrame, reg_param: float = 0.01) -> DataFrame
     ``residual_pct`` = mean residual / mean fitted * 100; negative means the
     listing is cheaper than its hardware and location predict.
     """
-    features = model_features(clean)
+    # The pipeline passes over its input once per stage; materialise the
+    # features once (a reliable checkpoint) instead of re-cleaning each time.
+    ensure_checkpoint_dir(clean.sparkSession)
+    features = model_features(clean).checkpoint()
     model = fit_price_model(features, reg_param)
     scored = model.transform(features).withColumn("residual", F.col("price_per_gpu") - F.col("fitted"))
     per = scored.groupBy("machine_id", "num_gpus").agg(

@@ -15,11 +15,13 @@ from offerscope.operators.listings import listing_state, price_versions
 from offerscope.runtime import ensure_checkpoint_dir, path_exists
 
 
-def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side")) -> int:
-    """Append rows of ``df`` whose key is not yet in the table at ``path``; returns rows appended.
+def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side")) -> None:
+    """Append rows of ``df`` whose key is not yet in the table at ``path``.
 
     Rows are deduplicated on ``keys`` first, so repeated lines are stored
-    once and a rerun on the same input appends nothing.
+    once and a rerun on the same input appends nothing. The anti-join lists
+    the existing files when the job is planned, and the append commits new
+    files only at the end, so reading and appending the same table is safe.
     """
     spark = df.sparkSession
     keys, parts = list(keys), list(partition_by)
@@ -28,12 +30,7 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
         have = spark.read.parquet(path).select(*parts, *[k for k in keys if k not in parts])
         match = [fresh[c].eqNullSafe(have[c]) for c in dict.fromkeys(parts + keys)]
         fresh = fresh.join(have, match, "left_anti")
-    ensure_checkpoint_dir(spark)
-    fresh = fresh.checkpoint()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").partitionBy(*parts).parquet(path)
-    return n
+    fresh.write.mode("append").partitionBy(*parts).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("date", "side"), mode="overwrite") -> None:

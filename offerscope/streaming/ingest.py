@@ -40,7 +40,7 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def append_responses(batch: DataFrame, history_path: str) -> DataFrame:
-    """Ingest one micro-batch of landed rows into the history; returns the rows it added."""
+    """Ingest one micro-batch of landed rows into the history; returns the micro-batch's rows."""
     rows = ingest_responses(batch)
     append_new_keys(rows, history_path, HISTORY_KEY)
     return rows

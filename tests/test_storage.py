@@ -68,9 +68,10 @@ def test_export_round_trip(spark, data_root, scratch):
 def test_append_is_idempotent(spark, data_root, scratch):
     rows = snap.load_history(spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet"))
     path = f"{scratch}/history"
-    first = tables.append_new_keys(rows, path, ["source_file", "line_no"])
-    again = tables.append_new_keys(rows, path, ["source_file", "line_no"])
-    assert first == rows.select("source_file", "line_no").distinct().count() and again == 0
+    tables.append_new_keys(rows, path, ["source_file", "line_no"])
+    first = spark.read.parquet(path).count()
+    tables.append_new_keys(rows, path, ["source_file", "line_no"])
+    assert first == rows.select("source_file", "line_no").distinct().count()
     assert spark.read.parquet(path).count() == first
 
 
