@@ -14,6 +14,7 @@ from offerscope.functions.naming import minute_of, side_of_file, utc_date
 from offerscope.schema import HISTORY_COLUMNS, STANDARD_SIZES
 
 LISTING = ["machine_id", "num_gpus"]
+PAIR_KEY = ["ts", "machine_id", "num_gpus"]
 
 
 def standard_bundles(offers: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:
@@ -63,7 +64,11 @@ def clean_offers(snapshots: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:
         F.col("side").isNotNull()
     )
     rows = align_snapshots(standard_bundles(sided, sizes))
-    kept = dedupe_listings(rows)
+    # Partition by the pair key (minute and listing, without the side): the
+    # keep-first window (side, ts, listing) is satisfied by it, and so is the
+    # pairing of sides in ``matching``, so the matched pairs need this one
+    # exchange only. Each key holds one listing's rows of one minute.
+    kept = dedupe_listings(rows.repartition(*PAIR_KEY))
     return with_unit_price(kept.withColumn("date", utc_date("timestamp"))).select(
         *HISTORY_COLUMNS, "ts", "price_per_gpu"
     )

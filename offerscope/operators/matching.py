@@ -41,12 +41,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, suffixes, how="inner
 
 
 def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COLUMNS) -> DataFrame:
-    """Pairs of clean asks and bids on (ts, machine_id, num_gpus), any bundle size, with ``spread``."""
-    ask = _side(clean, "ask", suffixes[0], PAIR_KEYS, columns)
-    bid = _side(clean, "bid", suffixes[1], PAIR_KEYS, columns)
-    pairs = null_safe_join(ask, bid, PAIR_KEYS, suffixes)
+    """Pairs of clean asks and bids on (ts, machine_id, num_gpus), any bundle size, with ``spread``.
+
+    Clean rows hold at most one row per side and key, so the inner join of
+    the two sides is a group by the key that keeps groups holding both
+    sides. Grouping treats a null machine as one value, exactly the
+    null-safe join, and ``clean_offers`` already partitions rows by this
+    key, so no further exchange is needed (a join would shuffle both sides).
+    """
+    is_ask, is_bid = F.col("side") == "ask", F.col("side") == "bid"
+    aggs = [F.count_if(is_ask).alias("_asks"), F.count_if(is_bid).alias("_bids")]
+    for suffix, cond in ((suffixes[0], is_ask), (suffixes[1], is_bid)):
+        aggs += [F.max(F.when(cond, F.col(c))).alias(f"{c}{suffix}") for c in columns]
+    grouped = clean.groupBy(*PAIR_KEYS).agg(*aggs).where("_asks > 0 AND _bids > 0")
     ordered = PAIR_KEYS + [f"{c}{suffixes[0]}" for c in columns] + [f"{c}{suffixes[1]}" for c in columns]
-    return with_spread(pairs.select(*ordered), suffixes)
+    return with_spread(grouped.select(*ordered), suffixes)
 
 
 def match_by_listing(clean: DataFrame, suffixes=("_ask", "_bid")) -> DataFrame:
