@@ -56,3 +56,43 @@ def presummed_median(df: DataFrame, keys, value: str, name="median") -> DataFram
     """One row per group in ``keys`` with the exact median of ``value`` as ``name``."""
     out = presummed_percentiles(df, keys, value, [0.5], name="_m")
     return out.select(*keys, F.col("_m")[0].alias(name))
+
+
+# Weighted statistics over per-value counts ------------------------------------
+#
+# ``value_counts`` reduces rows to one row per (group, value[, carried
+# columns]) with the count ``_n``; the functions below then compute row
+# counts, means, extremes and exact percentiles of the group from those
+# counts in one further aggregation. A query thus scans and shuffles its
+# input once, and the final task of a group sees each distinct value once
+# (per carried column value), never the group's rows.
+
+def value_counts(df: DataFrame, keys, value: str, carry=()) -> DataFrame:
+    """One row per (keys, value, carry) with ``_n`` = number of rows; map-side combined."""
+    return df.groupBy(*keys, value, *carry).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def w_rows() -> Column:
+    """Number of rows of the group."""
+    return F.sum("_n")
+
+
+def w_count_if(cond) -> Column:
+    """Number of rows of the group meeting ``cond`` (a condition on the value or keys)."""
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
+
+def w_percentiles(value: str, fractions) -> Column:
+    """Exact interpolated percentiles of the non-null values, weighted by their counts."""
+    return F.percentile(F.col(value), [float(f) for f in fractions], F.col("_n"))
+
+
+def w_median(value: str) -> Column:
+    """Exact interpolated median of the non-null values."""
+    return F.percentile(F.col(value), 0.5, F.col("_n"))
+
+
+def w_mean(value: str) -> Column:
+    """Mean of the non-null values; null when there is none."""
+    v = F.col(value)
+    return F.try_divide(F.sum(v * F.col("_n")), F.sum(F.when(v.isNotNull(), F.col("_n"))).cast("double"))

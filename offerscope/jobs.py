@@ -35,6 +35,10 @@ def _lines(spark, base):
     return snap.history_lines(_snapshots(spark, base))
 
 
+def _sided(spark, base):
+    return snap.sided_rows(_snapshots(spark, base))
+
+
 def _clean(spark, base):
     return cleaning.clean_offers(_snapshots(spark, base))
 
@@ -111,11 +115,11 @@ def double_poll_minutes(spark, base):
 
 
 def missed_polls(spark, base):
-    return collection.missed_polls(_lines(spark, base))
+    return collection.missed_polls(_sided(spark, base))
 
 
 def side_clock_skew(spark, base):
-    return collection.side_clock_skew(_lines(spark, base))
+    return collection.side_clock_skew(_sided(spark, base))
 
 
 def log_batch_reconciliation(spark, base):
@@ -169,19 +173,19 @@ def bundle_comparison(spark, base):
 
 
 def bundle_distribution(spark, base):
-    return collection.bundle_distribution(_lines(spark, base))
+    return collection.bundle_distribution(_sided(spark, base))
 
 
 def entity_cardinality(spark, base):
-    return collection.entity_cardinality(_lines(spark, base))
+    return collection.entity_cardinality(_sided(spark, base))
 
 
 def approx_entity_cardinality(spark, base):
-    return collection.approx_entity_cardinality(_lines(spark, base))
+    return collection.approx_entity_cardinality(_sided(spark, base))
 
 
 def hardware_ranges(spark, base):
-    return collection.hardware_ranges(_lines(spark, base))
+    return collection.hardware_ranges(_sided(spark, base))
 
 
 def host_concentration(spark, base):
@@ -191,7 +195,7 @@ def host_concentration(spark, base):
 # Listings -----------------------------------------------------------------------
 
 def _presence(spark, base):
-    return listings.listing_presence(_lines(spark, base))
+    return listings.listing_presence(_sided(spark, base))
 
 
 def listing_presence(spark, base):
@@ -203,14 +207,13 @@ def churn_summary(spark, base):
 
 
 def high_availability(spark, base):
-    lines = _lines(spark, base)
-    kept = listings.high_availability(lines, listings.listing_presence(lines))
+    kept = listings.high_availability(_lines(spark, base), _presence(spark, base))
     return kept.select("source_file", "line_no", "side", "collector", "machine_id", "num_gpus",
                        "timestamp", "dph_total")
 
 
 def id_stability(spark, base):
-    return listings.id_stability(_lines(spark, base))
+    return listings.id_stability(_sided(spark, base))
 
 
 def offer_id_timeline(spark, base):
@@ -218,7 +221,7 @@ def offer_id_timeline(spark, base):
 
 
 def listing_sessions(spark, base):
-    return listings.listing_sessions(_lines(spark, base))
+    return listings.listing_sessions(_sided(spark, base))
 
 
 def price_movers(spark, base):

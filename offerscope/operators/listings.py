@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from offerscope.functions.stats import presummed_median
+from offerscope.functions.stats import value_counts, w_count_if, w_median, w_rows
 
 LISTING_KEYS = ["side", "collector", "machine_id", "num_gpus"]
 
@@ -31,11 +31,19 @@ def side_batches(lines: DataFrame) -> DataFrame:
 
 
 def listing_presence(lines: DataFrame) -> DataFrame:
-    """Per side, collector and listing: batches it appears in, the collector's batches, and the share."""
-    presence = listing_rows(lines).groupBy(*LISTING_KEYS).agg(
-        F.count_distinct("timestamp").alias("presence")
+    """Per side, collector and listing: batches it appears in, the collector's batches, and the share.
+
+    ``lines`` may hold copies of a line: only distinct (batch, listing)
+    pairs count. Presence and the collector's batch totals both come from
+    that one distinct table, so the history is scanned and shuffled once.
+    """
+    seen = (
+        lines.where(F.col("timestamp").isNotNull())
+        .select("side", "collector", "timestamp", "machine_id", "num_gpus").distinct()
     )
-    return presence.join(side_batches(lines), ["side", "collector"], "inner").select(
+    presence = listing_rows(seen).groupBy(*LISTING_KEYS).agg(F.count(F.lit(1)).alias("presence"))
+    batches = seen.groupBy("side", "collector").agg(F.count_distinct("timestamp").alias("batches"))
+    return presence.join(batches, ["side", "collector"], "inner").select(
         *LISTING_KEYS, "presence", "batches",
         (F.col("presence") / F.col("batches")).alias("share"),
     )
@@ -43,15 +51,11 @@ def listing_presence(lines: DataFrame) -> DataFrame:
 
 def churn_summary(presence: DataFrame, high: int = 70, low: int = 10) -> DataFrame:
     """Per side: listings, median presence, listings present in >= ``high`` and in < ``low`` batches."""
-    counts = presence.groupBy("side").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(F.col("presence") >= high).alias("high_listings"),
-        F.count_if(F.col("presence") < low).alias("low_listings"),
-    )
-    med = presummed_median(presence.select("side", F.col("presence").cast("double").alias("p")),
-                           ["side"], "p", "median_presence")
-    return counts.join(med, "side", "left").select(
-        "side", "listings", "median_presence", "high_listings", "low_listings"
+    rows = presence.select("side", F.col("presence").cast("double").alias("p"))
+    return value_counts(rows, ["side"], "p").groupBy("side").agg(
+        w_rows().alias("listings"), w_median("p").alias("median_presence"),
+        w_count_if(F.col("p") >= high).alias("high_listings"),
+        w_count_if(F.col("p") < low).alias("low_listings"),
     )
 
 

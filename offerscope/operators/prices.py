@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.functions.stats import (
-    no_nan, percentiles, presummed_median, presummed_percentiles, unpack,
+    no_nan, percentiles, presummed_percentiles, unpack, value_counts, w_median, w_percentiles, w_rows,
 )
 from offerscope.operators.cleaning import ask_listed_bundles, single_gpu
 from offerscope.schema import BAND_CUTS, PRICE_FRACTIONS, RELIABILITY_CUTS
@@ -90,9 +90,10 @@ def price_range(lines: DataFrame, size: int = 1) -> DataFrame:
     is null or the bid median is 0.
     """
     rows = lines.where(F.col("num_gpus") == size).select("side", no_nan("dph_total").alias("price"))
-    bounds = rows.groupBy("side").agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"))
-    med = presummed_median(rows, ["side"], "price", "median_price")
-    per_side = bounds.join(med, "side", "left")
+    per_side = value_counts(rows, ["side"], "price").groupBy("side").agg(
+        F.min("price").alias("min_price"), w_median("price").alias("median_price"),
+        F.max("price").alias("max_price"),
+    )
     # At most two rows (one per side): a global window over them is free.
     everything = Window.partitionBy()
     ask_m = F.max(F.when(F.col("side") == "ask", F.col("median_price"))).over(everything)
@@ -108,21 +109,19 @@ def bundle_comparison(clean: DataFrame, base: int = 1) -> DataFrame:
 
     ``offers`` counts a null id as one value. Deltas are
     (median - base median) / base median * 100 per side, null when the base
-    is null or 0. Negative means cheaper per GPU.
+    is null or 0. Negative means cheaper per GPU. One pass: the per-(size,
+    side, price, id) counts feed every statistic, and sizes without asks
+    are dropped at the end instead of by a semi-join.
     """
-    rows = ask_listed_bundles(clean)
-    offers = rows.where(F.col("side") == "ask").groupBy("num_gpus").agg(
-        F.count_distinct(F.struct("id")).alias("offers")
-    )
-    medians = presummed_median(
-        rows.select("side", "num_gpus", no_nan("price_per_gpu").alias("ppg")),
-        ["side", "num_gpus"], "ppg", "m",
-    )
-    wide = medians.groupBy("num_gpus").agg(
-        F.max(F.when(F.col("side") == "ask", F.col("m"))).alias("ask_median"),
-        F.max(F.when(F.col("side") == "bid", F.col("m"))).alias("bid_median"),
-    )
-    table = offers.join(wide, "num_gpus", "left")
+    rows = clean.select("num_gpus", "side", no_nan("price_per_gpu").alias("ppg"), F.struct("id").alias("_id"))
+    counted = value_counts(rows, ["num_gpus", "side"], "ppg", carry=["_id"])
+    is_ask, is_bid = F.col("side") == "ask", F.col("side") == "bid"
+    table = counted.groupBy("num_gpus").agg(
+        F.count_distinct(F.when(is_ask, F.col("_id"))).alias("offers"),
+        F.percentile(F.when(is_ask, F.col("ppg")), 0.5, F.col("_n")).alias("ask_median"),
+        F.percentile(F.when(is_bid, F.col("ppg")), 0.5, F.col("_n")).alias("bid_median"),
+        F.sum(F.when(is_ask, F.col("_n"))).alias("_asks"),
+    ).where(F.col("_asks") > 0)
     # One row per standard size (at most four): a global window finds the base.
     everything = Window.partitionBy()
     ask_base = F.max(F.when(F.col("num_gpus") == base, F.col("ask_median"))).over(everything)
@@ -160,32 +159,32 @@ def band_share_series(clean: DataFrame, cuts=BAND_CUTS) -> DataFrame:
 
 
 def daily_price_summary(clean: DataFrame) -> DataFrame:
-    """Per side, UTC day and bundle size: rows, machines and per-GPU price quartiles."""
-    rows = clean.withColumn("day", F.to_date("ts"))
+    """Per side, UTC day and bundle size: rows, machines and per-GPU price quartiles.
+
+    One pass: counts per (group, price, machine) feed rows, distinct
+    machines and weighted exact quartiles.
+    """
     keys = ["side", "day", "num_gpus"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("machine_id").alias("machines")
+    rows = clean.select("side", F.to_date("ts").alias("day"), "num_gpus", "machine_id",
+                        no_nan("price_per_gpu").alias("ppg"))
+    agg = value_counts(rows, keys, "ppg", carry=["machine_id"]).groupBy(*keys).agg(
+        w_rows().alias("rows"), F.count_distinct("machine_id").alias("machines"),
+        w_percentiles("ppg", [0.25, 0.5, 0.75]).alias("q"),
     )
-    q = presummed_percentiles(
-        rows.select(*keys, no_nan("price_per_gpu").alias("ppg")), keys, "ppg", [0.25, 0.5, 0.75], "q"
-    )
-    return counts.join(q, keys, "left").select(*keys, "rows", "machines", *unpack("q", ["p25", "p50", "p75"]))
+    return agg.select(*keys, "rows", "machines", *unpack("q", ["p25", "p50", "p75"]))
 
 
 def _segment(clean: DataFrame, key_col, key_name: str, machines: bool) -> DataFrame:
-    rows = single_gpu(clean).withColumn(key_name, key_col)
     keys = ["side", key_name]
-    aggs = [F.count(F.lit(1)).alias("offers")]
+    rows = single_gpu(clean).select("side", key_col.alias(key_name), "machine_id",
+                                    no_nan("dph_total").alias("price"))
+    carry = ["machine_id"] if machines else []
+    aggs = [w_rows().alias("offers")]
     if machines:
         aggs.append(F.count_distinct("machine_id").alias("machines"))
-    counts = rows.groupBy(*keys).agg(*aggs)
-    med = presummed_median(rows.select(*keys, no_nan("dph_total").alias("price")), keys, "price", "median_price")
-    # Null keys are a group of their own: join null-safely.
-    joined = counts.join(
-        med.withColumnsRenamed({k: f"_{k}" for k in keys}),
-        [counts[k].eqNullSafe(F.col(f"_{k}")) for k in keys], "left",
-    )
-    return joined.select(*keys, *[a for a in ["offers", "machines"] if machines or a == "offers"], "median_price")
+    aggs.append(w_median("price").alias("median_price"))
+    # Grouping keeps a null location or tier as a group of its own.
+    return value_counts(rows, keys, "price", carry=carry).groupBy(*keys).agg(*aggs)
 
 
 def segment_prices_location(clean: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.stats import no_nan, percentiles, presummed_median, presummed_percentiles, unpack
+from offerscope.functions.stats import no_nan, percentiles, unpack, value_counts, w_mean, w_median, w_rows
 from offerscope.operators.matching import with_premium
 from offerscope.schema import SPREAD_FRACTIONS
 
@@ -26,14 +26,9 @@ def match_coverage(pairs: DataFrame) -> DataFrame:
 
 
 def spread_summary(pairs: DataFrame) -> DataFrame:
-    """One row: exact median and mean of the matched spread over all pairs."""
-    s = pairs.select(no_nan("spread").alias("spread"))
-    med = presummed_percentiles(s.withColumn("_g", F.lit(0)), ["_g"], "spread", [0.5], "m")
-    mean = s.agg(F.avg("spread").alias("mean_spread"), F.lit(0).alias("_g"))
-    # Both sides are single-row aggregates; the join keeps a row even with no pairs.
-    return mean.join(F.broadcast(med), "_g", "left").select(
-        F.col("m")[0].alias("median_spread"), "mean_spread"
-    )
+    """One row: exact median and mean of the matched spread over all pairs (null without any)."""
+    counted = value_counts(pairs.select(no_nan("spread").alias("spread")), [], "spread")
+    return counted.agg(w_median("spread").alias("median_spread"), w_mean("spread").alias("mean_spread"))
 
 
 def premium_pct_series(pairs: DataFrame) -> DataFrame:
@@ -61,22 +56,21 @@ def negative_spread_listings(pairs: DataFrame) -> DataFrame:
 def hourly_spread_profile(pairs: DataFrame) -> DataFrame:
     """Per UTC hour of day (0-23): pairs, median and mean matched spread."""
     rows = pairs.select(F.hour("ts").alias("hour"), no_nan("spread").alias("spread"))
-    counts = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("pairs"), F.avg("spread").alias("mean_spread"))
-    med = presummed_median(rows, ["hour"], "spread", "median_spread")
-    return counts.join(med, "hour", "left").select("hour", "pairs", "median_spread", "mean_spread")
+    return value_counts(rows, ["hour"], "spread").groupBy("hour").agg(
+        w_rows().alias("pairs"), w_median("spread").alias("median_spread"), w_mean("spread").alias("mean_spread"),
+    )
 
 
 def spread_by_bundle_size(all_size_pairs: DataFrame) -> DataFrame:
     """Per bundle size with pairs: pairs, median spread and median spread per GPU."""
-    rows = all_size_pairs.select(
-        "num_gpus",
-        no_nan("spread").alias("spread"),
-        F.try_divide(no_nan("spread"), F.col("num_gpus").cast("double")).alias("spread_per_gpu"),
+    rows = all_size_pairs.select("num_gpus", no_nan("spread").alias("spread"))
+    counted = value_counts(rows, ["num_gpus"], "spread").withColumn(
+        "spread_per_gpu", F.try_divide(F.col("spread"), F.col("num_gpus").cast("double"))
+    )
+    return counted.groupBy("num_gpus").agg(
+        w_rows().alias("pairs"), w_median("spread").alias("median_spread"),
+        w_median("spread_per_gpu").alias("median_spread_per_gpu"),
     )
-    counts = rows.groupBy("num_gpus").agg(F.count(F.lit(1)).alias("pairs"))
-    m1 = presummed_median(rows, ["num_gpus"], "spread", "median_spread")
-    m2 = presummed_median(rows, ["num_gpus"], "spread_per_gpu", "median_spread_per_gpu")
-    return counts.join(m1, "num_gpus", "left").join(m2, "num_gpus", "left")
 
 
 def high_availability_spread(pairs: DataFrame, presence: DataFrame, min_share: float = 0.5,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.operators.listings import listing_state, price_versions
-from offerscope.runtime import ensure_checkpoint_dir, path_exists
+from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists
 
 
 def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side")) -> None:
@@ -64,9 +64,11 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
     out = salted.repartition("date", "side", "_slice").drop("_files", "_slice")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "side").parquet(compacted_path))
-    compacted = spark.read.parquet(compacted_path).where(F.col("date") < F.lit(latest))
     rest = history.where(F.col("date").isNull() | (F.col("date") >= F.lit(latest)))
-    return compacted.unionByName(rest)
+    if count_files(spark, compacted_path, ".parquet") == 0:
+        return rest  # no closed day yet: the history is all open
+    compacted = spark.read.parquet(compacted_path).where(F.col("date") < F.lit(latest))
+    return compacted.unionByName(rest.select(*compacted.columns))
 
 
 LEDGER_KEY = ["side", "ts", "machine_id", "num_gpus"]

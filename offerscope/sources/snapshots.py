@@ -24,6 +24,16 @@ def with_file_fields(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def sided_rows(snapshots: DataFrame) -> DataFrame:
+    """Rows of sided files with ``side`` and ``collector``, copies of a line included.
+
+    For statistics that only count distinct values (ids, machines, batches,
+    intervals) or take extremes, copies change nothing, so the line dedupe
+    and its exchange are skipped.
+    """
+    return with_file_fields(snapshots).where(F.col("side").isNotNull())
+
+
 def history_lines(snapshots: DataFrame) -> DataFrame:
     """Distinct history lines of sided files, with ``side`` and ``collector``.
 

@@ -9,7 +9,9 @@ from offerscope.operators import cleaning, matching, prices, spreads
 
 @pytest.fixture(scope="module")
 def clean(spark):
-    return cleaning.clean_offers(edge_snapshots(spark)).cache()
+    df = cleaning.clean_offers(edge_snapshots(spark)).cache()
+    yield df
+    df.unpersist()
 
 
 def test_keep_first_counts(clean):

@@ -26,3 +26,4 @@ def test_state_and_versions_merge_in_any_order(spark, data_root, scratch):
     assert rows_of(versions.select(*full_versions.columns)) == rows_of(full_versions)
     current = versions.where("is_current").groupBy("side", "machine_id", "num_gpus").count()
     assert current.where("count <> 1").count() == 0
+    clean.unpersist()

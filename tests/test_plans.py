@@ -14,12 +14,14 @@ def plan_text(df):
 
 @pytest.mark.parametrize("name", PLAN_QUERIES)
 def test_no_python_in_plan(spark, data_root, name):
+    spark.catalog.clearCache()
     text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
+    spark.catalog.clearCache()
     df = jobs.ask_supply(spark, f"{data_root}/sf0.001")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(timestamp), In(num_gpus" in text or "In(num_gpus" in text
