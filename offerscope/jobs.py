@@ -363,14 +363,26 @@ def heartbeat_intervals(spark, base):
 
 # Reports and models ---------------------------------------------------------------
 
+def _written_clean(spark, base, name):
+    """The clean table written once under the work folder and read back.
+
+    A report runs several analyses over the same clean rows; reading a
+    written table is cheaper than repeating the cleaning exchange per branch,
+    and it cuts the lineage if executors are lost.
+    """
+    path = run_dir(spark, name) + "/clean"
+    _clean(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def market_summary_report(spark, base):
     from offerscope.plans.reports import market_summary_report as report
-    return report(_clean(spark, base))
+    return report(_written_clean(spark, base, "summary-report"))
 
 
 def market_time_series_report(spark, base):
     from offerscope.plans.reports import market_time_series_report as report
-    return report(_clean(spark, base))
+    return report(_written_clean(spark, base, "series-report"))
 
 
 def hardware_price_model(spark, base):

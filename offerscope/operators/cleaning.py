@@ -14,7 +14,6 @@ from offerscope.functions.naming import minute_of, side_of_file, utc_date
 from offerscope.schema import HISTORY_COLUMNS, STANDARD_SIZES
 
 LISTING = ["machine_id", "num_gpus"]
-PAIR_KEY = ["ts", "machine_id", "num_gpus"]
 
 
 def standard_bundles(offers: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:
@@ -34,8 +33,8 @@ def dedupe_listings(offers: DataFrame, order=("timestamp", "line_no", "source_fi
 
     ``row_number() == 1`` over a (side, ts, machine, size) window: Spark plans
     a partial group limit before the exchange, so each map task ships at most
-    one row per key. Identical copies of a line tie, and either one is the
-    same row. The groups are one listing's rows within one minute.
+    one row per key, even when one line is copied many times. Identical
+    copies of a line tie, and either one is the same row.
     """
     w = Window.partitionBy("side", "ts", *LISTING).orderBy(*[F.col(c).asc() for c in order])
     return offers.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -64,11 +63,7 @@ def clean_offers(snapshots: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:
         F.col("side").isNotNull()
     )
     rows = align_snapshots(standard_bundles(sided, sizes))
-    # Partition by the pair key (minute and listing, without the side): the
-    # keep-first window (side, ts, listing) is satisfied by it, and so is the
-    # pairing of sides in ``matching``, so the matched pairs need this one
-    # exchange only. Each key holds one listing's rows of one minute.
-    kept = dedupe_listings(rows.repartition(*PAIR_KEY))
+    kept = dedupe_listings(rows)
     return with_unit_price(kept.withColumn("date", utc_date("timestamp"))).select(
         *HISTORY_COLUMNS, "ts", "price_per_gpu"
     )

@@ -46,8 +46,8 @@ def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COL
     Clean rows hold at most one row per side and key, so the inner join of
     the two sides is a group by the key that keeps groups holding both
     sides. Grouping treats a null machine as one value, exactly the
-    null-safe join, and ``clean_offers`` already partitions rows by this
-    key, so no further exchange is needed (a join would shuffle both sides).
+    null-safe join, and needs one exchange of the clean rows where a join
+    would shuffle each side separately.
     """
     is_ask, is_bid = F.col("side") == "ask", F.col("side") == "bid"
     aggs = [F.count_if(is_ask).alias("_asks"), F.count_if(is_bid).alias("_bids")]

@@ -107,15 +107,16 @@ def search_offers(offers: DataFrame, criteria=None) -> DataFrame:
 def cheapest_offers(offers: DataFrame, k: int = REQUEST_LIMIT, request_keys=("request_id",)) -> DataFrame:
     """Per request, the ``k`` offers first by price, then flops (ascending, nulls last), then ``seq``.
 
-    ``dense_rank`` gives repeated deliveries of one request the same rank, so
-    copies never take two places; they collapse afterwards on (request, seq)
-    inside the same partitions. Spark limits each group before the exchange.
+    Repeated deliveries of a request are collapsed on (request, seq) first,
+    with a map-side-combined aggregate, so copies never reach the ranking
+    window together; Spark then limits each request's group before the
+    window's exchange.
     """
+    single = offers.dropDuplicates([*request_keys, "seq"])
     w = Window.partitionBy(*request_keys).orderBy(
         F.col("dph_total").asc_nulls_last(), F.col("total_flops").asc_nulls_last(), F.col("seq").asc()
     )
-    ranked = offers.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
-    return ranked.dropDuplicates([*request_keys, "seq"])
+    return single.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
 def project_offers(offers: DataFrame) -> DataFrame:
@@ -129,8 +130,8 @@ def project_offers(offers: DataFrame) -> DataFrame:
 def ingest_responses(responses: DataFrame, criteria=None, k: int = REQUEST_LIMIT) -> DataFrame:
     """Landed responses to offer history rows: flatten, search, cheapest ``k``, project, round.
 
-    Parsing and the search are narrow; the only exchange is the per-request
-    window over offers that passed the search.
+    Parsing and the search are narrow; only offers that passed the search
+    are shuffled (a dedupe of repeated deliveries, then the per-request cut).
     """
     passing = search_offers(flatten_responses(responses), criteria)
     return round_measures(project_offers(cheapest_offers(passing, k))).select(*INGESTED_COLUMNS)
