@@ -122,7 +122,16 @@ def bundle_comparison(clean: DataFrame, base: int = 1) -> DataFrame:
         F.percentile(F.when(is_bid, F.col("ppg")), 0.5, F.col("_n")).alias("bid_median"),
         F.sum(F.when(is_ask, F.col("_n"))).alias("_asks"),
     ).where(F.col("_asks") > 0)
-    # One row per standard size (at most four): a global window finds the base.
+    return bundle_discount(table.drop("_asks"), base)
+
+
+def bundle_discount(by_size: DataFrame, base: int = 1) -> DataFrame:
+    """Add ``ask_delta_pct`` and ``bid_delta_pct``: each side's median against the ``base`` size's.
+
+    ``by_size`` has one row per bundle size (at most the four standard
+    sizes) with ``ask_median`` and ``bid_median``; a global window over it
+    finds the base row, and rows survive a missing base with null deltas.
+    """
     everything = Window.partitionBy()
     ask_base = F.max(F.when(F.col("num_gpus") == base, F.col("ask_median"))).over(everything)
     bid_base = F.max(F.when(F.col("num_gpus") == base, F.col("bid_median"))).over(everything)
@@ -130,8 +139,8 @@ def bundle_comparison(clean: DataFrame, base: int = 1) -> DataFrame:
     def delta(m, b):
         return F.try_divide(F.col(m) - b, b) * F.lit(100.0)
 
-    return table.select(
-        "num_gpus", "offers", "ask_median", "bid_median",
+    return by_size.select(
+        *by_size.columns,
         delta("ask_median", ask_base).alias("ask_delta_pct"),
         delta("bid_median", bid_base).alias("bid_delta_pct"),
     )

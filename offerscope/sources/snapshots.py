@@ -107,6 +107,12 @@ def read_csv_history(spark: SparkSession, paths) -> DataFrame:
     )
 
 
+def parse_timestamps(df: DataFrame, column: str = "timestamp") -> DataFrame:
+    """ISO-8601 text with an offset (``2026-02-01T10:00:00.100Z``) to a UTC instant; bad text is null."""
+    text = F.col(column).cast("string")
+    return df.withColumn(column, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX")))
+
+
 def relative_file_name(path_col):
     """``collector/file.csv``: the last two components of a file path."""
     parts = F.split(path_col, "/")

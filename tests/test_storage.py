@@ -97,3 +97,10 @@ def test_unsided_rows_are_quarantined(spark, data_root):
     q = snap.unsided_lines(rows)
     assert q.count() > 0 and q.where(~F.col("source_file").endswith("-undefineds.csv")).count() == 0
     assert snap.load_history(rows).where(F.col("source_file").endswith("-undefineds.csv")).count() == 0
+
+
+def test_parse_timestamps(spark):
+    # Made-up timestamp texts: an ISO instant, one without milliseconds, and junk.
+    df = spark.createDataFrame([("2026-02-01T10:00:00.100Z",), ("2026-02-01T10:00:00+01:00",), ("junk",)], "timestamp string")
+    got = [r.timestamp for r in snap.parse_timestamps(df).collect()]
+    assert [str(g) if g else None for g in got] == ["2026-02-01 10:00:00.100000", "2026-02-01 09:00:00", None]
