@@ -172,6 +172,11 @@ def bundle_comparison(spark, base):
     return prices.bundle_comparison(_clean(spark, base))
 
 
+def bundle_price_distribution(spark, base):
+    """Box-plot statistics of the per-GPU price per side and bundle size."""
+    return prices.bundle_price_distribution(_clean(spark, base))
+
+
 def bundle_distribution(spark, base):
     return collection.bundle_distribution(_sided(spark, base))
 

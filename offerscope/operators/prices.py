@@ -146,6 +146,21 @@ def bundle_discount(by_size: DataFrame, base: int = 1) -> DataFrame:
     )
 
 
+def bundle_price_distribution(clean: DataFrame) -> DataFrame:
+    """Per side and bundle size: rows and the box-plot statistics of the per-GPU price.
+
+    Minimum, quartiles and maximum over non-null ``price_per_gpu`` of all
+    clean rows (every sighting counts), from one (side, size, price) count.
+    """
+    rows = clean.select("side", "num_gpus", no_nan("price_per_gpu").alias("ppg"))
+    agg = value_counts(rows, ["side", "num_gpus"], "ppg").groupBy("side", "num_gpus").agg(
+        w_rows().alias("rows"), F.min("ppg").alias("min_price_per_gpu"),
+        w_percentiles("ppg", [0.25, 0.5, 0.75]).alias("q"), F.max("ppg").alias("max_price_per_gpu"),
+    )
+    return agg.select("side", "num_gpus", "rows", "min_price_per_gpu",
+                      *unpack("q", ["p25", "p50", "p75"]), "max_price_per_gpu")
+
+
 def with_price_band(offers: DataFrame, cuts=BAND_CUTS) -> DataFrame:
     """``band`` on the bundle price: cheap below cuts[0], mid below cuts[1], else expensive; null price no band."""
     p = F.col("dph_total")

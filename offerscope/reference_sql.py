@@ -583,6 +583,13 @@ SELECT source_file, line_no, CAST(timestamp AS DATE) AS date, side,
 FROM lines
 """
 
+BUNDLE_PRICE_DISTRIBUTION = "WITH " + CLEAN + """
+SELECT side, num_gpus, count(*) AS rows, min(price_per_gpu) AS min_price_per_gpu,
+  quantile_cont(price_per_gpu, 0.25) AS p25, quantile_cont(price_per_gpu, 0.5) AS p50,
+  quantile_cont(price_per_gpu, 0.75) AS p75, max(price_per_gpu) AS max_price_per_gpu
+FROM clean GROUP BY 1, 2
+"""
+
 QUERIES: dict[str, str] = {
     "price_percentiles": PRICE_PERCENTILES,
     "ask_supply": ASK_SUPPLY,
@@ -643,4 +650,5 @@ QUERIES: dict[str, str] = {
     "clean_offers_table": CLEAN_OFFERS_TABLE,
     "matched_pairs_table": MATCHED_PAIRS_TABLE,
     "export_history_csv": EXPORT_HISTORY_CSV,
+    "bundle_price_distribution": BUNDLE_PRICE_DISTRIBUTION,
 }
