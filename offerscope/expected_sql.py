@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return, used by the tests.
+"""Expected results as SQL (DuckDB dialect): what each query returns, used by the tests.
 
 Each text reads the source tables ``offer_snapshots``, ``offer_responses``
 and ``collector_log`` registered as views (session time zone UTC) and

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Helpers that compare a Spark result with a DuckDB result as multisets of rows."""
 
 import collections
 import datetime as dt
