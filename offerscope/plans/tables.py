@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from offerscope.operators.listings import listing_state, price_versions
+from offerscope.operators.listings import price_versions
 from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists
 
 
@@ -72,22 +72,23 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
 
 
 LEDGER_KEY = ["side", "ts", "machine_id", "num_gpus"]
+LISTING = ["side", "machine_id", "num_gpus"]
+BUCKETS = 64
 
 
-def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str) -> DataFrame:
+def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str):
     """Merge clean rows into the ledger of kept rows per listing and minute.
 
     The ledger keeps, per (side, ts, listing), the first row by timestamp,
     line and file, so merging increments in any order, or twice, leaves the
-    same ledger. Only the touched days are rewritten. Returns the keys of
-    listings touched by this increment.
+    same ledger. Only the touched days are rewritten. Returns the touched
+    listings and the sorted list of touched days (a handful per increment).
     """
     ensure_checkpoint_dir(spark)
     incoming = clean.withColumn("date", F.to_date("ts"))
+    days = sorted(r[0] for r in incoming.select("date").distinct().collect())
     if path_exists(spark, ledger_path):
-        old = spark.read.parquet(ledger_path).join(
-            incoming.select("date").distinct(), "date", "left_semi"
-        )
+        old = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
         both = old.unionByName(incoming.select(*old.columns))
     else:
         both = incoming
@@ -95,44 +96,104 @@ def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str
     kept = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").checkpoint()
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date").parquet(ledger_path))
-    return clean.select("side", "machine_id", "num_gpus").distinct()
+    touched = clean.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull()).select(*LISTING).distinct()
+    return touched, days
 
 
-def _replace_listings(spark, table_path, fresh_rows, touched, keys, partition_by):
-    """Replace the rows of touched listings in a table with freshly computed ones."""
+def _bucket():
+    return F.pmod(F.xxhash64("side", "machine_id", "num_gpus"), F.lit(BUCKETS))
+
+
+def _replace_listings(spark, table_path, fresh_rows, touched, columns):
+    """Replace the touched listings' rows of a bucketed table; only touched buckets are rewritten."""
+    fresh = fresh_rows.select(*columns).withColumn("bucket", _bucket())
+    buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
     if path_exists(spark, table_path):
-        old = spark.read.parquet(table_path)
-        keep = old.join(touched, [old[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
-        result = keep.unionByName(fresh_rows.select(*old.columns))
-    else:
-        result = fresh_rows
-    columns = fresh_rows.columns
-    result = result.checkpoint()
-    result.write.mode("overwrite").partitionBy(*partition_by).parquet(table_path)
+        old = spark.read.parquet(table_path).where(F.col("bucket").isin(buckets))
+        keep = old.join(touched, LISTING, "left_anti")
+        fresh = keep.unionByName(fresh.select(*keep.columns))
+    fresh = fresh.checkpoint()
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(table_path))
     return spark.read.parquet(table_path).select(*columns)
 
 
-def upsert_listing_state(spark: SparkSession, clean: DataFrame, ledger_path: str, state_path: str) -> DataFrame:
+def listing_day_states(ledger_rows: DataFrame) -> DataFrame:
+    """Exact partial state per listing and day: first and last minute, sightings, latest row."""
+    rows = ledger_rows.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull())
+    return rows.groupBy(*LISTING, "date").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.max(F.struct("ts", "timestamp", "line_no")).alias("last_key"),
+        F.max_by(F.struct("id", "dph_total", "host_id"), F.struct("ts", "timestamp", "line_no")).alias("last"),
+    )
+
+
+def combine_day_states(day_states: DataFrame) -> DataFrame:
+    """Listing state from its per-day partial states (min, max, sum and latest: all associative)."""
+    agg = day_states.groupBy(*LISTING).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"), F.max_by("last", "last_key").alias("_last"),
+    )
+    return agg.select(
+        *LISTING, "first_seen", "last_seen", "sightings",
+        F.col("_last.id").alias("last_id"), F.col("_last.dph_total").alias("last_dph_total"),
+        F.col("_last.host_id").alias("last_host_id"),
+    )
+
+
+STATE_COLUMNS = ["side", "machine_id", "num_gpus", "first_seen", "last_seen", "sightings",
+                 "last_id", "last_dph_total", "last_host_id"]
+VERSION_COLUMNS = ["side", "machine_id", "num_gpus", "valid_from", "valid_to", "dph_total", "is_current"]
+
+
+def upsert_listing_state(spark: SparkSession, clean: DataFrame, ledger_path: str, state_path: str,
+                         day_states_path: str | None = None) -> DataFrame:
     """Merge clean rows into the listing state table: new listings inserted, known ones updated.
 
-    State rows of touched listings are recomputed from the ledger, so the
-    merge is order-independent and a rerun on the same input changes nothing.
+    Per-(listing, day) partial states are recomputed for the touched days
+    only, from the ledger's touched days; the state of each touched listing
+    then combines its partials, one row per day it was seen. Merging
+    increments in any order, or twice, gives the table of one full run,
+    and a merge reads the increment's days, not the whole history.
     """
-    touched = merge_listing_ledger(spark, clean, ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    keys = ["side", "machine_id", "num_gpus"]
-    fresh = listing_state(ledger.join(touched, keys, "left_semi"))
-    return _replace_listings(spark, state_path, fresh, touched, keys, ["side"])
+    day_states_path = day_states_path or state_path.rstrip("/") + "_by_day"
+    touched, days = merge_listing_ledger(spark, clean, ledger_path)
+    if not days:
+        return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+    ledger = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
+    partials = listing_day_states(ledger).checkpoint()
+    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date").parquet(day_states_path))
+    states = spark.read.parquet(day_states_path).join(touched, LISTING, "left_semi")
+    return _replace_listings(spark, state_path, combine_day_states(states), touched, STATE_COLUMNS)
 
 
 def merge_price_versions(spark: SparkSession, clean: DataFrame, ledger_path: str, versions_path: str) -> DataFrame:
     """Merge clean rows into the versioned price table, closing each listing's previous current version.
 
-    Versions of touched listings are rebuilt from the ledger, so late or
-    repeated increments give the same table as one full run.
+    Only versions from the last one starting before the earliest touched
+    day can change. All ledger rows inside that version's run share its
+    price, so it is re-seeded with one row at its start and followed by the
+    ledger rows from the earliest touched day on; earlier versions stay as
+    they are. Late or repeated increments give the table of one full run.
     """
-    touched = merge_listing_ledger(spark, clean, ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    keys = ["side", "machine_id", "num_gpus"]
-    fresh = price_versions(ledger.join(touched, keys, "left_semi"))
-    return _replace_listings(spark, versions_path, fresh, touched, keys, ["side"])
+    touched, days = merge_listing_ledger(spark, clean, ledger_path)
+    if not days:
+        return spark.read.parquet(versions_path).select(*VERSION_COLUMNS)
+    bound = F.to_timestamp(F.lit(days[0].isoformat()))
+    recent = (spark.read.parquet(ledger_path).where(F.col("date") >= F.lit(days[0]))
+              .join(touched, LISTING, "left_semi").select(*LISTING, "ts", "dph_total"))
+    if path_exists(spark, versions_path):
+        old = spark.read.parquet(versions_path).join(touched, LISTING, "left_semi")
+        seeds = old.where(F.col("valid_from") < bound).groupBy(*LISTING).agg(
+            F.max_by(F.struct(F.col("valid_from").alias("ts"), "dph_total"), "valid_from").alias("_s")
+        ).select(*LISTING, "_s.ts", "_s.dph_total")
+        rows = recent.unionByName(seeds)
+        before = old.join(seeds.withColumnRenamed("ts", "_seed_ts").drop("dph_total"), LISTING, "left").where(
+            F.col("_seed_ts").isNotNull() & (F.col("valid_from") < F.col("_seed_ts"))
+        ).select(*VERSION_COLUMNS)
+        fresh = before.unionByName(price_versions(rows).select(*VERSION_COLUMNS))
+    else:
+        fresh = price_versions(recent)
+    return _replace_listings(spark, versions_path, fresh, touched, VERSION_COLUMNS)

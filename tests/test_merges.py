@@ -12,14 +12,17 @@ def rows_of(df):
 
 
 def test_state_and_versions_merge_in_any_order(spark, data_root, scratch):
-    clean = cleaning.clean_offers(spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")).cache()
+    clean = cleaning.clean_offers(spark.read.parquet(f"{data_root}/sf0.01/offer_snapshots.parquet")).cache()
     full_state = listings.listing_state(clean)
     full_versions = listings.price_versions(clean)
-    cut = clean.agg(F.timestamp_seconds(
-        (F.unix_seconds(F.min("ts")) + F.unix_seconds(F.max("ts"))) / 2).alias("cut")).first()[0]
-    early, late = clean.where(F.col("ts") < cut), clean.where(F.col("ts") >= cut)
-    # Late increment first, then the early one, then the early one again.
-    for part in (late, early, early):
+    lo, hi = clean.agg(F.unix_seconds(F.min("ts")), F.unix_seconds(F.max("ts"))).first()
+    cuts = [F.timestamp_seconds(F.lit(lo + (hi - lo) * k // 3)) for k in (1, 2)]
+    first = clean.where(F.col("ts") < cuts[0])
+    middle = clean.where((F.col("ts") >= cuts[0]) & (F.col("ts") < cuts[1]))
+    last = clean.where(F.col("ts") >= cuts[1])
+    # Increments across days: in order (so later days extend existing versions), then out
+    # of order and repeated.
+    for part in (first, last, middle, last, first):
         state = tables.upsert_listing_state(spark, part, f"{scratch}/ledger", f"{scratch}/state")
         versions = tables.merge_price_versions(spark, part, f"{scratch}/ledger2", f"{scratch}/versions")
     assert rows_of(state.select(*full_state.columns)) == rows_of(full_state)
