@@ -19,15 +19,25 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
     """Append rows of ``df`` whose key is not yet in the table at ``path``.
 
     Rows are deduplicated on ``keys`` first, so repeated lines are stored
-    once and a rerun on the same input appends nothing. The anti-join lists
-    the existing files when the job is planned, and the append commits new
-    files only at the end, so reading and appending the same table is safe.
+    once and a rerun on the same input appends nothing. Against an existing
+    table the increment is checkpointed, its few distinct days are read, and
+    the existing table is restricted to those days before the anti-join, so
+    an append reads the touched days' keys, not the whole history.
     """
     spark = df.sparkSession
     keys, parts = list(keys), list(partition_by)
     fresh = df.dropDuplicates(keys)
     if path_exists(spark, path):
+        ensure_checkpoint_dir(spark)
+        fresh = fresh.checkpoint()
         have = spark.read.parquet(path).select(*parts, *[k for k in keys if k not in parts])
+        if "date" in parts:
+            days = [r[0] for r in fresh.select("date").distinct().collect()]
+            known = [d for d in days if d is not None]
+            pruned = F.col("date").isin(known)
+            if len(known) < len(days):
+                pruned = pruned | F.col("date").isNull()
+            have = have.where(pruned)
         match = [fresh[c].eqNullSafe(have[c]) for c in dict.fromkeys(parts + keys)]
         fresh = fresh.join(have, match, "left_anti")
     fresh.write.mode("append").partitionBy(*parts).parquet(path)
