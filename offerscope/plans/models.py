@@ -24,11 +24,14 @@ NUMERIC_FEATURES = [
 
 
 def country_of(geolocation="geolocation"):
-    """Country code from free-text location: the letters after the last comma, upper case."""
+    """Country code from free-text location: the two letters after the last comma, upper case.
+
+    Anything else (no comma, a long place name, punctuation only) is UNKNOWN.
+    """
     g = F.col(geolocation)
     last = F.element_at(F.split(g, ","), -1)
     code = F.upper(F.regexp_replace(last, r"[^A-Za-z]", ""))
-    return F.when(F.length(code) > 0, code).otherwise(F.lit("UNKNOWN"))
+    return F.when(g.contains(",") & (F.length(code) == 2), code).otherwise(F.lit("UNKNOWN"))
 
 
 def model_features(clean: DataFrame) -> DataFrame:

@@ -28,3 +28,12 @@ def test_every_priced_listing_is_scored(spark, data_root):
     listings = clean.where("side = 'ask'").select("machine_id", "num_gpus").distinct().count()
     assert out.count() == listings
     assert out.where(F.col("mean_fitted").isNull()).count() == 0
+
+
+def test_country_codes(spark):
+    # Made-up location texts in the shapes the collector sees.
+    texts = [("Ohio, US ",), (" Ontario,CA",), ('Ontario, "CA"',), ("NA",), ("São Paulo, BR",),
+             ("Somewhere with a very long name, Region",), (None,)]
+    df = spark.createDataFrame(texts, "geolocation string")
+    got = [r[0] for r in df.select(models.country_of()).collect()]
+    assert got == ["US", "CA", "CA", "UNKNOWN", "BR", "UNKNOWN", "UNKNOWN"]
