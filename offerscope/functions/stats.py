@@ -5,10 +5,11 @@ at 0-based rank q*(n-1), interpolated between neighbours. Spark's
 ``percentile`` does exactly this and keeps one value -> count map per group,
 so its memory grows with distinct values, not rows.
 
-For whole-history groups (a side, a bundle size) ``presummed_percentiles``
+For large groups (a side, a bundle size, a day, a location) ``value_counts``
 first counts each (group, value) with a map-side-combined hash aggregate that
-spreads over all reducers, then feeds the counts as frequencies, so the final
-task of a huge group receives each distinct value once.
+spreads over all reducers, and the ``w_*`` aggregates then read those counts
+as frequencies, so the final task of a huge group receives each distinct
+value once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,26 +39,6 @@ def unpack(arr: str, names) -> list:
     return [F.col(arr)[i].alias(n) for i, n in enumerate(names)]
 
 
-def presummed_percentiles(df: DataFrame, keys, value: str, fractions, name="pct") -> DataFrame:
-    """One row per group in ``keys``: array column ``name`` of exact percentiles of ``value``.
-
-    Groups with only null values get a null array. Works for any group size:
-    the heavy lifting is a (keys, value) count that partitions on the value.
-    """
-    keys = list(keys)
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    weighted = F.when(F.col(value).isNotNull(), F.col(value))
-    return counted.groupBy(*keys).agg(
-        F.percentile(weighted, [float(f) for f in fractions], F.col("_n")).alias(name)
-    )
-
-
-def presummed_median(df: DataFrame, keys, value: str, name="median") -> DataFrame:
-    """One row per group in ``keys`` with the exact median of ``value`` as ``name``."""
-    out = presummed_percentiles(df, keys, value, [0.5], name="_m")
-    return out.select(*keys, F.col("_m")[0].alias(name))
-
-
 # Weighted statistics over per-value counts ------------------------------------
 #
 # ``value_counts`` reduces rows to one row per (group, value[, carried

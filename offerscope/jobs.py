@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, spreads
-from offerscope.plans import tables
-from offerscope.runtime import run_dir
+from offerscope.plans import models, reports, tables
+from offerscope.runtime import count_files, path_exists, run_dir
 from offerscope.sources import export, responses as resp, snapshots as snap
+from offerscope.streaming import live
+from offerscope.streaming.ingest import run_ingest
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -381,18 +383,15 @@ def _written_clean(spark, base, name):
 
 
 def market_summary_report(spark, base):
-    from offerscope.plans.reports import market_summary_report as report
-    return report(_written_clean(spark, base, "summary-report"))
+    return reports.market_summary_report(_written_clean(spark, base, "summary-report"))
 
 
 def market_time_series_report(spark, base):
-    from offerscope.plans.reports import market_time_series_report as report
-    return report(_written_clean(spark, base, "series-report"))
+    return reports.market_time_series_report(_written_clean(spark, base, "series-report"))
 
 
 def hardware_price_model(spark, base):
-    from offerscope.plans.models import hardware_price_model as model
-    return model(_clean(spark, base))
+    return models.hardware_price_model(_clean(spark, base))
 
 
 # Streaming ----------------------------------------------------------------------
@@ -402,7 +401,6 @@ def _empty(spark, columns_ddl):
 
 
 def _has_data(spark, path):
-    from offerscope.runtime import count_files, path_exists
     return path_exists(spark, path) and count_files(spark, path, ".parquet") > 0
 
 
@@ -422,7 +420,6 @@ LIVE_DDL = {
 
 def ingest_responses_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the landed responses into a dated history until caught up; returns the history."""
-    from offerscope.streaming.ingest import run_ingest
     out = run_dir(spark, "ingest-stream")
     run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", f"{out}/history", f"{out}/checkpoint")
     if not _has_data(spark, f"{out}/history"):
@@ -431,16 +428,14 @@ def ingest_responses_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _live(spark: SparkSession, base: str, name: str) -> DataFrame:
-    from offerscope.streaming.ingest import run_ingest
-    from offerscope.streaming.live import read_view, view_refresher
     out = run_dir(spark, name.replace("_", "-"))
     history, view = f"{out}/history", f"{out}/view"
     run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", history, f"{out}/checkpoint",
-               on_batch=view_refresher(spark, history, {name: view}))
+               on_batch=live.view_refresher(spark, history, {name: view}))
     columns = [c.split()[0] for c in LIVE_DDL[name].split(", ")]
     if not _has_data(spark, view):
         return _empty(spark, LIVE_DDL[name])
-    return read_view(spark, view, columns)
+    return live.read_view(spark, view, columns)
 
 
 def live_price_percentiles(spark, base):

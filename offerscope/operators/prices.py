@@ -1,9 +1,10 @@
 """Price statistics of clean offers: per-minute series, whole-history ladders, bundles, segments.
 
 Per-minute groups are one batch per side and collector, so an exact
-``percentile`` per group is cheap. Whole-history or per-day groups can hold a
-large share of all rows; they go through ``presummed_percentiles``, which
-counts (group, value) first so no task ever buffers a huge group's rows.
+``percentile`` per group is cheap. Whole-history, per-day or per-segment
+groups can hold a large share of all rows; they count (group, value) first
+(``value_counts``) and take every statistic from those counts, so no task
+ever buffers a huge group's rows.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.functions.stats import (
-    no_nan, percentiles, presummed_percentiles, unpack, value_counts, w_median, w_percentiles, w_rows,
+    no_nan, percentiles, unpack, value_counts, w_median, w_percentiles, w_rows,
 )
 from offerscope.operators.cleaning import ask_listed_bundles, single_gpu
 from offerscope.schema import BAND_CUTS, PRICE_FRACTIONS, RELIABILITY_CUTS
@@ -65,7 +66,9 @@ def percentile_ladder(clean: DataFrame, fractions=PRICE_FRACTIONS) -> DataFrame:
     Every row counts, so a listing seen often weighs more.
     """
     prices = single_gpu(clean).select("side", no_nan("dph_total").alias("price"))
-    per_side = presummed_percentiles(prices, ["side"], "price", fractions, "pct")
+    per_side = value_counts(prices, ["side"], "price").groupBy("side").agg(
+        w_percentiles("price", fractions).alias("pct")
+    )
     both = per_side.agg(
         F.max(F.when(F.col("side") == "ask", F.col("pct"))).alias("ask"),
         F.max(F.when(F.col("side") == "bid", F.col("pct"))).alias("bid"),

@@ -8,7 +8,6 @@ the union, so the history is scanned and cleaned once per report.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.operators.cleaning import ask_listed_bundles
 from offerscope.operators.matching import match_by_listing
 from offerscope.operators.prices import ask_supply, bundle_comparison, percentile_ladder, price_percentiles, unit_price_series
 from offerscope.operators.spreads import match_coverage, spread_percentiles, spread_summary
@@ -78,5 +77,3 @@ def market_time_series_report(clean: DataFrame) -> DataFrame:
     )
     return prices.unionByName(spreads).unionByName(supply).unionByName(medians)
 
-
-__all__ = ["market_summary_report", "market_time_series_report", "ask_listed_bundles"]

@@ -8,7 +8,6 @@ side are quarantined rather than guessed.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from offerscope.functions.naming import collector_of_file, side_of_file, utc_date
@@ -126,10 +125,3 @@ def union_history(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-HISTORY_SCHEMA = T.StructType(
-    [T.StructField("side", T.StringType()), T.StructField("date", T.DateType()),
-     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    + list(OFFER_SCHEMA.fields)
-)
