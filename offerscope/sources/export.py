@@ -51,4 +51,6 @@ def write_history_csv(history: DataFrame, path: str) -> None:
     (f.write.mode("overwrite").partitionBy("date", "side")
         .option("header", "true").option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
+        # The writer trims values by default; locations keep their spaces.
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))

@@ -77,6 +77,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

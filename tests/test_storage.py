@@ -51,8 +51,9 @@ def test_reordered_header_is_rejected(spark, scratch):
         snap.read_csv_history(spark, f"{scratch}/c1/2026-02-01-asks.csv").collect()
 
 
-def test_export_round_trip(spark, data_root, scratch):
-    rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_round_trip(spark, data_root, scratch, folder):
+    rows = spark.read.parquet(f"{data_root}/{folder}/offer_snapshots.parquet")
     history = snap.load_history(rows)
     out = f"{scratch}/csv"
     export.write_history_csv(history, out)
