@@ -85,7 +85,7 @@ def compact_closed_days(spark: SparkSession, base: str) -> DataFrame:
     """Load the history, then rewrite its closed days into a compacted table of few files."""
     out = run_dir(spark, "compaction")
     history = snap.load_history(_snapshots(spark, base))
-    history.write.mode("overwrite").partitionBy("date", "side").parquet(f"{out}/history")
+    tables.write_partitioned(history, f"{out}/history")
     whole = tables.compact_closed_days(spark, f"{out}/history", f"{out}/compacted")
     return whole.select(*snap.HISTORY_COLUMNS)
 
@@ -306,7 +306,7 @@ def matched_pairs_table(spark: SparkSession, base: str) -> DataFrame:
     path = run_dir(spark, "pairs") + "/pairs"
     pairs = _pairs(spark, base)
     cols = pairs.columns
-    pairs.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date").parquet(path)
+    tables.write_partitioned(pairs.withColumn("date", F.to_date("ts")), path, ["date"])
     return spark.read.parquet(path).select(*cols)
 
 

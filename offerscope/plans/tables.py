@@ -40,12 +40,23 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
             have = have.where(pruned)
         match = [fresh[c].eqNullSafe(have[c]) for c in dict.fromkeys(parts + keys)]
         fresh = fresh.join(have, match, "left_anti")
-    fresh.write.mode("append").partitionBy(*parts).parquet(path)
+    rebalanced(fresh, parts).write.mode("append").partitionBy(*parts).parquet(path)
+
+
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """``df`` clustered by its output partition columns in evenly sized tasks (``REBALANCE``).
+
+    Without it every task of the last shuffle writes one small file per day
+    and side it holds; with it adaptive execution groups rows of one output
+    partition into few tasks and splits a skewed (busy) partition instead of
+    sending it to one task.
+    """
+    return df.hint("rebalance", *partition_by)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("date", "side"), mode="overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by``; one task per output partition slice."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    """Write ``df`` as Parquet partitioned by ``partition_by``, in few files per partition."""
+    rebalanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def compact_closed_days(spark: SparkSession, history_path: str, compacted_path: str,
@@ -104,7 +115,7 @@ def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str
         both = incoming
     w = Window.partitionBy(*LEDGER_KEY).orderBy("timestamp", "line_no", "source_file")
     kept = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").checkpoint()
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(kept, ["date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date").parquet(ledger_path))
     touched = clean.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull()).select(*LISTING).distinct()
     return touched, days

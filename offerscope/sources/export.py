@@ -45,9 +45,10 @@ def write_history_csv(history: DataFrame, path: str) -> None:
     """Write one folder per UTC date and side of CSV files, each with one header line.
 
     The fields are formatted first, so the CSV writer only quotes: nulls are
-    empty fields and numbers keep their fixed decimals.
+    empty fields and numbers keep their fixed decimals. A ``REBALANCE``
+    clusters each day and side into few evenly sized files.
     """
-    f = formatted_fields(history).select("date", "side", *OFFER_COLUMNS)
+    f = formatted_fields(history).select("date", "side", *OFFER_COLUMNS).hint("rebalance", "date", "side")
     (f.write.mode("overwrite").partitionBy("date", "side")
         .option("header", "true").option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
