@@ -134,7 +134,7 @@ def ingest_responses_batch(spark: SparkSession, base: str) -> DataFrame:
     """All landed responses to history rows, merged by (request_id, seq) into a dated table."""
     rows = resp.ingest_responses(read(spark, base, "offer_responses"))
     path = run_dir(spark, "ingest") + "/history"
-    tables.append_new_keys(rows, path, ["request_id", "seq"])
+    tables.append_new_keys(rows, path, ["request_id", "seq"], range_column="timestamp")
     return spark.read.parquet(path).select(*resp.INGESTED_COLUMNS)
 
 

@@ -15,14 +15,19 @@ from offerscope.operators.listings import price_versions
 from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists
 
 
-def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side")) -> None:
+def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"),
+                    range_column: str | None = None) -> None:
     """Append rows of ``df`` whose key is not yet in the table at ``path``.
 
     Rows are deduplicated on ``keys`` first, so repeated lines are stored
     once and a rerun on the same input appends nothing. Against an existing
     table the increment is checkpointed, its few distinct days are read, and
     the existing table is restricted to those days before the anti-join, so
-    an append reads the touched days' keys, not the whole history.
+    an append reads the touched days' keys, not the whole history. With
+    ``range_column`` (a column equal on all copies of a key, such as the
+    request time), the existing rows are further restricted to the
+    increment's [min, max] of it, which Parquet statistics turn into file
+    skipping.
     """
     spark = df.sparkSession
     keys, parts = list(keys), list(partition_by)
@@ -30,7 +35,8 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
     if path_exists(spark, path):
         ensure_checkpoint_dir(spark)
         fresh = fresh.checkpoint()
-        have = spark.read.parquet(path).select(*parts, *[k for k in keys if k not in parts])
+        cols = list(dict.fromkeys(parts + keys + ([range_column] if range_column else [])))
+        have = spark.read.parquet(path).select(*cols)
         if "date" in parts:
             days = [r[0] for r in fresh.select("date").distinct().collect()]
             known = [d for d in days if d is not None]
@@ -38,6 +44,11 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
             if len(known) < len(days):
                 pruned = pruned | F.col("date").isNull()
             have = have.where(pruned)
+        if range_column:
+            lo, hi, nulls = fresh.agg(F.min(range_column), F.max(range_column),
+                                      F.count_if(F.col(range_column).isNull())).first()
+            within = F.col(range_column).between(lo, hi) if lo is not None else F.lit(False)
+            have = have.where(within | F.col(range_column).isNull() if nulls else within)
         match = [fresh[c].eqNullSafe(have[c]) for c in dict.fromkeys(parts + keys)]
         fresh = fresh.join(have, match, "left_anti")
     rebalanced(fresh, parts).write.mode("append").partitionBy(*parts).parquet(path)

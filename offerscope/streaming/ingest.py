@@ -42,7 +42,9 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def append_responses(batch: DataFrame, history_path: str) -> DataFrame:
     """Ingest one micro-batch of landed rows into the history; returns the micro-batch's rows."""
     rows = ingest_responses(batch)
-    append_new_keys(rows, history_path, HISTORY_KEY)
+    # Copies of a delivery share their request time: only existing rows in
+    # the micro-batch's time range can hold its keys.
+    append_new_keys(rows, history_path, HISTORY_KEY, range_column="timestamp")
     return rows
 
 

@@ -59,7 +59,13 @@ def refresh_minutes(spark: SparkSession, new_rows: DataFrame, history_path: str,
     days = [r[0] for r in touched.select("date").distinct().collect()]
     if not days:
         return
-    history = spark.read.parquet(history_path).where(F.col("date").isin(days))
+    lo, hi = touched.agg(F.min("ts"), F.max("ts")).first()
+    # Days prune partitions; the time range lets Parquet statistics skip the
+    # files of other micro-batches within those days.
+    history = spark.read.parquet(history_path).where(
+        F.col("date").isin(days) & (F.col("timestamp") >= F.lit(lo))
+        & (F.col("timestamp") < F.lit(hi) + F.expr("INTERVAL 1 MINUTE"))
+    )
     rows = history.withColumn("_ts", F.date_trunc("minute", "timestamp")).join(
         touched.select(F.col("ts").alias("_ts")), "_ts", "left_semi"
     ).drop("_ts")
