@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, spreads
 from offerscope.plans import models, reports, tables
-from offerscope.runtime import count_files, path_exists, run_dir
+from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists, run_dir
 from offerscope.sources import export, responses as resp, snapshots as snap
 from offerscope.streaming import live
 from offerscope.streaming.ingest import run_ingest
@@ -76,9 +76,11 @@ def history_file_audit(spark, base):
 
 def export_history_csv(spark: SparkSession, base: str) -> DataFrame:
     """Daily CSV files per date and side in the collector's format; returns each line's text."""
-    history = snap.load_history(_snapshots(spark, base))
-    export.write_history_csv(history, run_dir(spark, "export") + "/csv")
-    return export.history_csv_lines(history)
+    ensure_checkpoint_dir(spark)
+    # Formatted once: the files and the returned lines come from one checkpoint.
+    formatted = export.formatted_fields(snap.load_history(_snapshots(spark, base))).checkpoint()
+    export.write_csv_files(formatted, run_dir(spark, "export") + "/csv")
+    return export.csv_lines(formatted)
 
 
 def compact_closed_days(spark: SparkSession, base: str) -> DataFrame:

@@ -34,24 +34,33 @@ def formatted_fields(history: DataFrame) -> DataFrame:
     )
 
 
-def history_csv_lines(history: DataFrame) -> DataFrame:
-    """One row per history line with ``csv_line``: its text in the collector's format, no line end."""
-    f = formatted_fields(history)
+def csv_lines(formatted: DataFrame) -> DataFrame:
+    """``csv_line`` per formatted line: quoted fields joined by commas, nulls as empty fields."""
     fields = [F.coalesce(csv_quote(F.col(c)), F.lit("")) for c in OFFER_COLUMNS]
-    return f.select("source_file", "line_no", "date", "side", F.concat_ws(",", *fields).alias("csv_line"))
+    return formatted.select("source_file", "line_no", "date", "side", F.concat_ws(",", *fields).alias("csv_line"))
 
 
-def write_history_csv(history: DataFrame, path: str) -> None:
-    """Write one folder per UTC date and side of CSV files, each with one header line.
+def write_csv_files(formatted: DataFrame, path: str) -> None:
+    """Write formatted lines as one folder per UTC date and side of CSV files with one header each.
 
-    The fields are formatted first, so the CSV writer only quotes: nulls are
+    The fields are already text, so the CSV writer only quotes: nulls are
     empty fields and numbers keep their fixed decimals. A ``REBALANCE``
     clusters each day and side into few evenly sized files.
     """
-    f = formatted_fields(history).select("date", "side", *OFFER_COLUMNS).hint("rebalance", "date", "side")
+    f = formatted.select("date", "side", *OFFER_COLUMNS).hint("rebalance", "date", "side")
     (f.write.mode("overwrite").partitionBy("date", "side")
         .option("header", "true").option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
         # The writer trims values by default; locations keep their spaces.
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
+
+
+def history_csv_lines(history: DataFrame) -> DataFrame:
+    """One row per history line with ``csv_line``: its text in the collector's format, no line end."""
+    return csv_lines(formatted_fields(history))
+
+
+def write_history_csv(history: DataFrame, path: str) -> None:
+    """Write the history as daily CSV files per side in the collector's format."""
+    write_csv_files(formatted_fields(history), path)
