@@ -52,19 +52,20 @@ def late_response_audit(responses: DataFrame) -> DataFrame:
 
     ``overtaken`` needs the minimum landing time over all later requests of
     the side. It is split in two so no task holds a whole side: an exact
-    window inside each (side, hour of fetch) bucket, plus a suffix minimum
-    over the small per-bucket table for all later hours.
+    window inside each (side, minute of fetch) bucket, plus a suffix minimum
+    over the per-bucket table (one row per side and minute of the span) for
+    all later minutes.
     """
     req = responses.dropDuplicates(["request_id"]).select("request_id", "side", "fetched_at", "landed_at")
-    req = req.withColumn("_hour", F.date_trunc("hour", "fetched_at"))
-    inside = Window.partitionBy("side", "_hour").orderBy(F.unix_micros("fetched_at")).rangeBetween(
+    req = req.withColumn("_bucket", F.date_trunc("minute", "fetched_at"))
+    inside = Window.partitionBy("side", "_bucket").orderBy(F.unix_micros("fetched_at")).rangeBetween(
         1, Window.unboundedFollowing
     )
     req = req.withColumn("_in", F.min("landed_at").over(inside))
-    hours = req.groupBy("side", "_hour").agg(F.min("landed_at").alias("_hmin"))
-    later = Window.partitionBy("side").orderBy("_hour").rowsBetween(1, Window.unboundedFollowing)
-    hours = hours.select("side", "_hour", F.min("_hmin").over(later).alias("_after"))
-    out = req.join(hours, ["side", "_hour"], "left")
+    buckets = req.groupBy("side", "_bucket").agg(F.min("landed_at").alias("_bmin"))
+    later = Window.partitionBy("side").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    buckets = buckets.select("side", "_bucket", F.min("_bmin").over(later).alias("_after"))
+    out = req.join(buckets, ["side", "_bucket"], "left")
     first_later = F.least("_in", "_after")
     return out.select(
         "request_id", "side", "fetched_at", "landed_at",
