@@ -110,19 +110,26 @@ def side_clock_skew(lines: DataFrame, within_ms: int = 1000) -> DataFrame:
     )
 
 
-def history_file_audit(snapshots: DataFrame) -> DataFrame:
+def history_file_audit(snapshots: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """Per landed file: lines, repeated rows, batches, time range, off-date lines, late lines.
 
     A line is late when an earlier line of the same file has a later
-    timestamp (the batch was appended out of time order). The running max is
-    a window over one file, bounded by the per-request cap times polls per day.
+    timestamp (the batch was appended out of time order). The running
+    maximum is exact but never windows a whole file: lines are cut into
+    chunks of ``chunk_lines``, each chunk gets the maximum of all earlier
+    chunks from a small per-chunk table, and the window runs inside a chunk.
     """
     per_line = snapshots.groupBy("source_file", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("timestamp", ignorenulls=True).alias("timestamp")
-    )
-    w = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    marked = per_line.withColumns({
-        "_prev_max": F.max("timestamp").over(w),
+    ).withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    chunks = per_line.groupBy("source_file", "_chunk").agg(F.max("timestamp").alias("_cmax"))
+    earlier = Window.partitionBy("source_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("source_file", "_chunk", F.max("_cmax").over(earlier).alias("_before"))
+    inside = Window.partitionBy("source_file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    marked = per_line.withColumn("_in", F.max("timestamp").over(inside)).join(
+        chunks, ["source_file", "_chunk"], "left"
+    ).withColumns({
+        "_prev_max": F.greatest("_in", "_before"),
         "_file_date": date_of_file("source_file"),
     })
     return marked.groupBy("source_file").agg(

@@ -2,8 +2,8 @@
 
 A listing is (machine_id, num_gpus); its offer ``id`` changes when it is
 rented and relisted, and old ids come back. Windows here are partitioned by
-listing (one machine and size, bounded by the number of polls in the span)
-or run over small per-batch tables, never over a whole side or collector.
+listing over rows already reduced to one per minute or batch, or run over
+small per-day tables, never over a whole side or collector.
 """
 
 from pyspark.sql import DataFrame
@@ -104,12 +104,21 @@ def offer_id_timeline(clean: DataFrame) -> DataFrame:
 def batch_index(lines: DataFrame) -> DataFrame:
     """Per side and collector, each distinct batch timestamp with its position in time order.
 
-    The window runs over the distinct-batch table (one row per poll), not over
-    offer rows, so a collector's partition is bounded by its number of polls.
+    Exact numbering without windowing a whole collector: batches are
+    numbered within each UTC day, and each day adds the count of the
+    collector's batches on earlier days, from a per-day table with one row
+    per side, collector and day.
     """
-    batches = lines.where(F.col("timestamp").isNotNull()).select("side", "collector", "timestamp").distinct()
-    w = Window.partitionBy("side", "collector").orderBy("timestamp")
-    return batches.withColumn("batch_no", F.row_number().over(w))
+    batches = (
+        lines.where(F.col("timestamp").isNotNull()).select("side", "collector", "timestamp").distinct()
+        .withColumn("_day", F.to_date("timestamp"))
+    )
+    days = batches.groupBy("side", "collector", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("side", "collector").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("side", "collector", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("side", "collector", "_day").orderBy("timestamp")
+    numbered = batches.withColumn("_rn", F.row_number().over(within)).join(days, ["side", "collector", "_day"])
+    return numbered.select("side", "collector", "timestamp", (F.col("_offset") + F.col("_rn")).alias("batch_no"))
 
 
 def listing_sessions(lines: DataFrame) -> DataFrame:

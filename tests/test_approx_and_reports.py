@@ -87,3 +87,11 @@ def test_distinct_only_queries_ignore_copies(spark, data_root):
     for fn in (collection.entity_cardinality, collection.bundle_distribution, collection.hardware_ranges,
                collection.missed_polls, collection.side_clock_skew):
         assert compare.same_rows(fn(sided), fn(lines)), fn.__name__
+
+
+def test_file_audit_chunking_is_exact(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/odd/offer_snapshots.parquet")
+    whole = collection.history_file_audit(rows)
+    assert whole.where("late_lines > 0").count() > 0  # the dirty table has late batches
+    for chunk in (7, 1000):
+        assert compare.same_rows(collection.history_file_audit(rows, chunk_lines=chunk), whole)
