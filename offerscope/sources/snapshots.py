@@ -99,11 +99,17 @@ def read_csv_history(spark: SparkSession, paths) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    # A file is one collector-day-side, bounded by the request cap times polls per day.
-    order = Window.partitionBy("_path").orderBy("_block", "_pos")
-    return scanned.select(
+    # Number lines within each scan split, then add the rows of the file's
+    # earlier splits from a per-split count table: exact, and no task holds
+    # a whole file however large it is.
+    blocks = scanned.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_path", "_block").orderBy("_pos")
+    numbered = scanned.withColumn("_rn", F.row_number().over(within)).join(blocks, ["_path", "_block"])
+    return numbered.select(
         relative_file_name(F.col("_path")).alias("source_file"),
-        (F.row_number().over(order) + 1).cast("bigint").alias("line_no"),
+        (F.col("_offset") + F.col("_rn") + 1).cast("bigint").alias("line_no"),
         *OFFER_COLUMNS,
     )
 

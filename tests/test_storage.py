@@ -105,3 +105,16 @@ def test_parse_timestamps(spark):
     df = spark.createDataFrame([("2026-02-01T10:00:00.100Z",), ("2026-02-01T10:00:00+01:00",), ("junk",)], "timestamp string")
     got = [r.timestamp for r in snap.parse_timestamps(df).collect()]
     assert [str(g) if g else None for g in got] == ["2026-02-01 10:00:00.100000", "2026-02-01 09:00:00", None]
+
+
+def test_line_numbers_across_splits(spark, scratch):
+    # A made-up file large enough to be read in several splits.
+    body = "\n".join(LINES[0].replace(",11,", f",{i},", 1) for i in range(20000))
+    write(f"{scratch}/c2/2026-02-01-asks.csv", HEADER + "\n" + body + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = snap.read_csv_history(spark, f"{scratch}/c2/2026-02-01-asks.csv")
+        rows = df.select("line_no", "id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.id) for r in rows) == [(i + 2, i) for i in range(20000)]
