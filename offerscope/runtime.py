@@ -1,8 +1,9 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
-(read from the session, never invented here), each run in a fresh
-subfolder so that concurrent or repeated runs never collide.
+(read from the session), each run in a fresh subfolder so that concurrent or
+repeated runs never collide. Without that setting they use Spark's warehouse
+directory.
 """
 
 import uuid
@@ -11,15 +12,15 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir if sc_dir else None
+    """The shared folder for job tables.
+
+    The session's ``spark.checkpoint.dir`` when set, else the context's
+    checkpoint folder, else a folder inside Spark's warehouse directory
+    (the shared location a cluster configures for tables).
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job tables"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/offerscope-work"
     return root.rstrip("/")
 
 
