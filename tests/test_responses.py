@@ -37,6 +37,7 @@ def test_bad_values_become_null_and_payload_timestamp_ignored(spark):
 
 
 def offer(i, price, flops=1.0, **kw):
+    """A made-up catalogue offer that passes the default search unless ``kw`` says otherwise."""
     o = {"id": i, "dph_total": price, "total_flops": flops, "gpu_name": "RTX 5090", "disk_space": 10.0,
          "duration": 30000.0, "rentable": True, "verified": True, "reliability2": 0.95, "resource_type": "gpu",
          "num_gpus": 1}
