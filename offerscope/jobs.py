@@ -29,6 +29,11 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def _read_back(spark: SparkSession, path: str, written: DataFrame, columns) -> DataFrame:
+    """A table this job wrote, read with the schema it was written with (so empty tables read too)."""
+    return spark.read.schema(written.schema).parquet(path).select(*columns)
+
+
 def _snapshots(spark, base):
     return read(spark, base, "offer_snapshots")
 
@@ -56,8 +61,9 @@ def load_csv_history(spark: SparkSession, base: str) -> DataFrame:
     rows = _snapshots(spark, base)
     out = run_dir(spark, "history")
     snap.unsided_lines(rows).write.mode("append").parquet(f"{out}/quarantine")
-    tables.append_new_keys(snap.load_history(rows), f"{out}/history", ["source_file", "line_no"])
-    return spark.read.parquet(f"{out}/history").select(*snap.HISTORY_COLUMNS)
+    history = snap.load_history(rows)
+    tables.append_new_keys(history, f"{out}/history", ["source_file", "line_no"])
+    return _read_back(spark, f"{out}/history", history, snap.HISTORY_COLUMNS)
 
 
 def validate_history(spark: SparkSession, base: str) -> DataFrame:
@@ -88,16 +94,16 @@ def compact_closed_days(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "compaction")
     history = snap.load_history(_snapshots(spark, base))
     tables.write_partitioned(history, f"{out}/history")
-    whole = tables.compact_closed_days(spark, f"{out}/history", f"{out}/compacted")
+    whole = tables.compact_closed_days(spark, f"{out}/history", f"{out}/compacted", schema=history.schema)
     return whole.select(*snap.HISTORY_COLUMNS)
 
 
 def clean_offers_table(spark: SparkSession, base: str) -> DataFrame:
     """The clean offer table, written partitioned by date and side."""
     path = run_dir(spark, "clean") + "/offers"
-    tables.write_partitioned(_clean(spark, base), path)
-    cols = snap.HISTORY_COLUMNS + ["ts", "price_per_gpu"]
-    return spark.read.parquet(path).select(*cols)
+    clean = _clean(spark, base)
+    tables.write_partitioned(clean, path)
+    return _read_back(spark, path, clean, snap.HISTORY_COLUMNS + ["ts", "price_per_gpu"])
 
 
 # Batches and polls ------------------------------------------------------------
@@ -137,7 +143,7 @@ def ingest_responses_batch(spark: SparkSession, base: str) -> DataFrame:
     rows = resp.ingest_responses(read(spark, base, "offer_responses"))
     path = run_dir(spark, "ingest") + "/history"
     tables.append_new_keys(rows, path, ["request_id", "seq"], range_column="timestamp")
-    return spark.read.parquet(path).select(*resp.INGESTED_COLUMNS)
+    return _read_back(spark, path, rows, resp.INGESTED_COLUMNS)
 
 
 def dedupe_landed_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -307,9 +313,9 @@ def matched_pairs_table(spark: SparkSession, base: str) -> DataFrame:
     """The 1-GPU matched pairs, written partitioned by the UTC date of ``ts``."""
     path = run_dir(spark, "pairs") + "/pairs"
     pairs = _pairs(spark, base)
-    cols = pairs.columns
-    tables.write_partitioned(pairs.withColumn("date", F.to_date("ts")), path, ["date"])
-    return spark.read.parquet(path).select(*cols)
+    dated = pairs.withColumn("date", F.to_date("ts"))
+    tables.write_partitioned(dated, path, ["date"])
+    return _read_back(spark, path, dated, pairs.columns)
 
 
 def match_by_offer_id(spark, base):
@@ -380,8 +386,9 @@ def _written_clean(spark, base, name):
     and it cuts the lineage if executors are lost.
     """
     path = run_dir(spark, name) + "/clean"
-    _clean(spark, base).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    clean = _clean(spark, base)
+    clean.write.mode("overwrite").parquet(path)
+    return _read_back(spark, path, clean, clean.columns)
 
 
 def market_summary_report(spark, base):

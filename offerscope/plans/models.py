@@ -76,8 +76,12 @@ def hardware_price_model(clean: DataFrame, reg_param: float = 0.01) -> DataFrame
     # features once (a reliable checkpoint) instead of re-cleaning each time.
     ensure_checkpoint_dir(clean.sparkSession)
     features = model_features(clean).checkpoint()
-    model = fit_price_model(features, reg_param)
-    scored = model.transform(features).withColumn("residual", F.col("price_per_gpu") - F.col("fitted"))
+    if features.where(F.col("price_per_gpu").isNotNull()).isEmpty():
+        # Nothing to fit: every listing gets no fitted price.
+        scored = features.withColumns({"fitted": F.lit(None).cast("double"), "residual": F.lit(None).cast("double")})
+    else:
+        model = fit_price_model(features, reg_param)
+        scored = model.transform(features).withColumn("residual", F.col("price_per_gpu") - F.col("fitted"))
     per = scored.groupBy("machine_id", "num_gpus").agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg("price_per_gpu").alias("mean_price_per_gpu"),

@@ -71,7 +71,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("date", "side"), m
 
 
 def compact_closed_days(spark: SparkSession, history_path: str, compacted_path: str,
-                        rows_per_file: int = 2_000_000) -> DataFrame:
+                        rows_per_file: int = 2_000_000, schema=None) -> DataFrame:
     """Rewrite every closed day (date before the latest) of the history into few large files.
 
     Each (date, side) goes to its own partition of the compacted table, split
@@ -80,9 +80,11 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
     replaced (dynamic overwrite), so a second run rewrites them identically.
     The open day and rows without a date stay in the history untouched.
     Returns the whole history as compacted: closed days from the compacted
-    table plus the rest from the original.
+    table plus the rest from the original. ``schema``, when given, is the
+    history's schema (so an empty history reads too).
     """
-    history = spark.read.parquet(history_path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    history = reader.parquet(history_path)
     latest = history.agg(F.max("date")).first()[0]
     if latest is None:
         return history
@@ -192,7 +194,9 @@ def upsert_listing_state(spark: SparkSession, clean: DataFrame, ledger_path: str
     day_states_path = day_states_path or state_path.rstrip("/") + "_by_day"
     touched, days = merge_listing_ledger(spark, clean, ledger_path)
     if not days:
-        return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+        if path_exists(spark, state_path):
+            return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+        return combine_day_states(listing_day_states(clean.withColumn("date", F.to_date("ts"))))
     ledger = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
     partials = listing_day_states(ledger).checkpoint()
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -212,7 +216,9 @@ def merge_price_versions(spark: SparkSession, clean: DataFrame, ledger_path: str
     """
     touched, days = merge_listing_ledger(spark, clean, ledger_path)
     if not days:
-        return spark.read.parquet(versions_path).select(*VERSION_COLUMNS)
+        if path_exists(spark, versions_path):
+            return spark.read.parquet(versions_path).select(*VERSION_COLUMNS)
+        return price_versions(clean).select(*VERSION_COLUMNS)
     bound = F.to_timestamp(F.lit(days[0].isoformat()))
     recent = (spark.read.parquet(ledger_path).where(F.col("date") >= F.lit(days[0]))
               .join(touched, LISTING, "left_semi").select(*LISTING, "ts", "dph_total"))
