@@ -187,6 +187,17 @@ SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS pairs, median(spread) AS m
 FROM pairs GROUP BY 1
 """
 
+SPREAD_BY_LOCATION = "WITH " + CLEAN + """,
+p AS (
+  SELECT a.geolocation, a.dph_total - b.dph_total AS spread
+  FROM clean a JOIN clean b
+    ON a.ts = b.ts AND a.machine_id IS NOT DISTINCT FROM b.machine_id AND a.num_gpus = b.num_gpus
+  WHERE a.side = 'ask' AND b.side = 'bid' AND a.num_gpus = 1
+)
+SELECT geolocation, count(*) AS pairs, median(spread) AS median_spread, avg(spread) AS mean_spread
+FROM p GROUP BY 1
+"""
+
 SPREAD_BY_BUNDLE_SIZE = "WITH " + CLEAN + """,
 p AS (
   SELECT a.num_gpus, a.dph_total - b.dph_total AS spread
@@ -612,6 +623,7 @@ QUERIES: dict[str, str] = {
     "negative_spread_listings": NEGATIVE_SPREAD_LISTINGS,
     "hourly_spread_profile": HOURLY_SPREAD_PROFILE,
     "spread_by_bundle_size": SPREAD_BY_BUNDLE_SIZE,
+    "spread_by_location": SPREAD_BY_LOCATION,
     "high_availability_spread": HIGH_AVAILABILITY_SPREAD,
     "match_by_offer_id": MATCH_BY_OFFER_ID,
     "entity_cardinality": ENTITY_CARDINALITY,

@@ -358,6 +358,10 @@ def high_availability_spread(spark, base):
     return spreads.high_availability_spread(_pairs(spark, base), _presence(spark, base))
 
 
+def spread_by_location(spark, base):
+    return spreads.spread_by_location(_pairs(spark, base))
+
+
 def spread_by_bundle_size(spark, base):
     return spreads.spread_by_bundle_size(matching.match_listings(_clean(spark, base)))
 

@@ -61,6 +61,19 @@ def hourly_spread_profile(pairs: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_location(pairs: DataFrame) -> DataFrame:
+    """Per ask-side location (as received, null kept as a group): pairs, median and mean spread.
+
+    Shows where spot discounts are deepest. Rows are counted per
+    (location, spread) first, so a location holding most pairs is combined
+    map-side and spread over tasks by value before the per-location median.
+    """
+    rows = pairs.select(F.col("geolocation_ask").alias("geolocation"), no_nan("spread").alias("spread"))
+    return value_counts(rows, ["geolocation"], "spread").groupBy("geolocation").agg(
+        w_rows().alias("pairs"), w_median("spread").alias("median_spread"), w_mean("spread").alias("mean_spread"),
+    )
+
+
 def spread_by_bundle_size(all_size_pairs: DataFrame) -> DataFrame:
     """Per bundle size with pairs: pairs, median spread and median spread per GPU."""
     rows = all_size_pairs.select("num_gpus", no_nan("spread").alias("spread"))

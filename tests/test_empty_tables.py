@@ -15,7 +15,7 @@ JOBS = [
     "percentile_ladder", "price_range", "band_share_series", "daily_price_summary", "hardware_ranges",
     "segment_prices_location", "segment_prices_reliability", "matched_pairs_table", "match_by_offer_id",
     "spread_percentiles", "match_coverage", "spread_summary", "premium_pct_series", "hourly_spread_profile",
-    "spread_by_bundle_size", "collector_error_summary", "process_runs", "heartbeat_intervals",
+    "spread_by_bundle_size", "spread_by_location", "collector_error_summary", "process_runs", "heartbeat_intervals",
     "ingest_responses_stream", "live_supply", "bundle_price_distribution",
 ]
 
