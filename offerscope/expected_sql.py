@@ -311,6 +311,25 @@ SELECT side, machine_id, num_gpus, count(*) AS observations,
 FROM p GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE prev IS NOT NULL AND dph_total <> prev) > 0
 """
 
+LISTING_LIFETIMES = "WITH " + CLEAN + """,
+r AS (
+  SELECT side, machine_id, num_gpus, ts, id,
+    last_value(id IGNORE NULLS) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_id
+  FROM clean WHERE machine_id IS NOT NULL AND num_gpus IS NOT NULL
+),
+g AS (
+  SELECT side, machine_id, num_gpus, min(ts) AS first_seen, max(ts) AS last_seen,
+    date_diff('second', min(ts), max(ts)) AS seconds, count(*) AS sightings,
+    count(DISTINCT id) AS distinct_ids, count(*) FILTER (WHERE id <> prev_id) AS id_changes
+  FROM r GROUP BY 1, 2, 3
+)
+SELECT side, machine_id, num_gpus, first_seen, last_seen, seconds / 3600.0 AS lifetime_hours,
+  sightings, distinct_ids, id_changes,
+  CASE WHEN seconds > 0 THEN id_changes / (seconds / 86400.0) END AS id_changes_per_day
+FROM g
+"""
+
 OFFER_ID_TIMELINE = "WITH " + CLEAN + """,
 r AS (SELECT side, machine_id, num_gpus, ts, id,
         lag(id) OVER (PARTITION BY side, machine_id, num_gpus ORDER BY ts) AS previous_id,
@@ -641,6 +660,7 @@ QUERIES: dict[str, str] = {
     "host_concentration": HOST_CONCENTRATION,
     "price_movers": PRICE_MOVERS,
     "offer_id_timeline": OFFER_ID_TIMELINE,
+    "listing_lifetimes": LISTING_LIFETIMES,
     "listing_sessions": LISTING_SESSIONS,
     "listing_state_upsert": LISTING_STATE_UPSERT,
     "listing_price_scd2": LISTING_PRICE_SCD2,

@@ -231,6 +231,10 @@ def id_stability(spark, base):
     return listings.id_stability(_sided(spark, base))
 
 
+def listing_lifetimes(spark, base):
+    return listings.listing_lifetimes(_clean(spark, base))
+
+
 def offer_id_timeline(spark, base):
     return listings.offer_id_timeline(_clean(spark, base))
 

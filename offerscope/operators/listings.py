@@ -101,6 +101,32 @@ def offer_id_timeline(clean: DataFrame) -> DataFrame:
     )
 
 
+def listing_lifetimes(clean: DataFrame) -> DataFrame:
+    """Per listing and side: first and last minute, lifetime, sightings, distinct ids and id changes.
+
+    An id change is a sighting whose id differs from the listing's previous
+    non-null id; returns to an earlier id count as changes. ``id_changes_per_day``
+    sizes relisting churn over the lifetime and is null for a listing seen in
+    one minute only. The window and the aggregate share the listing keys, so
+    the rows are exchanged once.
+    """
+    listing = ["side", "machine_id", "num_gpus"]
+    rows = clean.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull())
+    earlier = Window.partitionBy(*listing).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.select(*listing, "ts", "id", F.last("id", ignorenulls=True).over(earlier).alias("_prev_id"))
+    agg = marked.groupBy(*listing).agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("sightings"), F.count_distinct("id").alias("distinct_ids"),
+        F.count_if(F.col("id") != F.col("_prev_id")).alias("id_changes"),
+    )
+    seconds = F.unix_timestamp("last_seen") - F.unix_timestamp("first_seen")
+    return agg.select(
+        *listing, "first_seen", "last_seen", (seconds / 3600.0).alias("lifetime_hours"),
+        "sightings", "distinct_ids", "id_changes",
+        F.when(seconds > 0, F.col("id_changes") / (seconds / 86400.0)).alias("id_changes_per_day"),
+    )
+
+
 def batch_index(lines: DataFrame) -> DataFrame:
     """Per side and collector, each distinct batch timestamp with its position in time order.
 

@@ -107,3 +107,25 @@ def test_results_survive_repartitioning(spark, clean):
 def test_keep_first_is_idempotent(clean):
     twice = cleaning.dedupe_listings(clean)
     assert twice.count() == clean.count()
+
+
+def test_lifetimes_count_changes_and_returns(clean):
+    from offerscope.operators.listings import listing_lifetimes
+    r = listing_lifetimes(clean).where("side = 'ask' AND machine_id = 100 AND num_gpus = 1").collect()
+    assert len(r) == 1
+    r = r[0]
+    assert (r.sightings, r.distinct_ids, r.id_changes) == (3, 2, 2)
+    assert r.lifetime_hours == pytest.approx(10 / 60)
+    assert r.id_changes_per_day == pytest.approx(2 * 24 * 6)
+
+
+def test_lifetimes_skip_null_ids_and_single_minutes(spark):
+    from offerscope.operators.listings import listing_lifetimes
+    rows = [("ask", 7, 1, f"2026-02-01 10:0{m}:00", oid) for m, oid in enumerate([5, None, 5, 6, None])]
+    rows += [("bid", 8, 1, "2026-02-01 10:00:00", None)]
+    df = spark.createDataFrame(rows, "side string, machine_id bigint, num_gpus int, ts string, id bigint")
+    got = {r.side: r for r in listing_lifetimes(df.withColumn("ts", F.to_timestamp("ts"))).collect()}
+    assert (got["ask"].sightings, got["ask"].distinct_ids, got["ask"].id_changes) == (5, 2, 1)
+    assert got["ask"].lifetime_hours == pytest.approx(4 / 60)
+    assert (got["bid"].sightings, got["bid"].distinct_ids, got["bid"].id_changes) == (1, 0, 0)
+    assert got["bid"].lifetime_hours == 0 and got["bid"].id_changes_per_day is None

@@ -11,8 +11,9 @@ JOBS = [
     "late_response_audit", "filter_rejections", "catalogue_model_mix", "collection_health",
     "bundle_comparison", "bundle_distribution", "entity_cardinality", "host_concentration", "market_depth",
     "price_movers", "id_stability", "listing_presence", "churn_summary", "high_availability",
-    "offer_id_timeline", "listing_sessions", "price_percentiles", "ask_supply", "unit_price_series",
-    "percentile_ladder", "price_range", "band_share_series", "daily_price_summary", "hardware_ranges",
+    "offer_id_timeline", "listing_lifetimes", "listing_sessions", "price_percentiles", "ask_supply",
+    "unit_price_series", "percentile_ladder", "price_range", "band_share_series", "daily_price_summary",
+    "hardware_ranges",
     "segment_prices_location", "segment_prices_reliability", "matched_pairs_table", "match_by_offer_id",
     "spread_percentiles", "match_coverage", "spread_summary", "premium_pct_series", "hourly_spread_profile",
     "spread_by_bundle_size", "spread_by_location", "collector_error_summary", "process_runs", "heartbeat_intervals",
