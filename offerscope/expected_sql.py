@@ -198,6 +198,19 @@ SELECT geolocation, count(*) AS pairs, median(spread) AS median_spread, avg(spre
 FROM p GROUP BY 1
 """
 
+SPREAD_BY_RELIABILITY = "WITH " + CLEAN + """,
+p AS (
+  SELECT CASE WHEN a.reliability2 < 0.95 THEN 'below_0.95' WHEN a.reliability2 < 0.99 THEN '0.95_to_0.99'
+              WHEN a.reliability2 >= 0.99 THEN '0.99_and_above' END AS tier,
+    a.dph_total - b.dph_total AS spread
+  FROM clean a JOIN clean b
+    ON a.ts = b.ts AND a.machine_id IS NOT DISTINCT FROM b.machine_id AND a.num_gpus = b.num_gpus
+  WHERE a.side = 'ask' AND b.side = 'bid' AND a.num_gpus = 1
+)
+SELECT tier, count(*) AS pairs, median(spread) AS median_spread, avg(spread) AS mean_spread
+FROM p GROUP BY 1
+"""
+
 SPREAD_BY_BUNDLE_SIZE = "WITH " + CLEAN + """,
 p AS (
   SELECT a.num_gpus, a.dph_total - b.dph_total AS spread
@@ -643,6 +656,7 @@ QUERIES: dict[str, str] = {
     "hourly_spread_profile": HOURLY_SPREAD_PROFILE,
     "spread_by_bundle_size": SPREAD_BY_BUNDLE_SIZE,
     "spread_by_location": SPREAD_BY_LOCATION,
+    "spread_by_reliability": SPREAD_BY_RELIABILITY,
     "high_availability_spread": HIGH_AVAILABILITY_SPREAD,
     "match_by_offer_id": MATCH_BY_OFFER_ID,
     "entity_cardinality": ENTITY_CARDINALITY,

@@ -366,6 +366,10 @@ def spread_by_location(spark, base):
     return spreads.spread_by_location(_pairs(spark, base))
 
 
+def spread_by_reliability(spark, base):
+    return spreads.spread_by_reliability(_pairs(spark, base))
+
+
 def spread_by_bundle_size(spark, base):
     return spreads.spread_by_bundle_size(matching.match_listings(_clean(spark, base)))
 

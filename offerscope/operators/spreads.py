@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.stats import no_nan, percentiles, unpack, value_counts, w_mean, w_median, w_rows
 from offerscope.operators.matching import with_premium
+from offerscope.operators.prices import reliability_tier
 from offerscope.schema import SPREAD_FRACTIONS
 
 
@@ -74,6 +75,19 @@ def spread_by_location(pairs: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_reliability(pairs: DataFrame) -> DataFrame:
+    """Per reliability tier of the ask side (null score kept as a group): pairs, median and mean spread.
+
+    The tiers are those of the per-tier price segments, so both read alike.
+    Rows are counted per (tier, spread) first, so a tier holding most pairs
+    is combined map-side before its median.
+    """
+    rows = pairs.select(reliability_tier("reliability2_ask").alias("tier"), no_nan("spread").alias("spread"))
+    return value_counts(rows, ["tier"], "spread").groupBy("tier").agg(
+        w_rows().alias("pairs"), w_median("spread").alias("median_spread"), w_mean("spread").alias("mean_spread"),
+    )
+
+
 def spread_by_bundle_size(all_size_pairs: DataFrame) -> DataFrame:
     """Per bundle size with pairs: pairs, median spread and median spread per GPU."""
     rows = all_size_pairs.select("num_gpus", no_nan("spread").alias("spread"))

@@ -16,7 +16,8 @@ JOBS = [
     "hardware_ranges",
     "segment_prices_location", "segment_prices_reliability", "matched_pairs_table", "match_by_offer_id",
     "spread_percentiles", "match_coverage", "spread_summary", "premium_pct_series", "hourly_spread_profile",
-    "spread_by_bundle_size", "spread_by_location", "collector_error_summary", "process_runs", "heartbeat_intervals",
+    "spread_by_bundle_size", "spread_by_location", "spread_by_reliability",
+    "collector_error_summary", "process_runs", "heartbeat_intervals",
     "ingest_responses_stream", "live_supply", "bundle_price_distribution",
 ]
 
