@@ -15,7 +15,13 @@ ARROW_BATCH_BYTES = 8 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Bound the memory of Python workers by bytes; a row count alone doesn't, as texts differ in length."""
+    """Settings for texts.
+
+    Bytes bound the memory of Python workers; a row count alone doesn't, as
+    texts differ in length. Shuffle files go when a query ends: jobs of several
+    steps write what later steps read.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return spark
 

@@ -7,7 +7,7 @@ derived from what the operators return.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import chat, exact_dedup, packing, quality, repetition, token_counts, warc
+from offerscope.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, repetition, token_counts, toxicity, warc
 from offerscope.llm.common import read, tokenizer_file
 from offerscope.runtime import run_dir
 
@@ -65,3 +65,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the latest of its exact copies, which stays."""
     return exact_dedup.exact_copies(read(spark, folder, "documents"), keep="largest")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mix of the sources by weight takes."""
+    return mixing.taken_words(mixing.mix(read(spark, folder, "documents"))).withColumnRenamed("id", "doc_id")
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether it counts as toxic."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    scores = toxicity.toxicity_scores(docs, labels.filter(~held_out()))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the group of near copies that it belongs to."""
+    return near_dedup.near_copies(read(spark, folder, "documents"))

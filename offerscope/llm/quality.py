@@ -110,8 +110,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     decides a score; equal texts have equal scores, empty ones too.
     """
     measured = stored(document_statistics(docs, id, text), "statistics")
-    known = labels.select(labels[id].alias("id"), labels[label].alias("label"))
-    model = fit(measured.join(known, "id"))
+    model = fit(measured.join(labels.select(labels[id].alias("id"), labels[label].alias("label")), "id"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,3 +119,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
 
     kind = docs.schema[id].dataType.simpleString()
     return measured.mapInArrow(scored, f"id {kind}, score double").withColumnRenamed("id", id)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores ``least`` or more.
+
+    Texts are measured again rather than joined with their scores: they don't
+    move between executors then, and rows that share an id are told apart.
+    """
+    measured = stored(document_statistics(docs, id, text), "statistics")
+    model = fit(measured.join(labels.select(labels[id].alias("id"), labels[label].alias("label")), "id"))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([statistics((t or "").encode()) for t in batch.column(text).to_pylist()]).reshape(-1, WIDTH)
+            yield batch.filter(pa.array(model.score(x) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
