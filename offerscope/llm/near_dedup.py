@@ -121,17 +121,19 @@ def shared_widely(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
                 part = 0 if key in seen else min(k, k - least_shared(k, percent) + max(1, k // SLACK))
                 seen.add(key)
                 keys.append(key)
-                parts.append(hashes[at:at + part].view(np.int64))
+                # Equal high bits only let more texts through; 48 of them make the rows a third smaller.
+                parts.append((hashes[at:at + part] >> np.uint64(16)).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n.astype(np.int64)), pa.array(keys, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
                                              ["id", "n", "key", "part"])
 
     kind = docs.schema["id"].dataType.simpleString()
     keyed = stored(docs.mapInArrow(smallest, f"id {kind}, n long, key long, part array<long>"), "shingles")
+    shared = (keyed.select("key", F.explode("part").alias("hash")).groupBy("hash").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+              .filter("a != b").select("hash"))
+    counts = keyed.select("id", F.explode("part").alias("hash")).join(shared, "hash").groupBy("id").count()
     # A partner may be smaller, and so may be the part that it has to share.
     few = F.greatest(F.lit(1), F.floor(least_shared(F.col("n"), percent) / SLACK))
-    rows = keyed.select("key", few.alias("few"), F.explode("part").alias("hash"))
-    shared = rows.groupBy("hash").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a != b").select("hash")
-    keys = rows.join(shared, "hash").groupBy("key", "few").count().filter("count >= few").select("key")
+    keys = keyed.join(counts, "id").filter(F.col("count") >= few).select("key").distinct()
     return keyed.drop("part"), keyed.join(keys, "key").groupBy("key").agg(F.min("id").alias("id")).select("id")
 
 
