@@ -116,7 +116,8 @@ def mix(docs: DataFrame, weights=lambda n: n % 3 + 1, cap: int = 3, block: int =
                         ["shard", "slot", "source_no", "block"])
                     first, left, shard = first + take, left - take, shard + 1
 
-    slots = spark.range(0, groups, 1, min(groups, 10_000)).mapInArrow(drawn, "shard long, slot long, source_no int, block long")
+    # Spark takes the drawn blocks for as few as the groups and would broadcast them; they grow with the mix.
+    slots = spark.range(0, groups, 1, min(groups, 10_000)).mapInArrow(drawn, "shard long, slot long, source_no int, block long").hint("merge")
     return Mix(sources, sized, slots.join(pieces, ["source_no", "block"]).select("shard", "slot", "id", "start", "length"))
 
 
