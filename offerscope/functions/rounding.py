@@ -48,11 +48,11 @@ def round_measures(df, decimals=None):
 
 def fixed_text(c, decimals: int) -> Column:
     """Text of a number with exactly ``decimals`` places, trailing zeros kept."""
-    return _as_col(c).cast(f"decimal(18,{decimals})").cast("string")
+    return _as_col(c).cast(f"decimal(38,{decimals})").cast("string")
 
 
 def shortest_text(c) -> Column:
     """Text of a double in its shortest form: ``32`` rather than ``32.0``."""
     x = _as_col(c)
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    return F.when(whole, x.cast("bigint").cast("string")).otherwise(x.cast("string"))
+    number = x.cast("decimal(38,0)")
+    return F.when(number.cast("double") == x, number.cast("string")).otherwise(x.cast("string"))

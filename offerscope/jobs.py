@@ -3,7 +3,9 @@
 The folder holds ``offer_snapshots``, ``offer_responses`` and
 ``collector_log`` as Parquet. Every job reads the whole tables; jobs that
 own a table write it under the session's shared work folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+(``spark.checkpoint.dir``) and return what they wrote, read back. Those that
+take a ``target`` folder keep their table there instead: a later run adds to
+it, a stream resumes from the checkpoint beside it, and a rerun adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, spreads
 from offerscope.plans import models, reports, tables
-from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists, run_dir
+from offerscope.runtime import ensure_checkpoint_dir, has_data, run_dir
 from offerscope.sources import export, responses as resp, snapshots as snap
 from offerscope.streaming import live
 from offerscope.streaming.ingest import run_ingest
@@ -20,6 +22,7 @@ from offerscope.streaming.ingest import run_ingest
 def prepare(spark: SparkSession) -> SparkSession:
     """All times are UTC instants; the session renders and floors them in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last one counts, as in most JSON parsers
     return spark
 
 
@@ -56,11 +59,11 @@ def _pairs(spark, base):
 
 # History loading, validation and storage -------------------------------------
 
-def load_csv_history(spark: SparkSession, base: str) -> DataFrame:
+def load_csv_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Typed history with side and UTC date; unsided rows quarantined; stored once per line."""
     rows = _snapshots(spark, base)
-    out = run_dir(spark, "history")
-    snap.unsided_lines(rows).write.mode("append").parquet(f"{out}/quarantine")
+    out = (target or run_dir(spark, "history"))
+    snap.unsided_lines(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
     history = snap.load_history(rows)
     tables.append_new_keys(history, f"{out}/history", ["source_file", "line_no"])
     return _read_back(spark, f"{out}/history", history, snap.HISTORY_COLUMNS)
@@ -89,11 +92,11 @@ def export_history_csv(spark: SparkSession, base: str) -> DataFrame:
     return export.csv_lines(formatted)
 
 
-def compact_closed_days(spark: SparkSession, base: str) -> DataFrame:
+def compact_closed_days(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load the history, then rewrite its closed days into a compacted table of few files."""
-    out = run_dir(spark, "compaction")
+    out = (target or run_dir(spark, "compaction"))
     history = snap.load_history(_snapshots(spark, base))
-    tables.write_partitioned(history, f"{out}/history")
+    tables.append_new_keys(history, f"{out}/history", snap.LINE_KEY)
     whole = tables.compact_closed_days(spark, f"{out}/history", f"{out}/compacted", schema=history.schema)
     return whole.select(*snap.HISTORY_COLUMNS)
 
@@ -138,10 +141,10 @@ def log_batch_reconciliation(spark, base):
 
 # Landed responses ---------------------------------------------------------------
 
-def ingest_responses_batch(spark: SparkSession, base: str) -> DataFrame:
+def ingest_responses_batch(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """All landed responses to history rows, merged by (request_id, seq) into a dated table."""
     rows = resp.ingest_responses(read(spark, base, "offer_responses"))
-    path = run_dir(spark, "ingest") + "/history"
+    path = (target or run_dir(spark, "ingest")) + "/history"
     tables.append_new_keys(rows, path, ["request_id", "seq"], range_column="timestamp")
     return _read_back(spark, path, rows, resp.INGESTED_COLUMNS)
 
@@ -247,15 +250,15 @@ def price_movers(spark, base):
     return listings.price_movers(_clean(spark, base))
 
 
-def listing_state_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the clean offers into a listing state table (fresh for this run)."""
-    out = run_dir(spark, "listing-state")
+def listing_state_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the clean offers into a listing state table."""
+    out = (target or run_dir(spark, "listing-state"))
     return tables.upsert_listing_state(spark, _clean(spark, base), f"{out}/ledger", f"{out}/state")
 
 
-def listing_price_scd2(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the clean offers into a versioned price table (fresh for this run)."""
-    out = run_dir(spark, "price-versions")
+def listing_price_scd2(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the clean offers into a versioned price table."""
+    out = (target or run_dir(spark, "price-versions"))
     return tables.merge_price_versions(spark, _clean(spark, base), f"{out}/ledger", f"{out}/versions")
 
 
@@ -421,10 +424,6 @@ def _empty(spark, columns_ddl):
     return spark.createDataFrame([], columns_ddl)
 
 
-def _has_data(spark, path):
-    return path_exists(spark, path) and count_files(spark, path, ".parquet") > 0
-
-
 INGESTED_DDL = (
     "request_id bigint, side string, timestamp timestamp, date date, seq int, id bigint, host_id bigint, "
     "machine_id bigint, dph_total double, min_bid double, num_gpus int, gpu_ram bigint, cpu_cores double, "
@@ -439,36 +438,36 @@ LIVE_DDL = {
 }
 
 
-def ingest_responses_stream(spark: SparkSession, base: str) -> DataFrame:
+def ingest_responses_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Stream the landed responses into a dated history until caught up; returns the history."""
-    out = run_dir(spark, "ingest-stream")
+    out = (target or run_dir(spark, "ingest-stream"))
     run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", f"{out}/history", f"{out}/checkpoint")
-    if not _has_data(spark, f"{out}/history"):
+    if not has_data(spark, f"{out}/history"):
         return _empty(spark, INGESTED_DDL)
     return spark.read.parquet(f"{out}/history").select(*resp.INGESTED_COLUMNS)
 
 
-def _live(spark: SparkSession, base: str, name: str) -> DataFrame:
-    out = run_dir(spark, name.replace("_", "-"))
+def _live(spark: SparkSession, base: str, name: str, target: str | None) -> DataFrame:
+    out = target or run_dir(spark, name.replace("_", "-"))
     history, view = f"{out}/history", f"{out}/view"
     run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", history, f"{out}/checkpoint",
                on_batch=live.view_refresher(spark, history, {name: view}))
     columns = [c.split()[0] for c in LIVE_DDL[name].split(", ")]
-    if not _has_data(spark, view):
+    if not has_data(spark, view):
         return _empty(spark, LIVE_DDL[name])
     return live.read_view(spark, view, columns)
 
 
-def live_price_percentiles(spark, base):
+def live_price_percentiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """1-GPU price percentiles per side and minute, maintained from the landing stream."""
-    return _live(spark, base, "live_price_percentiles")
+    return _live(spark, base, "live_price_percentiles", target)
 
 
-def live_supply(spark, base):
+def live_supply(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """1-GPU ask offers per minute, maintained from the landing stream."""
-    return _live(spark, base, "live_supply")
+    return _live(spark, base, "live_supply", target)
 
 
-def live_spread_percentiles(spark, base):
+def live_spread_percentiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Matched spread percentiles per minute, maintained from the landing stream."""
-    return _live(spark, base, "live_spread_percentiles")
+    return _live(spark, base, "live_spread_percentiles", target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.operators.listings import price_versions
-from offerscope.runtime import count_files, ensure_checkpoint_dir, path_exists
+from offerscope.runtime import ensure_checkpoint_dir, has_data
 
 
 def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"),
@@ -32,7 +32,7 @@ def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"
     spark = df.sparkSession
     keys, parts = list(keys), list(partition_by)
     fresh = df.dropDuplicates(keys)
-    if path_exists(spark, path):
+    if has_data(spark, path):
         ensure_checkpoint_dir(spark)
         fresh = fresh.checkpoint()
         cols = list(dict.fromkeys(parts + keys + ([range_column] if range_column else [])))
@@ -76,8 +76,9 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
 
     Each (date, side) goes to its own partition of the compacted table, split
     into ``ceil(rows / rows_per_file)`` files by a hash of the line key, so no
-    single task writes a whole busy day. Only the touched partitions are
-    replaced (dynamic overwrite), so a second run rewrites them identically.
+    single task writes a whole busy day. Only days and sides whose number of
+    rows differs from the compacted copy are written, late rows included; a
+    second run leaves every file in place.
     The open day and rows without a date stay in the history untouched.
     Returns the whole history as compacted: closed days from the compacted
     table plus the rest from the original. ``schema``, when given, is the
@@ -89,7 +90,13 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
     if latest is None:
         return history
     closed = history.where(F.col("date") < F.lit(latest))
-    sizes = closed.groupBy("date", "side").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+    sizes = closed.groupBy("date", "side").agg(F.count(F.lit(1)).alias("_rows"))
+    if has_data(spark, compacted_path):
+        done = spark.read.schema(history.schema).parquet(compacted_path).groupBy("date", "side").agg(F.count(F.lit(1)).alias("_rows"))
+        sizes = sizes.join(done, ["date", "side", "_rows"], "left_anti")
+    ensure_checkpoint_dir(spark)
+    sizes = sizes.checkpoint()  # the write below replaces partitions that this reads
+    sizes = sizes.withColumn(
         "_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
     ).drop("_rows")
     salted = closed.join(sizes, ["date", "side"], "inner").withColumn(
@@ -99,7 +106,7 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "side").parquet(compacted_path))
     rest = history.where(F.col("date").isNull() | (F.col("date") >= F.lit(latest)))
-    if count_files(spark, compacted_path, ".parquet") == 0:
+    if not has_data(spark, compacted_path):
         return rest  # no closed day yet: the history is all open
     compacted = spark.read.parquet(compacted_path).where(F.col("date") < F.lit(latest))
     return compacted.unionByName(rest.select(*compacted.columns))
@@ -121,7 +128,7 @@ def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str
     ensure_checkpoint_dir(spark)
     incoming = clean.withColumn("date", F.to_date("ts"))
     days = sorted(r[0] for r in incoming.select("date").distinct().collect())
-    if path_exists(spark, ledger_path):
+    if has_data(spark, ledger_path):
         old = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
         both = old.unionByName(incoming.select(*old.columns))
     else:
@@ -142,14 +149,14 @@ def _replace_listings(spark, table_path, fresh_rows, touched, columns):
     """Replace the touched listings' rows of a bucketed table; only touched buckets are rewritten."""
     fresh = fresh_rows.select(*columns).withColumn("bucket", _bucket())
     buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-    if path_exists(spark, table_path):
+    if has_data(spark, table_path):
         old = spark.read.parquet(table_path).where(F.col("bucket").isin(buckets))
         keep = old.join(touched, LISTING, "left_anti")
         fresh = keep.unionByName(fresh.select(*keep.columns))
     fresh = fresh.checkpoint()
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket").parquet(table_path))
-    return spark.read.parquet(table_path).select(*columns)
+    return spark.read.schema(fresh.schema).parquet(table_path).select(*columns)
 
 
 def listing_day_states(ledger_rows: DataFrame) -> DataFrame:
@@ -194,14 +201,14 @@ def upsert_listing_state(spark: SparkSession, clean: DataFrame, ledger_path: str
     day_states_path = day_states_path or state_path.rstrip("/") + "_by_day"
     touched, days = merge_listing_ledger(spark, clean, ledger_path)
     if not days:
-        if path_exists(spark, state_path):
+        if has_data(spark, state_path):
             return spark.read.parquet(state_path).select(*STATE_COLUMNS)
         return combine_day_states(listing_day_states(clean.withColumn("date", F.to_date("ts"))))
     ledger = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
     partials = listing_day_states(ledger).checkpoint()
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date").parquet(day_states_path))
-    states = spark.read.parquet(day_states_path).join(touched, LISTING, "left_semi")
+    states = spark.read.schema(partials.schema).parquet(day_states_path).join(touched, LISTING, "left_semi")
     return _replace_listings(spark, state_path, combine_day_states(states), touched, STATE_COLUMNS)
 
 
@@ -216,13 +223,13 @@ def merge_price_versions(spark: SparkSession, clean: DataFrame, ledger_path: str
     """
     touched, days = merge_listing_ledger(spark, clean, ledger_path)
     if not days:
-        if path_exists(spark, versions_path):
+        if has_data(spark, versions_path):
             return spark.read.parquet(versions_path).select(*VERSION_COLUMNS)
         return price_versions(clean).select(*VERSION_COLUMNS)
     bound = F.to_timestamp(F.lit(days[0].isoformat()))
     recent = (spark.read.parquet(ledger_path).where(F.col("date") >= F.lit(days[0]))
               .join(touched, LISTING, "left_semi").select(*LISTING, "ts", "dph_total"))
-    if path_exists(spark, versions_path):
+    if has_data(spark, versions_path):
         old = spark.read.parquet(versions_path).join(touched, LISTING, "left_semi")
         seeds = old.where(F.col("valid_from") < bound).groupBy(*LISTING).agg(
             F.max_by(F.struct(F.col("valid_from").alias("ts"), "dph_total"), "valid_from").alias("_s")

@@ -78,12 +78,13 @@ CATALOGUE_FIELDS = [
 
 # One element of the response's offers array: the offer record without its
 # timestamp, plus the catalogue fields. Unknown keys are dropped by the parser.
-RESPONSE_OFFER_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in OFFER_FIELDS[1:] + CATALOGUE_FIELDS]
-)
-RESPONSE_BODY_SCHEMA = T.StructType(
-    [T.StructField("offers", T.ArrayType(RESPONSE_OFFER_SCHEMA, True), True)]
-)
+# JSON has one kind of number, so whole numbers are read as doubles first.
+RESPONSE_OFFER_SCHEMA = T.StructType([
+    T.StructField(n, T.DoubleType() if isinstance(t, T.IntegralType) else t, True)
+    for n, t in OFFER_FIELDS[1:] + CATALOGUE_FIELDS
+])
+# The elements as text: one that isn't an object mustn't spoil the others.
+RESPONSE_BODY_SCHEMA = T.StructType([T.StructField("offers", T.ArrayType(T.StringType(), True), True)])
 
 RESPONSE_COLUMNS = ["request_id", "side", "fetched_at", "landed_at", "body"]
 

@@ -16,11 +16,11 @@ from pyspark.sql.window import Window
 from offerscope.functions.naming import utc_date
 from offerscope.functions.rounding import round_measures
 from offerscope.schema import (
-    CATALOGUE_FIELDS, OFFER_COLUMNS, REQUEST_LIMIT, RESPONSE_BODY_SCHEMA, SEARCH_DEFAULTS,
+    CATALOGUE_FIELDS, OFFER_COLUMNS, OFFER_FIELDS, REQUEST_LIMIT, RESPONSE_BODY_SCHEMA, RESPONSE_OFFER_SCHEMA,
+    SEARCH_DEFAULTS,
 )
 
 OFFER_VALUE_COLUMNS = OFFER_COLUMNS[1:]
-CATALOGUE_COLUMNS = [n for n, _ in CATALOGUE_FIELDS]
 INGESTED_COLUMNS = ["request_id", "side", "timestamp", "date", "seq"] + OFFER_VALUE_COLUMNS
 
 
@@ -38,16 +38,20 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def body_is_object(body="body") -> Column:
-    """Whether the body parses as a JSON object (a successful request, even without offers)."""
+def _parsed(body) -> Column:
+    """The body as the only element of a JSON array: text after the object makes it invalid. Null if it doesn't parse."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.try_parse_json(b).isNotNull() & b.rlike(r"^\s*\{"), F.lit(False))
+    return F.when(b.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))))
+
+
+def body_is_object(body="body") -> Column:
+    """Whether the whole body is one JSON object (a successful request, even without offers)."""
+    return F.coalesce(F.array_size(F.try_variant_get(_parsed(body), "$", "array<variant>")) == 1, F.lit(False))
 
 
 def offer_count(body="body") -> Column:
     """Number of elements of the body's ``offers`` array; 0 when missing, null or not an array."""
-    b = F.col(body) if isinstance(body, str) else body
-    arr = F.try_variant_get(F.try_parse_json(b), "$.offers", "array<variant>")
+    arr = F.try_variant_get(_parsed(body), "$[0].offers", "array<variant>")
     return F.coalesce(F.array_size(arr), F.lit(0))
 
 
@@ -65,19 +69,26 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per offer element: request fields, ``seq`` and every offer and catalogue field.
 
-    ``from_json`` keeps partial results: a field of the wrong type (such as
-    ``"dph_total": "n/a"``) becomes null, unknown keys are dropped, missing
-    keys are null, and a stray ``timestamp`` key is not part of the schema.
-    Bodies that are null, not objects, or without an offers array give no rows.
+    Elements are parsed one by one, so one that isn't an object only gives a
+    row of nulls. A field of the wrong type (such as ``"dph_total": "n/a"``)
+    becomes null, unknown keys are dropped, missing keys are null, and a stray
+    ``timestamp`` key is not part of the schema. Whole numbers may be written
+    with decimals (``32607.0``). Bodies that are null, not one object, or
+    without an offers array give no rows.
     """
-    parsed = responses.select(
+    parsed = responses.where(body_is_object("body")).select(
         "request_id", "side", "fetched_at",
-        F.from_json("body", RESPONSE_BODY_SCHEMA).getField("offers").alias("_offers"),
+        F.posexplode(F.from_json("body", RESPONSE_BODY_SCHEMA).getField("offers")).alias("seq", "_text"),
     )
-    exploded = parsed.select("request_id", "side", "fetched_at", F.posexplode("_offers").alias("seq", "_o"))
-    return exploded.select(
+    offers = parsed.withColumn("_o", F.from_json("_text", RESPONSE_OFFER_SCHEMA))
+
+    def value(name: str, kind: str) -> Column:
+        field = F.col("_o").getField(name)
+        return F.when(field == F.floor(field), field.cast(kind)) if kind in ("bigint", "int") else field
+
+    return offers.select(
         "request_id", "side", "fetched_at", F.col("seq").cast("int").alias("seq"),
-        *[F.col("_o").getField(c).alias(c) for c in OFFER_VALUE_COLUMNS + CATALOGUE_COLUMNS],
+        *[value(name, kind.simpleString()).alias(name) for name, kind in OFFER_FIELDS[1:] + CATALOGUE_FIELDS],
     )
 
 

@@ -39,7 +39,7 @@ def history_lines(snapshots: DataFrame) -> DataFrame:
     One hash-partitioned dedupe on (source_file, line_no); the key spreads
     evenly, and copies collapse map-side before the exchange.
     """
-    return with_file_fields(snapshots).where(F.col("side").isNotNull()).dropDuplicates(LINE_KEY)
+    return with_file_fields(snapshots.where(side_of_file("source_file").isNotNull()).dropDuplicates(LINE_KEY))
 
 
 def load_history(snapshots: DataFrame) -> DataFrame:

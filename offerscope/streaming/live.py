@@ -16,7 +16,7 @@ from offerscope.operators.cleaning import (
 from offerscope.operators.matching import match_by_listing
 from offerscope.operators.prices import ask_supply, price_percentiles
 from offerscope.operators.spreads import spread_percentiles
-from offerscope.runtime import ensure_checkpoint_dir, path_exists
+from offerscope.runtime import ensure_checkpoint_dir, has_data
 
 
 def clean_stream_rows(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def refresh_minutes(spark: SparkSession, new_rows: DataFrame, history_path: str,
         touched.select(F.col("ts").alias("_ts")), "_ts", "left_semi"
     ).drop("_ts")
     fresh = compute(clean_stream_rows(rows)).withColumn("date", F.to_date("ts"))
-    if path_exists(spark, view_path):
+    if has_data(spark, view_path):
         old = spark.read.parquet(view_path).where(F.col("date").isin(days))
         old = old.join(touched.select("ts"), "ts", "left_anti")
         fresh = old.unionByName(fresh.select(*old.columns))
