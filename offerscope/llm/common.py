@@ -21,6 +21,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     texts differ in length. Shuffle files go when a query ends: jobs of several
     steps write what later steps read.
     """
+    # Python workers find the package where the driver has it, whatever folder they start in.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return spark
