@@ -134,7 +134,8 @@ def shared_widely(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     # A partner may be smaller, and so may be the part that it has to share.
     few = F.greatest(F.lit(1), F.floor(least_shared(F.col("n"), percent) / SLACK))
     keys = keyed.join(counts, "id").filter(F.col("count") >= few).select("key").distinct()
-    return keyed.drop("part"), keyed.join(keys, "key").groupBy("key").agg(F.min("id").alias("id")).select("id")
+    # Grouped before the join: a set that thousands of texts have travels once per task.
+    return keyed.drop("part"), keyed.groupBy("key").agg(F.min("id").alias("id")).join(keys, "key", "left_semi").select("id")
 
 
 def regions(sets: DataFrame, percent: int) -> DataFrame:
