@@ -285,7 +285,8 @@ def percentile_ladder(spark, base):
 
 
 def price_range(spark, base):
-    return prices.price_range(_lines(spark, base))
+    # Copies of a line are identical, so the size filter can go before the line dedupe and reach the scan.
+    return prices.price_range(snap.history_lines(_snapshots(spark, base).where(F.col("num_gpus") == 1)))
 
 
 def with_price_band(spark, base):

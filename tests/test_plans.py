@@ -27,3 +27,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(timestamp), In(num_gpus" in text or "In(num_gpus" in text
     scan = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and "dph_total" not in " ".join(scan) and "geolocation" not in " ".join(scan)
+
+
+def test_price_range_filters_sizes_at_the_scan(spark, data_root):
+    spark.catalog.clearCache()
+    assert "EqualTo(num_gpus,1)" in plan_text(jobs.price_range(spark, f"{data_root}/sf0.001"))
