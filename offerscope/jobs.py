@@ -277,7 +277,7 @@ def ask_supply(spark, base):
 
 
 def unit_price_series(spark, base):
-    return prices.unit_price_series(_clean(spark, base))
+    return prices.unit_price_series(_clean(spark, base), _sided(spark, base))
 
 
 def percentile_ladder(spark, base):

@@ -79,12 +79,15 @@ def ask_listed_sizes(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("side") == "ask").select("num_gpus").distinct()
 
 
-def ask_listed_bundles(clean: DataFrame) -> DataFrame:
+def ask_listed_bundles(clean: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Clean rows whose size is listed on the ask side (a bid-only size is left out).
 
-    The sizes are at most the standard four, so the semi-join side is tiny.
+    ``listed`` may give the uncleaned rows with ``side`` and ``timestamp``:
+    they show the same sizes, without cleaning the history a second time. The
+    standard sizes are at most four, so the semi-join side is tiny.
     """
-    return clean.join(F.broadcast(ask_listed_sizes(clean)), "num_gpus", "left_semi")
+    rows = clean if listed is None else standard_bundles(listed.where(F.col("timestamp").isNotNull()))
+    return clean.join(F.broadcast(ask_listed_sizes(rows)), "num_gpus", "left_semi")
 
 
 def bundle_sizes(clean: DataFrame) -> DataFrame:

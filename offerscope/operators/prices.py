@@ -52,9 +52,9 @@ def ask_supply(clean: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_series(clean: DataFrame) -> DataFrame:
-    """Median per-GPU price per side, bundle size and minute, over sizes listed on the ask side."""
-    return ask_listed_bundles(clean).groupBy("side", "num_gpus", "ts").agg(
+def unit_price_series(clean: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Median per-GPU price per side, bundle size and minute, over sizes listed on the ask side (see ``ask_listed_bundles``)."""
+    return ask_listed_bundles(clean, listed).groupBy("side", "num_gpus", "ts").agg(
         F.percentile(no_nan("price_per_gpu"), 0.5).alias("median_price_per_gpu")
     )
 

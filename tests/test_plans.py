@@ -29,6 +29,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert scan and "dph_total" not in " ".join(scan) and "geolocation" not in " ".join(scan)
 
 
+def test_unit_prices_clean_the_history_once(spark, data_root):
+    spark.catalog.clearCache()
+    plan = jobs.unit_price_series(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [row_number()") == 1  # its group limit names the function as well
+
+
 def test_price_range_filters_sizes_at_the_scan(spark, data_root):
     spark.catalog.clearCache()
     assert "EqualTo(num_gpus,1)" in plan_text(jobs.price_range(spark, f"{data_root}/sf0.001"))
