@@ -633,7 +633,69 @@ SELECT side, num_gpus, count(*) AS rows, min(price_per_gpu) AS min_price_per_gpu
 FROM clean GROUP BY 1, 2
 """
 
+HOST_LIFETIMES = "WITH " + CLEAN + """
+SELECT host_id, count(DISTINCT machine_id) AS machines,
+  count(DISTINCT (machine_id, num_gpus)) FILTER (WHERE machine_id IS NOT NULL) AS listings,
+  min(ts) AS first_ts, max(ts) AS last_ts, date_diff('minute', min(ts), max(ts)) AS lifetime_minutes
+FROM clean WHERE host_id IS NOT NULL GROUP BY host_id
+"""
+
+MARKET_PRICE_INDEX = "WITH " + CLEAN + """,
+p AS (SELECT side, machine_id, num_gpus, date_trunc('hour', ts) AS hour, arg_max(price_per_gpu, ts) AS price
+      FROM clean WHERE machine_id IS NOT NULL AND dph_total > 0 GROUP BY ALL),
+h AS (SELECT side, hour, count(*) AS listings, lag(hour) OVER (PARTITION BY side ORDER BY hour) AS before
+      FROM p GROUP BY side, hour),
+m AS (SELECT h.side, h.hour, any_value(h.listings) AS listings, count(o.price) AS matched, avg(ln(n.price / o.price)) AS move
+      FROM h JOIN p n USING (side, hour)
+      LEFT JOIN p o ON o.side = h.side AND o.hour = h.before AND o.machine_id = n.machine_id AND o.num_gpus = n.num_gpus
+      GROUP BY h.side, h.hour)
+SELECT side, hour, listings, matched,
+  100 * exp(sum(coalesce(move, 0)) OVER (PARTITION BY side ORDER BY hour)) AS price_index
+FROM m
+"""
+
+RENTAL_RATE_BY_PRICE = "WITH " + CLEAN + """,
+r AS (SELECT CASE WHEN dph_total < 0.4 THEN 'cheap' WHEN dph_total < 0.7 THEN 'mid' WHEN dph_total >= 0.7 THEN 'expensive' END AS band,
+        ts, id, lead(ts) OVER w AS next_ts, lead(id) OVER w AS next_id
+      FROM clean WHERE side = 'ask' AND num_gpus = 1 AND machine_id IS NOT NULL AND id IS NOT NULL
+      WINDOW w AS (PARTITION BY machine_id ORDER BY ts))
+SELECT band, count(*) AS offers, count(*) FILTER (WHERE next_id <> id) AS rentals,
+  count(*) FILTER (WHERE next_id <> id) / count(*) AS rental_rate,
+  median(epoch(next_ts - ts) / 3600.0) FILTER (WHERE next_id <> id) AS median_hours
+FROM r GROUP BY band
+"""
+
+SPOT_BID_BACKTEST = "WITH " + LINES + """,
+b AS (SELECT collector, timestamp, lead(timestamp) OVER (PARTITION BY collector ORDER BY timestamp) AS next
+      FROM (SELECT DISTINCT collector, timestamp FROM lines WHERE side = 'bid' AND timestamp IS NOT NULL)),
+p AS (SELECT collector, timestamp, machine_id, min(dph_total) AS price FROM lines
+      WHERE side = 'bid' AND num_gpus = 1 AND machine_id IS NOT NULL AND dph_total IS NOT NULL GROUP BY ALL),
+n AS (SELECT p.*, b.next, q.price AS later FROM p JOIN b USING (collector, timestamp)
+      LEFT JOIN p q ON q.collector = p.collector AND q.timestamp = b.next AND q.machine_id = p.machine_id)
+SELECT CAST(c AS INTEGER) AS max_bid_cents, count(DISTINCT machine_id) AS machines, count(price) AS held, avg(price) AS mean_price,
+  count(*) FILTER (WHERE later > CAST(c AS DOUBLE) / 100) AS outbid,
+  count(*) FILTER (WHERE next IS NOT NULL AND later IS NULL) AS taken
+FROM range(10, 101, 10) t(c) LEFT JOIN n ON price <= CAST(c AS DOUBLE) / 100 GROUP BY c
+"""
+
+UNDOMINATED_OFFERS = "WITH " + CLEAN + """,
+o AS (SELECT source_file, line_no, ts, num_gpus, machine_id, id, dph_total, cpu_cores, cpu_ram, inet_up, inet_down, reliability2
+      FROM clean WHERE side = 'ask' AND dph_total IS NOT NULL AND cpu_cores IS NOT NULL AND cpu_ram IS NOT NULL
+        AND inet_up IS NOT NULL AND inet_down IS NOT NULL AND reliability2 IS NOT NULL)
+SELECT * FROM o WHERE NOT EXISTS (
+  SELECT 1 FROM o a WHERE a.ts = o.ts AND a.num_gpus = o.num_gpus AND a.dph_total <= o.dph_total
+    AND a.cpu_cores >= o.cpu_cores AND a.cpu_ram >= o.cpu_ram AND a.inet_up >= o.inet_up
+    AND a.inet_down >= o.inet_down AND a.reliability2 >= o.reliability2
+    AND (a.dph_total, a.cpu_cores, a.cpu_ram, a.inet_up, a.inet_down, a.reliability2)
+      <> (o.dph_total, o.cpu_cores, o.cpu_ram, o.inet_up, o.inet_down, o.reliability2))
+"""
+
 QUERIES: dict[str, str] = {
+    "host_lifetimes": HOST_LIFETIMES,
+    "market_price_index": MARKET_PRICE_INDEX,
+    "rental_rate_by_price": RENTAL_RATE_BY_PRICE,
+    "spot_bid_backtest": SPOT_BID_BACKTEST,
+    "undominated_offers": UNDOMINATED_OFFERS,
     "price_percentiles": PRICE_PERCENTILES,
     "ask_supply": ASK_SUPPLY,
     "unit_price_series": UNIT_PRICE_SERIES,

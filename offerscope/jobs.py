@@ -11,8 +11,8 @@ it, a stream resumes from the checkpoint beside it, and a rerun adds nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, spreads
-from offerscope.plans import models, reports, tables
+from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, renting, spreads
+from offerscope.plans import files, models, reports, tables
 from offerscope.runtime import ensure_checkpoint_dir, has_data, run_dir
 from offerscope.sources import export, responses as resp, snapshots as snap
 from offerscope.streaming import live
@@ -109,6 +109,25 @@ def clean_offers_table(spark: SparkSession, base: str) -> DataFrame:
     return _read_back(spark, path, clean, snap.HISTORY_COLUMNS + ["ts", "price_per_gpu"])
 
 
+def csv_folder_report(spark: SparkSession, base: str, folder: str | None = None, target: str | None = None) -> DataFrame:
+    """Load collector CSV files and summarise their market; bad files and lines are set aside.
+
+    The files are those below ``folder``, or the lines of the ``csv_files``
+    table of ``base``. The loaded tables lie in ``target`` (default: a new
+    folder), which every other job takes as its ``base``.
+    """
+    prepare(spark)
+    lines = snap.read_csv_lines(spark, folder) if folder else read(spark, base, "csv_files")
+    out = target or run_dir(spark, "csv-folder")
+    loaded = files.load_lines(lines, out)
+    return reports.import_report(_written_clean(spark, out, "csv-report"), loaded)
+
+
+def daily_table_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Bring lasting history, clean and pair tables up to date with each day's files; one row per day."""
+    return files.refresh_daily_tables(_snapshots(spark, base), target or run_dir(spark, "daily"), run_dir(spark, "file-days"))
+
+
 # Batches and polls ------------------------------------------------------------
 
 def batch_sizes(spark, base):
@@ -238,6 +257,10 @@ def listing_lifetimes(spark, base):
     return listings.listing_lifetimes(_clean(spark, base))
 
 
+def host_lifetimes(spark, base):
+    return listings.host_lifetimes(_clean(spark, base))
+
+
 def offer_id_timeline(spark, base):
     return listings.offer_id_timeline(_clean(spark, base))
 
@@ -315,6 +338,22 @@ def market_depth(spark, base):
     return prices.market_depth(_clean(spark, base))
 
 
+def market_price_index(spark, base):
+    return prices.market_price_index(_clean(spark, base))
+
+
+def undominated_offers(spark, base):
+    return renting.undominated_offers(_clean(spark, base))
+
+
+def rental_rate_by_price(spark, base):
+    return renting.rental_rate_by_price(_clean(spark, base))
+
+
+def spot_bid_backtest(spark, base):
+    return renting.spot_bid_backtest(_sided(spark, base))
+
+
 # Matched pairs --------------------------------------------------------------------
 
 def matched_pairs_table(spark: SparkSession, base: str) -> DataFrame:
@@ -419,6 +458,10 @@ def hardware_price_model(spark, base):
     return models.hardware_price_model(_clean(spark, base))
 
 
+def new_machine_price_guide(spark, base):
+    return models.new_machine_price_guide(read(spark, base, "machine_quotes"))
+
+
 # Streaming ----------------------------------------------------------------------
 
 def _empty(spark, columns_ddl):

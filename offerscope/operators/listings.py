@@ -240,3 +240,19 @@ def price_versions(clean: DataFrame) -> DataFrame:
         *listing, F.col("ts").alias("valid_from"),
         F.lead("ts").over(v).alias("valid_to"), "dph_total",
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def host_lifetimes(clean: DataFrame) -> DataFrame:
+    """Per host, both sides together: machines, listings, first and last minute and the minutes between.
+
+    Rows are reduced to one per host and listing first, so a host with a large
+    part of all offers is a small group in the end. Gaps don't shorten a
+    lifetime; a machine counts for every host that it was seen under.
+    """
+    per_listing = clean.where(F.col("host_id").isNotNull()).groupBy("host_id", "machine_id", "num_gpus").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    hosts = per_listing.groupBy("host_id").agg(
+        F.count_distinct("machine_id").alias("machines"), F.count("machine_id").alias("listings"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    minutes = (F.unix_seconds("last_ts") - F.unix_seconds("first_ts")) / 60
+    return hosts.withColumn("lifetime_minutes", minutes.cast("bigint"))

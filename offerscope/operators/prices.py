@@ -244,3 +244,28 @@ def market_depth(clean: DataFrame) -> DataFrame:
     at = priced.groupBy("side", "ts", "dph_total").agg(F.count(F.lit(1)).alias("offers_at_price"))
     w = Window.partitionBy("side", "ts").orderBy("dph_total").rowsBetween(Window.unboundedPreceding, 0)
     return at.withColumn("cumulative_offers", F.sum("offers_at_price").over(w))
+
+
+def market_price_index(clean: DataFrame) -> DataFrame:
+    """Hourly price index per side over the same listings from hour to hour, 100 in the side's first hour.
+
+    A listing's price in an hour is its latest one above zero. The index moves
+    by the geometric mean of new to old price over the listings priced in this
+    and the side's previous hour with prices, so listings that come or go
+    don't move it; without any such listing it stays. The running sum goes
+    over one row per side and hour.
+    """
+    listing = ["side", "machine_id", "num_gpus"]
+    priced = clean.where(F.col("machine_id").isNotNull() & (no_nan("dph_total") > 0))
+    hourly = priced.groupBy(*listing, F.date_trunc("hour", "ts").alias("hour")).agg(F.max_by("price_per_gpu", "ts").alias("price"))
+    w = Window.partitionBy(*listing).orderBy("hour")
+    moves = hourly.select("side", "hour", F.lag("hour").over(w).alias("before"), F.ln(F.col("price") / F.lag("price").over(w)).alias("move"))
+    # Per side, hour and the listing's own previous hour; only the side's previous hour counts in the end.
+    steps = moves.groupBy("side", "hour", "before").agg(F.count(F.lit(1)).alias("n"), F.sum("move").alias("moved"))
+    side = Window.partitionBy("side").orderBy("hour")
+    hours = steps.groupBy("side", "hour").agg(
+        F.sum("n").alias("listings"), F.max("before").alias("latest"), F.max_by(F.struct("n", "moved"), "before").alias("step"))
+    follows = F.col("latest") == F.lag("hour").over(side)
+    hours = hours.select("side", "hour", "listings", F.when(follows, F.col("step")).alias("step"))
+    total = F.sum(F.coalesce(F.col("step.moved") / F.col("step.n"), F.lit(0.0))).over(side.rowsBetween(Window.unboundedPreceding, 0))
+    return hours.select("side", "hour", "listings", F.coalesce("step.n", F.lit(0)).cast("bigint").alias("matched"), (F.exp(total) * 100).alias("price_index"))

@@ -9,12 +9,15 @@ Rows with missing features are imputed, never dropped; only rows without a
 price are left out of the fit (they are still scored).
 """
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.functions.stats import no_nan
 from offerscope.runtime import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = [
@@ -90,3 +93,59 @@ def hardware_price_model(clean: DataFrame, reg_param: float = 0.01) -> DataFrame
         F.max("country").alias("country"),
     )
     return per.withColumn("residual_pct", F.try_divide(F.col("mean_residual"), F.col("mean_fitted")) * F.lit(100.0))
+
+
+# Prices for newly listed machines ---------------------------------------------
+
+QUOTE_MEASURES = ["cpu_cores", "cpu_ram", "disk_space", "disk_bw", "inet_up", "inet_down", "pcie_bw"]
+
+
+def quote_features(quotes: DataFrame, folds: int) -> DataFrame:
+    """Quotes with ``price_per_gpu``, its logarithm as ``label``, the numeric features and a ``fold`` per machine.
+
+    Sizes and speeds act by factors, so they count as logarithms. Missing
+    values take the column's median, a missing location or size is a category.
+    """
+    n = F.when(F.col("num_gpus") > 0, F.col("num_gpus").cast("double"))
+    log = lambda c: F.when(no_nan(c) > 0, F.ln(c))
+    per_gpu = {"cpu_cores", "cpu_ram"}
+    measures = {f"{c}_x": log(F.col(c).cast("double") / (F.coalesce(n, F.lit(1.0)) if c in per_gpu else F.lit(1.0))) for c in QUOTE_MEASURES}
+    measures |= {f"{c}_x": no_nan(F.col(c).cast("double")) for c in ("cpu_ghz", "reliability2", "pci_gen")}
+    price = F.when(no_nan("dph_total") > 0, F.col("dph_total")) / n
+    rows = quotes.select(
+        "quote_id", price.alias("price_per_gpu"), F.ln(price).alias("label"),
+        F.coalesce("geolocation", F.lit("unknown")).alias("place"), F.coalesce(n.cast("string"), F.lit("unknown")).alias("size"),
+        # A quote without a machine is a machine of its own.
+        F.pmod(F.xxhash64("machine_id", F.when(F.col("machine_id").isNull(), F.col("quote_id"))), F.lit(folds)).alias("fold"),
+        *[c.alias(name) for name, c in measures.items()])
+    medians = rows.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in measures]).first().asDict()
+    return rows.fillna({c: m if m is not None else 0.0 for c, m in medians.items()})
+
+
+def new_machine_price_guide(quotes: DataFrame, folds: int = 5, reg_param: float = 0.001, default: float = 1.0) -> DataFrame:
+    """Per quote its per-GPU price and the one to expect for its hardware, size, reliability and location.
+
+    A linear model of the log price is fitted once per fold of machines, on
+    the other folds only: no machine's own prices shape its suggestions, which
+    stay within the range of the prices learned from. Without any other
+    priced machine the suggestion is ``default``.
+    """
+    ensure_checkpoint_dir(quotes.sparkSession)
+    rows = quote_features(quotes, folds).checkpoint()  # read once per fold
+    numbers = [c for c in rows.columns if c.endswith("_x")]
+    prepared = Pipeline(stages=[
+        StringIndexer(inputCols=["place", "size"], outputCols=["place_i", "size_i"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["place_i", "size_i"], outputCols=["place_v", "size_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numbers, "place_v", "size_v"], outputCol="features"),
+    ]).fit(rows).transform(rows)
+    parts = []
+    for fold in range(folds):
+        own, others = prepared.where(F.col("fold") == fold), prepared.where((F.col("fold") != fold) & F.col("label").isNotNull())
+        low, high = others.agg(F.min("label"), F.max("label")).first()
+        if low is None:
+            expected = F.lit(default)
+        else:
+            own = LinearRegression(predictionCol="fitted", regParam=reg_param).fit(others).transform(own)
+            expected = F.exp(F.least(F.greatest("fitted", F.lit(low)), F.lit(high)))
+        parts.append(own.select("quote_id", "price_per_gpu", expected.alias("suggested_per_gpu")))
+    return reduce(DataFrame.unionByName, parts)

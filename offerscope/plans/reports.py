@@ -5,6 +5,8 @@ Each report is one DataFrame plan built from the operators over a single
 the union, so the history is scanned and cleaned once per report.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,3 +79,22 @@ def market_time_series_report(clean: DataFrame) -> DataFrame:
     )
     return prices.unionByName(spreads).unionByName(supply).unionByName(medians)
 
+
+def _measures(df: DataFrame, section: str, key: str | None = None) -> DataFrame:
+    """Every column of ``df`` but ``key`` as a measure; times as epoch seconds."""
+    item = F.col(key).cast("int") if key else F.lit(0)
+    values = [c for c in df.columns if c != key]
+    return _long(df.withColumn("item", item), ["item"], values, "measure").select(F.lit(section).alias("section"), "item", "measure", "value")
+
+
+def import_report(clean: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The market summary of freshly loaded files beside the import's own counts (``loaded``, one row).
+
+    One row per ``section``, ``item`` and ``measure``; the item is the
+    percentile or bundle size where a section has several.
+    """
+    pairs = match_by_listing(clean)
+    parts = [_measures(match_coverage(pairs), "coverage"), _measures(spread_summary(pairs), "spread"),
+             _measures(percentile_ladder(clean), "percentile", "percentile"),
+             _measures(bundle_comparison(clean), "bundle", "num_gpus"), _measures(loaded, "import")]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,10 +8,11 @@ side are quarantined rather than guessed.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from offerscope.functions.naming import collector_of_file, side_of_file, utc_date
-from offerscope.schema import HISTORY_COLUMNS, OFFER_COLUMNS, OFFER_SCHEMA
+from offerscope.schema import HISTORY_COLUMNS, OFFER_COLUMNS, OFFER_FIELDS, OFFER_SCHEMA
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -68,6 +69,7 @@ def unsided_lines(snapshots: DataFrame) -> DataFrame:
 
 # CSV reading -----------------------------------------------------------------
 
+ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -76,7 +78,7 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "nullValue": "",
     "emptyValue": "",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX",
+    "timestampFormat": ISO_TIME,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -99,25 +101,71 @@ def read_csv_history(spark: SparkSession, paths) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    # Number lines within each scan split, then add the rows of the file's
-    # earlier splits from a per-split count table: exact, and no task holds
-    # a whole file however large it is.
+    return numbered_lines(scanned, first=2).select("source_file", "line_no", *OFFER_COLUMNS)
+
+
+def numbered_lines(scanned: DataFrame, first: int) -> DataFrame:
+    """Add ``source_file`` and ``line_no`` (``first`` for a file's first row) to scanned rows with ``_path``, ``_block``, ``_pos``.
+
+    Lines are numbered within each scan split, plus the rows of the file's
+    earlier splits from a per-split count table: exact, and no task holds a
+    whole file however large it is.
+    """
     blocks = scanned.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_path", "_block").orderBy("_pos")
     numbered = scanned.withColumn("_rn", F.row_number().over(within)).join(blocks, ["_path", "_block"])
-    return numbered.select(
-        relative_file_name(F.col("_path")).alias("source_file"),
-        (F.col("_offset") + F.col("_rn") + 1).cast("bigint").alias("line_no"),
-        *OFFER_COLUMNS,
-    )
+    return numbered.withColumns({
+        "source_file": relative_file_name(F.col("_path")),
+        "line_no": (F.col("_offset") + F.col("_rn") + (first - 1)).cast("bigint"),
+    }).drop("_path", "_block", "_pos", "_rn", "_offset")
+
+
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of all CSV files below ``folder``: ``source_file``, ``line_no`` (from 1) and ``line``."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    scanned = raw.select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
+    return numbered_lines(scanned, first=1).select("source_file", "line_no", "line")
+
+
+CSV_HEADER = ",".join(OFFER_COLUMNS)
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def headed_files(lines: DataFrame) -> DataFrame:
+    """``source_file`` of the files whose first line is exactly the collector's header."""
+    return lines.where((F.col("line_no") == 1) & (F.col("line") == CSV_HEADER)).select("source_file").distinct()
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``fields`` as text; null unless the line has exactly the collector's 19 CSV fields."""
+    schema = ", ".join(f"`{c}` string" for c in OFFER_COLUMNS) + ", _bad string"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'}
+    fields = lines.withColumn("fields", F.from_csv("line", schema, options))
+    # The parser takes an empty line for one of empty fields.
+    return fields.withColumn("fields", F.when(F.col("line").contains(",") & F.col("fields._bad").isNull(), F.col("fields")))
+
+
+def typed_lines(split: DataFrame) -> DataFrame:
+    """Snapshot rows from split lines: empty and unreadable times and numbers are null, text stays as it is."""
+    def value(name: str, kind):
+        text = F.col("fields").getField(name)
+        if isinstance(kind, T.StringType):
+            return text
+        if isinstance(kind, T.TimestampType):
+            return F.try_to_timestamp(text, F.lit(ISO_TIME))
+        return F.when(text.rlike(NUMBER), text.try_cast(kind))
+
+    return split.select("source_file", "line_no", *[value(name, kind).alias(name) for name, kind in OFFER_FIELDS])
 
 
 def parse_timestamps(df: DataFrame, column: str = "timestamp") -> DataFrame:
     """ISO-8601 text with an offset (``2026-02-01T10:00:00.100Z``) to a UTC instant; bad text is null."""
     text = F.col(column).cast("string")
-    return df.withColumn(column, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX")))
+    return df.withColumn(column, F.try_to_timestamp(text, F.lit(ISO_TIME)))
 
 
 def relative_file_name(path_col):
