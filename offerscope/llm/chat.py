@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offerscope.llm.common import columns
-
 START, ROLE, TEXT, END = MARKS = ("<s>", "[INST]", "[/INST]", "</s>")
 #: A mark with any number of backslashes after its first character.
 MARKED = re.compile("|".join(rf"(?<={re.escape(m[0])})\\*(?={re.escape(m[1:])})" for m in MARKS))
@@ -43,12 +41,12 @@ def vocabulary(path: str) -> tuple[Tokenizer, int]:
     return tokenizer, tokenizer.get_vocab_size(with_added_tokens=True)
 
 
-def assemble(turns: list[tuple[str, str]], encode, first: int, trained: str) -> tuple[np.ndarray, np.ndarray]:
+def assemble(turns: list[tuple[str, str]], encode, encode_role, first: int, trained: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask of one conversation from its (role, text) turns."""
     start, role, text, end = ([first + i] for i in range(len(MARKS)))
     segments, learn = [start], [0]
     for speaker, said in turns:
-        segments += [role, encode(speaker), text, encode(said), end]
+        segments += [role, encode_role(speaker), text, encode(said), end]
         learn += [0, 0, 0, int(speaker == trained), 0]
     ends = np.cumsum([len(s) for s in segments])
     change = np.zeros(ends[-1] + 1, np.int64)
@@ -72,8 +70,9 @@ def format_conversations(turns: DataFrame, path: str, trained: str = "assistant"
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, first = vocabulary(path)
         encode = lambda s: tokenizer.encode(escape(s), add_special_tokens=False).ids
+        encode_role = lru_cache(1024)(encode)  # few roles, in every turn
         for batch in batches:
-            found = [assemble([(t["role"], t["text"]) for t in said], encode, first, trained) for said in batch.column("turns").to_pylist()]
+            found = [assemble([(t["role"], t["text"]) for t in said], encode, encode_role, first, trained) for said in batch.column("turns").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([i for i, _ in found], pa.list_(pa.int32())), pa.array([m for _, m in found], pa.list_(pa.bool_()))],
                 ["id", "ids", "loss_mask"])
@@ -92,15 +91,19 @@ def read_conversations(formatted: DataFrame, path: str, id: str = "conv_id") ->
         tokenizer, first = vocabulary(path)
         for batch in batches:
             out = []
-            for key, ids, mask in columns(batch, "id", "ids", "loss_mask"):
+            for row, key in enumerate(batch.column("id").to_pylist()):
+                ids, mask = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "loss_mask"))
                 turns, loss, rendered, at = [], [], [], 0
-                for i in [*(i for i, x in enumerate(ids) if x >= first), len(ids)]:
+                for i in [*np.flatnonzero(ids >= first).tolist(), len(ids)]:
                     if i > at:
-                        said = tokenizer.decode(ids[at:i], skip_special_tokens=False)
+                        said = tokenizer.decode(ids[at:i].tolist(), skip_special_tokens=False)
                         rendered.append(said)
                         turns[-1][mark] = unescape(said)
-                        learnt = [x for x, m in zip(ids[at:i], mask[at:i]) if m]
-                        loss.append(unescape(tokenizer.decode(learnt, skip_special_tokens=False)) if learnt else "")
+                        learnt = ids[at:i][mask[at:i]]
+                        if len(learnt) == i - at:
+                            loss.append(turns[-1][mark])
+                        elif len(learnt):
+                            loss.append(unescape(tokenizer.decode(learnt.tolist(), skip_special_tokens=False)))
                     if i < len(ids):
                         rendered.append(MARKS[ids[i] - first])
                         mark = {ROLE: "role", TEXT: "text"}.get(rendered[-1])

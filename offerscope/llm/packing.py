@@ -22,6 +22,8 @@ from offerscope.llm.common import stored, utf8
 
 #: Words whose ids each worker remembers. Common words come early, so a full memo stays as it is.
 MEMO = 1 << 20
+#: Longer words aren't remembered, so that the memo stays small.
+SHORT = 64
 #: Unknown words encoded in one call: few calls, and short enough for the library's own memo.
 TOGETHER = 512
 
@@ -64,7 +66,7 @@ class Encoder:
             known = dict(zip(new, self.words(new)))
             ids = [known[w] if i is None else i for w, i in zip(words, ids)]
             if len(memo) < MEMO:
-                memo.update(known)
+                memo.update((w, i) for w, i in known.items() if len(w) <= SHORT)
         return b"".join(ids)
 
 

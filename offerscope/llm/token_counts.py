@@ -20,10 +20,12 @@ from offerscope.llm.common import columns, utf8
 
 #: Pieces remembered by each worker. Common ones come early, so a full memo stays as it is.
 MEMO = 1 << 19
+#: Longer pieces aren't remembered, so that the memo stays small in texts without white space.
+SHORT = 64
 #: A run of characters up to the next white space, with the white space before it. No token crosses its ends.
 CHUNK = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: White space of other kinds joins tokens in ways that chunks would cut.
-OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class MergeCounter:
@@ -75,7 +77,7 @@ class MergeCounter:
             count = self.pieces.get(symbols)
             if count is None:
                 count = self.piece(symbols)
-                if len(self.pieces) < MEMO:
+                if len(self.pieces) < MEMO and len(symbols) <= SHORT:
                     self.pieces[symbols] = count
             total += count
         return total
@@ -90,7 +92,7 @@ class MergeCounter:
             for i, count in enumerate(counts):
                 if count is None:
                     counts[i] = self.pieces_of(found[i])
-                    if len(chunks) < MEMO:
+                    if len(chunks) < MEMO and len(found[i]) <= SHORT:
                         chunks[found[i]] = counts[i]
         return sum(counts)
 

@@ -23,6 +23,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of an archive that are decompressed at a time.
 WINDOW = 1 << 16
 ROWS = 1000
+#: Records in an archive at most; a reader's task holds a whole archive.
+ARCHIVE = 10_000
 
 
 def digest(data: bytes) -> str:
@@ -65,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
             yield pa.RecordBatch.from_arrays([pa.array([m[:-1] if m[-1] == 0 else m for m in found], pa.binary())], ["member"])
 
     members = rows.select("id", "url", "payload", "first").mapInArrow(packed, "member binary")
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE).text(path)
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
