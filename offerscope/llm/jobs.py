@@ -7,7 +7,7 @@ derived from what the operators return.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, repetition, token_counts, toxicity, warc
+from offerscope.llm import byte_pairs, chat, exact_dedup, mixing, near_dedup, packing, periodic_runs, quality, repetition, token_counts, toxicity, warc
 from offerscope.llm.common import read, tokenizer_file
 from offerscope.runtime import run_dir
 
@@ -82,3 +82,23 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the group of near copies that it belongs to."""
     return near_dedup.near_copies(read(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that these decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    back = byte_pairs.decode_ids(byte_pairs.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return back.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of every document its number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # The longest comes last; of several, the first one.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
