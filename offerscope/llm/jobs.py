@@ -7,7 +7,7 @@ derived from what the operators return.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import byte_pairs, chat, exact_dedup, mixing, near_dedup, packing, periodic_runs, quality, repetition, token_counts, toxicity, warc
+from offerscope.llm import byte_pairs, chat, exact_dedup, mixing, near_dedup, packing, periodic_runs, prefix_trie, quality, repetition, token_counts, toxicity, warc
 from offerscope.llm.common import read, tokenizer_file
 from offerscope.runtime import run_dir
 
@@ -102,3 +102,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
         (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame, **sizes: int) -> DataFrame:
+    """The trie of conversation prefixes, each node with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations, **sizes)
+    digest = F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256")
+    return nodes.join(prefix_trie.member_digests(ends), "node", "left").drop("node").select("*", digest).drop("digest")
