@@ -28,12 +28,6 @@ def percentiles(c, fractions) -> Column:
     return F.percentile(x, [float(f) for f in fractions])
 
 
-def exact_median(c) -> Column:
-    """Exact interpolated median of ``c``; null when no value."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.percentile(x, 0.5)
-
-
 def unpack(arr: str, names) -> list:
     """Columns ``names[i] = arr[i]``, for a percentile array column."""
     return [F.col(arr)[i].alias(n) for i, n in enumerate(names)]

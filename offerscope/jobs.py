@@ -6,6 +6,11 @@ own a table write it under the session's shared work folder
 (``spark.checkpoint.dir``) and return what they wrote, read back. Those that
 take a ``target`` folder keep their table there instead: a later run adds to
 it, a stream resumes from the checkpoint beside it, and a rerun adds nothing.
+
+Price, spread and listing jobs take ``tables``, a folder of tables derived from
+the history (``clean``, ``pairs``, ``presence``, ``entities``), as
+``daily_table_refresh`` keeps them. They read these in place of the history.
+One that is missing is built from ``base`` and stored there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +18,9 @@ from pyspark.sql import functions as F
 
 from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, renting, spreads
 from offerscope.plans import files, models, reports, tables
-from offerscope.runtime import ensure_checkpoint_dir, has_data, run_dir
+from offerscope.plans.tables import write_partitioned
+from offerscope.runtime import ensure_checkpoint_dir, has_data, path_exists, run_dir
+from offerscope.schema import HISTORY_SCHEMA
 from offerscope.sources import export, responses as resp, snapshots as snap
 from offerscope.streaming import live
 from offerscope.streaming.ingest import run_ingest
@@ -49,12 +56,35 @@ def _sided(spark, base):
     return snap.sided_rows(_snapshots(spark, base))
 
 
-def _clean(spark, base):
-    return cleaning.clean_offers(_snapshots(spark, base))
+def _kept(spark, tables, name, build, partition_by=("date", "side")):
+    """The table ``name`` of the folder ``tables``; if it isn't there yet, it is built and stored."""
+    path = f"{tables.rstrip('/')}/{name}"
+    if path_exists(spark, f"{path}/_SUCCESS") and has_data(spark, path):
+        return spark.read.parquet(path)
+    rows = build()
+    write_partitioned(rows, path, partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _clean(spark, base, tables=None):
+    """Clean offers: from the history in ``base``, or the stored ones of ``tables``."""
+    build = lambda: cleaning.clean_offers(_snapshots(spark, base))
+    return _kept(prepare(spark), tables, "clean", build) if tables else build()
+
 
+def _pairs(spark, base, tables=None):
+    """Matched pairs: from clean offers, or the stored ones of ``tables``."""
+    build = lambda: matching.match_by_listing(_clean(spark, base, tables))
+    if not tables:
+        return build()
+    return _kept(prepare(spark), tables, "pairs", lambda: build().withColumn("date", F.to_date("ts")), ["date"]).drop("date")
 
-def _pairs(spark, base):
-    return matching.match_by_listing(_clean(spark, base))
+
+def _presence(spark, base, tables=None):
+    """Presence of all listings, from one scan of the history or the stored days of ``tables``."""
+    days = _kept(prepare(spark), tables or run_dir(spark, "presence"), "presence",
+                 lambda: listings.listing_days(_sided(spark, base)), ["date"])
+    return listings.listing_presence(days)
 
 
 # History loading, validation and storage -------------------------------------
@@ -63,7 +93,7 @@ def load_csv_history(spark: SparkSession, base: str, target: str | None = None)
     """Typed history with side and UTC date; unsided rows quarantined; stored once per line."""
     rows = _snapshots(spark, base)
     out = (target or run_dir(spark, "history"))
-    snap.unsided_lines(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
+    tables.append_new_keys(snap.unsided_lines(rows), f"{out}/quarantine", snap.LINE_KEY, partition_by=())
     history = snap.load_history(rows)
     tables.append_new_keys(history, f"{out}/history", ["source_file", "line_no"])
     return _read_back(spark, f"{out}/history", history, snap.HISTORY_COLUMNS)
@@ -123,6 +153,20 @@ def csv_folder_report(spark: SparkSession, base: str, folder: str | None = None,
     return reports.import_report(_written_clean(spark, out, "csv-report"), loaded)
 
 
+def changed_csv_history(spark: SparkSession, base: str, folder: str | None = None, target: str | None = None) -> DataFrame:
+    """One history of CSV files whose columns were added, dropped or moved over time, aligned by name.
+
+    The files are those below ``folder``, or the lines of the ``csv_archive``
+    table of ``base``. The loaded tables lie in ``target`` (default: a new
+    folder), with the rejected files and quarantined lines beside them.
+    """
+    prepare(spark)
+    lines = snap.read_csv_lines(spark, folder) if folder else read(spark, base, "csv_archive")
+    out = target or run_dir(spark, "csv-archive")
+    files.load_lines(lines, out, by_name=True)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/offer_snapshots.parquet").select(*snap.HISTORY_COLUMNS)
+
+
 def daily_table_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Bring lasting history, clean and pair tables up to date with each day's files; one row per day."""
     return files.refresh_daily_tables(_snapshots(spark, base), target or run_dir(spark, "daily"), run_dir(spark, "file-days"))
@@ -200,13 +244,13 @@ def collection_health(spark: SparkSession, base: str) -> DataFrame:
 
 # Inventory ----------------------------------------------------------------------
 
-def bundle_comparison(spark, base):
-    return prices.bundle_comparison(_clean(spark, base))
+def bundle_comparison(spark, base, tables=None):
+    return prices.bundle_comparison(_clean(spark, base, tables))
 
 
-def bundle_price_distribution(spark, base):
+def bundle_price_distribution(spark, base, tables=None):
     """Box-plot statistics of the per-GPU price per side and bundle size."""
-    return prices.bundle_price_distribution(_clean(spark, base))
+    return prices.bundle_price_distribution(_clean(spark, base, tables))
 
 
 def bundle_distribution(spark, base):
@@ -217,34 +261,32 @@ def entity_cardinality(spark, base):
     return collection.entity_cardinality(_sided(spark, base))
 
 
-def approx_entity_cardinality(spark, base):
-    return collection.approx_entity_cardinality(_sided(spark, base))
+def approx_entity_cardinality(spark, base, tables=None):
+    """Estimated distinct offers, machines and hosts; sketches kept in ``tables`` count for the days that they hold."""
+    build = lambda: collection.entity_sketches(_sided(spark, base))
+    return collection.approx_entity_cardinality(_kept(prepare(spark), tables, "entities", build, ["file_date"]) if tables else build())
 
 
 def hardware_ranges(spark, base):
     return collection.hardware_ranges(_sided(spark, base))
 
 
-def host_concentration(spark, base):
-    return listings.host_concentration(_clean(spark, base))
+def host_concentration(spark, base, tables=None):
+    return listings.host_concentration(_clean(spark, base, tables))
 
 
 # Listings -----------------------------------------------------------------------
 
-def _presence(spark, base):
-    return listings.listing_presence(_sided(spark, base))
-
-
-def listing_presence(spark, base):
-    return _presence(spark, base)
+def listing_presence(spark, base, tables=None):
+    return _presence(spark, base, tables)
 
 
-def churn_summary(spark, base):
-    return listings.churn_summary(_presence(spark, base))
+def churn_summary(spark, base, tables=None):
+    return listings.churn_summary(_presence(spark, base, tables))
 
 
-def high_availability(spark, base):
-    kept = listings.high_availability(_lines(spark, base), _presence(spark, base))
+def high_availability(spark, base, tables=None):
+    kept = listings.high_availability(_lines(spark, base), _presence(spark, base, tables))
     return kept.select("source_file", "line_no", "side", "collector", "machine_id", "num_gpus",
                        "timestamp", "dph_total")
 
@@ -253,24 +295,24 @@ def id_stability(spark, base):
     return listings.id_stability(_sided(spark, base))
 
 
-def listing_lifetimes(spark, base):
-    return listings.listing_lifetimes(_clean(spark, base))
+def listing_lifetimes(spark, base, tables=None):
+    return listings.listing_lifetimes(_clean(spark, base, tables))
 
 
-def host_lifetimes(spark, base):
-    return listings.host_lifetimes(_clean(spark, base))
+def host_lifetimes(spark, base, tables=None):
+    return listings.host_lifetimes(_clean(spark, base, tables))
 
 
-def offer_id_timeline(spark, base):
-    return listings.offer_id_timeline(_clean(spark, base))
+def offer_id_timeline(spark, base, tables=None):
+    return listings.offer_id_timeline(_clean(spark, base, tables))
 
 
 def listing_sessions(spark, base):
     return listings.listing_sessions(_sided(spark, base))
 
 
-def price_movers(spark, base):
-    return listings.price_movers(_clean(spark, base))
+def price_movers(spark, base, tables=None):
+    return listings.price_movers(_clean(spark, base, tables))
 
 
 def listing_state_upsert(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -287,24 +329,25 @@ def listing_price_scd2(spark: SparkSession, base: str, target: str | None = None
 
 # Prices -------------------------------------------------------------------------
 
-def price_percentiles(spark, base):
-    return prices.price_percentiles(_clean(spark, base))
+def price_percentiles(spark, base, tables=None):
+    return prices.price_percentiles(_clean(spark, base, tables))
 
 
-def approx_price_percentiles(spark, base):
-    return prices.approx_price_percentiles(_clean(spark, base))
+def approx_price_percentiles(spark, base, tables=None):
+    return prices.approx_price_percentiles(_clean(spark, base, tables))
 
 
-def ask_supply(spark, base):
-    return prices.ask_supply(_clean(spark, base))
+def ask_supply(spark, base, tables=None):
+    return prices.ask_supply(_clean(spark, base, tables))
 
 
-def unit_price_series(spark, base):
-    return prices.unit_price_series(_clean(spark, base), _sided(spark, base))
+def unit_price_series(spark, base, tables=None):
+    # Stored offers show the listed sizes at no cost; otherwise the raw rows do, without cleaning them twice.
+    return prices.unit_price_series(_clean(spark, base, tables), None if tables else _sided(spark, base))
 
 
-def percentile_ladder(spark, base):
-    return prices.percentile_ladder(_clean(spark, base))
+def percentile_ladder(spark, base, tables=None):
+    return prices.percentile_ladder(_clean(spark, base, tables))
 
 
 def price_range(spark, base):
@@ -312,42 +355,42 @@ def price_range(spark, base):
     return prices.price_range(snap.history_lines(_snapshots(spark, base).where(F.col("num_gpus") == 1)))
 
 
-def with_price_band(spark, base):
-    return prices.with_price_band(_clean(spark, base)).select(
+def with_price_band(spark, base, tables=None):
+    return prices.with_price_band(_clean(spark, base, tables)).select(
         "source_file", "line_no", "side", "ts", "num_gpus", "dph_total", "band"
     )
 
 
-def band_share_series(spark, base):
-    return prices.band_share_series(_clean(spark, base))
+def band_share_series(spark, base, tables=None):
+    return prices.band_share_series(_clean(spark, base, tables))
 
 
-def daily_price_summary(spark, base):
-    return prices.daily_price_summary(_clean(spark, base))
+def daily_price_summary(spark, base, tables=None):
+    return prices.daily_price_summary(_clean(spark, base, tables))
 
 
-def segment_prices_location(spark, base):
-    return prices.segment_prices_location(_clean(spark, base))
+def segment_prices_location(spark, base, tables=None):
+    return prices.segment_prices_location(_clean(spark, base, tables))
 
 
-def segment_prices_reliability(spark, base):
-    return prices.segment_prices_reliability(_clean(spark, base))
+def segment_prices_reliability(spark, base, tables=None):
+    return prices.segment_prices_reliability(_clean(spark, base, tables))
 
 
-def market_depth(spark, base):
-    return prices.market_depth(_clean(spark, base))
+def market_depth(spark, base, tables=None):
+    return prices.market_depth(_clean(spark, base, tables))
 
 
-def market_price_index(spark, base):
-    return prices.market_price_index(_clean(spark, base))
+def market_price_index(spark, base, tables=None):
+    return prices.market_price_index(_clean(spark, base, tables))
 
 
-def undominated_offers(spark, base):
-    return renting.undominated_offers(_clean(spark, base))
+def undominated_offers(spark, base, tables=None):
+    return renting.undominated_offers(_clean(spark, base, tables))
 
 
-def rental_rate_by_price(spark, base):
-    return renting.rental_rate_by_price(_clean(spark, base))
+def rental_rate_by_price(spark, base, tables=None):
+    return renting.rental_rate_by_price(_clean(spark, base, tables))
 
 
 def spot_bid_backtest(spark, base):
@@ -365,56 +408,56 @@ def matched_pairs_table(spark: SparkSession, base: str) -> DataFrame:
     return _read_back(spark, path, dated, pairs.columns)
 
 
-def match_by_offer_id(spark, base):
-    return matching.match_by_offer_id(_clean(spark, base))
+def match_by_offer_id(spark, base, tables=None):
+    return matching.match_by_offer_id(_clean(spark, base, tables))
 
 
-def with_premium(spark, base):
-    return matching.with_premium(_pairs(spark, base)).select("ts", "machine_id", "premium", "premium_pct")
+def with_premium(spark, base, tables=None):
+    return matching.with_premium(_pairs(spark, base, tables)).select("ts", "machine_id", "premium", "premium_pct")
 
 
-def with_spread_regime(spark, base):
-    return matching.with_spread_regime(_pairs(spark, base)).select("ts", "machine_id", "spread", "regime")
+def with_spread_regime(spark, base, tables=None):
+    return matching.with_spread_regime(_pairs(spark, base, tables)).select("ts", "machine_id", "spread", "regime")
 
 
-def spread_percentiles(spark, base):
-    return spreads.spread_percentiles(_pairs(spark, base))
+def spread_percentiles(spark, base, tables=None):
+    return spreads.spread_percentiles(_pairs(spark, base, tables))
 
 
-def match_coverage(spark, base):
-    return spreads.match_coverage(_pairs(spark, base))
+def match_coverage(spark, base, tables=None):
+    return spreads.match_coverage(_pairs(spark, base, tables))
 
 
-def spread_summary(spark, base):
-    return spreads.spread_summary(_pairs(spark, base))
+def spread_summary(spark, base, tables=None):
+    return spreads.spread_summary(_pairs(spark, base, tables))
 
 
-def premium_pct_series(spark, base):
-    return spreads.premium_pct_series(_pairs(spark, base))
+def premium_pct_series(spark, base, tables=None):
+    return spreads.premium_pct_series(_pairs(spark, base, tables))
 
 
-def negative_spread_listings(spark, base):
-    return spreads.negative_spread_listings(_pairs(spark, base))
+def negative_spread_listings(spark, base, tables=None):
+    return spreads.negative_spread_listings(_pairs(spark, base, tables))
 
 
-def hourly_spread_profile(spark, base):
-    return spreads.hourly_spread_profile(_pairs(spark, base))
+def hourly_spread_profile(spark, base, tables=None):
+    return spreads.hourly_spread_profile(_pairs(spark, base, tables))
 
 
-def high_availability_spread(spark, base):
-    return spreads.high_availability_spread(_pairs(spark, base), _presence(spark, base))
+def high_availability_spread(spark, base, tables=None):
+    return spreads.high_availability_spread(_pairs(spark, base, tables), _presence(spark, base, tables))
 
 
-def spread_by_location(spark, base):
-    return spreads.spread_by_location(_pairs(spark, base))
+def spread_by_location(spark, base, tables=None):
+    return spreads.spread_by_location(_pairs(spark, base, tables))
 
 
-def spread_by_reliability(spark, base):
-    return spreads.spread_by_reliability(_pairs(spark, base))
+def spread_by_reliability(spark, base, tables=None):
+    return spreads.spread_by_reliability(_pairs(spark, base, tables))
 
 
-def spread_by_bundle_size(spark, base):
-    return spreads.spread_by_bundle_size(matching.match_listings(_clean(spark, base)))
+def spread_by_bundle_size(spark, base, tables=None):
+    return spreads.spread_by_bundle_size(matching.match_listings(_clean(spark, base, tables)))
 
 
 # Collector logs -------------------------------------------------------------------
@@ -454,8 +497,8 @@ def market_time_series_report(spark, base):
     return reports.market_time_series_report(_written_clean(spark, base, "series-report"))
 
 
-def hardware_price_model(spark, base):
-    return models.hardware_price_model(_clean(spark, base))
+def hardware_price_model(spark, base, tables=None):
+    return models.hardware_price_model(_clean(spark, base, tables))
 
 
 def new_machine_price_guide(spark, base):

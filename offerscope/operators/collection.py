@@ -202,13 +202,18 @@ def entity_cardinality(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_entity_cardinality(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per side: HyperLogLog++ estimates of distinct ids, machines and hosts (relative error ~rsd)."""
-    return lines.groupBy("side").agg(
-        F.approx_count_distinct("id", rsd).alias("offers"),
-        F.approx_count_distinct("machine_id", rsd).alias("machines"),
-        F.approx_count_distinct("host_id", rsd).alias("hosts"),
-    )
+ENTITIES = {"offers": "id", "machines": "machine_id", "hosts": "host_id"}
+
+
+def entity_sketches(lines: DataFrame, log_k: int = 14) -> DataFrame:
+    """Per file day and side a mergeable sketch of the distinct ids, machines and hosts, of at most ``2**log_k`` bytes or so."""
+    return lines.withColumn("file_date", date_of_file("source_file")).groupBy("file_date", "side").agg(
+        *[F.hll_sketch_agg(c, log_k).alias(name) for name, c in ENTITIES.items()])
+
+
+def approx_entity_cardinality(sketches: DataFrame) -> DataFrame:
+    """Per side: estimated distinct ids, machines and hosts over the days of ``entity_sketches`` (standard error under 1%)."""
+    return sketches.groupBy("side").agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ENTITIES])
 
 
 def bundle_distribution(lines: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:

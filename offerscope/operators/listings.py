@@ -22,28 +22,32 @@ def listing_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def side_batches(lines: DataFrame) -> DataFrame:
-    """Per side and collector: number of batches (distinct non-null timestamps)."""
-    return (
-        lines.where(F.col("timestamp").isNotNull())
-        .groupBy("side", "collector").agg(F.count_distinct("timestamp").alias("batches"))
-    )
-
-
-def listing_presence(lines: DataFrame) -> DataFrame:
-    """Per side, collector and listing: batches it appears in, the collector's batches, and the share.
-
-    ``lines`` may hold copies of a line: only distinct (batch, listing)
-    pairs count. Presence and the collector's batch totals both come from
-    that one distinct table, so the history is scanned and shuffled once.
+def listing_days(lines: DataFrame) -> DataFrame:
+    """Per UTC date, side, collector and listing: ``seen``, a bitmap of the day's batches that show the listing.
+
+    Batches are numbered through each day. A row without a machine and size
+    holds all batches of the collector's day. Copies of a line change nothing.
+    The history is scanned once, reduced to one row per batch, and a new day
+    needs only its own lines. ``part`` tells the bitmaps of a day apart that
+    has more batches than one holds.
     """
-    seen = (
-        lines.where(F.col("timestamp").isNotNull())
-        .select("side", "collector", "timestamp", "machine_id", "num_gpus").distinct()
-    )
-    presence = listing_rows(seen).groupBy(*LISTING_KEYS).agg(F.count(F.lit(1)).alias("presence"))
-    batches = seen.groupBy("side", "collector").agg(F.count_distinct("timestamp").alias("batches"))
-    return presence.join(batches, ["side", "collector"], "inner").select(
+    listing = F.when(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull(), F.struct("machine_id", "num_gpus"))
+    batches = lines.where(F.col("timestamp").isNotNull()).groupBy("side", "collector", "timestamp").agg(F.collect_set(listing).alias("listings"))
+    day = Window.partitionBy("side", "collector", "date").orderBy("timestamp")
+    numbered = batches.withColumn("date", F.to_date("timestamp")).withColumn("batch", F.row_number().over(day))
+    rows = numbered.select("date", "side", "collector", "batch", F.explode(F.array_append("listings", F.lit(None))).alias("listing"))
+    keys = ["date", "side", "collector", F.col("listing.machine_id").alias("machine_id"), F.col("listing.num_gpus").alias("num_gpus"),
+            F.bitmap_bucket_number("batch").alias("part")]
+    bits = rows.groupBy(*keys).agg(F.bitmap_construct_agg(F.bitmap_bit_position("batch")).alias("bits"), F.max(F.bitmap_bit_position("batch")).alias("last"))
+    return bits.select("date", "side", "collector", "machine_id", "num_gpus", "part",
+                       F.substring("bits", F.lit(1), F.floor(F.col("last") / 8).cast("int") + 1).alias("seen"))
+
+
+def listing_presence(days: DataFrame) -> DataFrame:
+    """Per side, collector and listing: batches it appears in, the collector's batches, and the share; from ``listing_days``."""
+    counted = days.groupBy(*LISTING_KEYS).agg(F.sum(F.bitmap_count("seen")).alias("presence"))
+    batches = counted.where("machine_id IS NULL").select("side", "collector", F.col("presence").alias("batches"))
+    return counted.where("machine_id IS NOT NULL").join(batches, ["side", "collector"]).select(
         *LISTING_KEYS, "presence", "batches",
         (F.col("presence") / F.col("batches")).alias("share"),
     )

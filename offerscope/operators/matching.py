@@ -21,25 +21,6 @@ SIDE_COLUMNS = [
 ]
 
 
-def _side(clean: DataFrame, side: str, suffix: str, keys, columns) -> DataFrame:
-    rows = clean.where(F.col("side") == side)
-    return rows.select(
-        *[F.col(k).alias(f"{k}{suffix}") for k in keys],
-        *[F.col(c).alias(f"{c}{suffix}") for c in columns],
-    )
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys, suffixes, how="inner") -> DataFrame:
-    """Equi-join on ``keys`` where null equals null; key columns come out unsuffixed."""
-    ls, rs = suffixes
-    cond = [F.col(f"{k}{ls}").eqNullSafe(F.col(f"{k}{rs}")) for k in keys]
-    joined = left.join(right, cond, how)
-    return joined.select(
-        *[F.col(f"{k}{ls}").alias(k) for k in keys],
-        *[c for c in joined.columns if not any(c == f"{k}{ls}" or c == f"{k}{rs}" for k in keys)],
-    )
-
-
 def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COLUMNS) -> DataFrame:
     """Pairs of clean asks and bids on (ts, machine_id, num_gpus), any bundle size, with ``spread``.
 
@@ -76,16 +57,15 @@ def match_by_offer_id(clean: DataFrame, suffixes=("_ondemand", "_spot")) -> Data
     Valid within one snapshot only: ids change over time and old ids return.
     Several rows may share (ts, id) when one id is listed for several machines.
     """
-    cols = ["machine_id", "num_gpus", "dph_total"]
-    ask = _side(clean, "ask", suffixes[0], ["ts", "id"], cols)
-    bid = _side(clean, "bid", suffixes[1], ["ts", "id"], cols)
-    joined = null_safe_join(ask, bid, ["ts", "id"], suffixes)
     o, s = suffixes
-    return joined.select(
-        "ts", "id",
-        f"machine_id{o}", f"machine_id{s}", f"num_gpus{o}", f"num_gpus{s}",
-        f"dph_total{o}", f"dph_total{s}",
-        (F.col(f"dph_total{o}") - F.col(f"dph_total{s}")).alias("spread"),
+    offer = F.struct("machine_id", "num_gpus", "dph_total")
+    sides = {o: F.collect_list(F.when(F.col("side") == "ask", offer)).alias(o), s: F.collect_list(F.when(F.col("side") == "bid", offer)).alias(s)}
+    gathered = clean.groupBy("ts", "id").agg(*sides.values())
+    # A snapshot has few offers with one id; the pairs are unrolled within it.
+    paired = gathered.select("ts", "id", s, F.explode(o).alias("a")).select("ts", "id", "a", F.explode(s).alias("b"))
+    return paired.select(
+        "ts", "id", *[F.col(f"{side}.{c}").alias(f"{c}{suffix}") for c in ("machine_id", "num_gpus", "dph_total") for side, suffix in (("a", o), ("b", s))],
+        (F.col("a.dph_total") - F.col("b.dph_total")).alias("spread"),
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.naming import date_of_file, side_of_file, utc_date
 from offerscope.operators.cleaning import clean_offers
+from offerscope.operators.collection import entity_sketches
+from offerscope.operators.listings import listing_days
 from offerscope.operators.matching import match_by_listing
 from offerscope.plans.tables import rebalanced, write_partitioned
 from offerscope.runtime import ensure_checkpoint_dir, has_data
@@ -16,22 +18,25 @@ RUN_COLUMNS = ("run_date date, new_lines bigint, quarantined_lines bigint, histo
                "clean_rows bigint, matched_pairs bigint")
 
 
-def load_lines(lines: DataFrame, out: str) -> DataFrame:
+def load_lines(lines: DataFrame, out: str, by_name: bool = False) -> DataFrame:
     """Load raw CSV lines (``source_file``, ``line_no``, ``line``) into tables below the folder ``out``.
 
-    * ``rejected_files``: files whose first line isn't the collector's header;
-    * ``quarantine``: lines of other files that haven't 19 fields, or whose file name gives no side;
+    * ``rejected_files``: files whose first line isn't the collector's header. With ``by_name``
+      any header will do that names a timestamp and no column twice, and columns are taken by name;
+    * ``quarantine``: lines of other files that haven't their header's number of fields, or whose file name gives no side;
     * ``offer_snapshots.parquet``: all other lines, typed, by date and side. Every job can read ``out``.
 
     Returns one row: ``files_rejected``, ``lines_loaded``, ``lines_quarantined``.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    headed = snap.headed_files(lines)
+    headers = snap.file_headers(lines)
+    known = snap.named_headers(headers) if by_name else [snap.CSV_HEADER]
+    headed = headers.where(F.col("header").isin(known))
     rejected = lines.select("source_file").distinct().join(headed, "source_file", "left_anti")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
-    body = lines.where(F.col("line") != snap.CSV_HEADER).dropDuplicates(snap.LINE_KEY).join(headed, "source_file", "left_semi")
-    split = snap.split_lines(body.checkpoint())  # both tables below read it
+    body = lines.dropDuplicates(snap.LINE_KEY).join(headed, "source_file").where("line != header")
+    split = snap.split_lines(body.checkpoint(), known)  # both tables below read it
     good = F.col("fields").isNotNull() & side_of_file("source_file").isNotNull()
     bad = split.where(~good).select("source_file", "line_no", "line")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -54,11 +59,11 @@ def _table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def add_day(rows: DataFrame, day: dt.date, out: str) -> tuple[int, int, int]:
-    """Add the files of one day to the history, clean and pair tables below ``out``; returns the tables' sizes.
+    """Add the files of one day to the tables below ``out``; returns the sizes of history, clean offers and pairs.
 
     The history keeps each day's files apart, so adding them again replaces
-    the same rows. Clean offers and pairs are built anew for the UTC dates that
-    the files touch, from all files stored so far. A run that stopped midway is
+    the same rows. Clean offers, pairs and the listings' presence are built anew
+    for the UTC dates that the files touch, from all files stored so far. A run that stopped midway is
     thus repaired by repeating it.
     """
     spark = rows.sparkSession
@@ -71,6 +76,8 @@ def add_day(rows: DataFrame, day: dt.date, out: str) -> tuple[int, int, int]:
     whole = _table(spark, f"{out}/clean", clean.schema)
     pairs = match_by_listing(whole.where(F.col("date").isin(touched))).withColumn("date", F.to_date("ts"))
     _replace(pairs, f"{out}/pairs", ["date"])
+    _replace(listing_days(snap.with_file_fields(stored.where(F.col("date").isin(touched)))), f"{out}/presence", ["date"])
+    _replace(entity_sketches(stored.where(F.col("run_date") == F.lit(day))), f"{out}/entities", ["file_date"])
     unsided = snap.unsided_lines(rows).withColumn("run_date", F.lit(day))
     _replace(unsided, f"{out}/quarantine", ["run_date"])
     return stored.count(), whole.count(), _table(spark, f"{out}/pairs", pairs.schema).count()
@@ -79,20 +86,22 @@ def add_day(rows: DataFrame, day: dt.date, out: str) -> tuple[int, int, int]:
 def refresh_daily_tables(snapshots: DataFrame, out: str, landing: str) -> DataFrame:
     """Add the files of every day, oldest first, to the lasting tables below ``out``; one row per day's run.
 
-    ``landing`` is a new folder for the lines by file day, so that each run
-    reads its own day only. Files grow by whole lines: a day whose numbers of
-    lines are those of its last finished run is skipped.
+    Files grow by whole lines: a day whose numbers of lines are those of its
+    last finished run is skipped. Lines are counted by their keys alone; only
+    those of the other days are read whole and put apart by day in the new
+    folder ``landing``, so that each day's run reads its own.
     """
     spark = snapshots.sparkSession
-    dated = snapshots.dropDuplicates(snap.LINE_KEY).withColumn("run_date", date_of_file("source_file")).where(F.col("run_date").isNotNull())
-    write_partitioned(dated, landing, ["run_date"])
-    lines = spark.read.schema(dated.schema).parquet(landing)
+    dated = snapshots.withColumn("run_date", date_of_file("source_file")).where(F.col("run_date").isNotNull())
     sided = side_of_file("source_file").isNotNull()
-    days = lines.groupBy("run_date").agg(F.count_if(sided).alias("new"), F.count_if(~sided).alias("bad")).orderBy("run_date").collect()
+    days = (dated.select("run_date", *snap.LINE_KEY).distinct().groupBy("run_date")
+            .agg(F.count_if(sided).alias("new"), F.count_if(~sided).alias("bad")).orderBy("run_date").collect())
     runs = f"{out}/runs"
     done = {(r.run_date, r.new_lines, r.quarantined_lines) for r in _table(spark, runs, RUN_COLUMNS).collect()}  # one row per day
+    if days := [day for day in days if tuple(day) not in done]:
+        write_partitioned(dated.where(F.col("run_date").isin([d.run_date for d in days])).dropDuplicates(snap.LINE_KEY), landing, ["run_date"])
+        lines = spark.read.schema(dated.schema).parquet(landing)
     for day in days:
-        if tuple(day) not in done:
-            sizes = add_day(lines.where(F.col("run_date") == F.lit(day.run_date)).drop("run_date"), day.run_date, out)
-            _replace(spark.createDataFrame([(*day, *sizes)], RUN_COLUMNS), runs, ["run_date"])
+        sizes = add_day(lines.where(F.col("run_date") == F.lit(day.run_date)).drop("run_date"), day.run_date, out)
+        _replace(spark.createDataFrame([(*day, *sizes)], RUN_COLUMNS), runs, ["run_date"])
     return _table(spark, runs, RUN_COLUMNS).select(*[c.split()[0] for c in RUN_COLUMNS.split(", ")])

@@ -25,12 +25,15 @@ OFFER_FIELDS = [
     ("pcie_bw", T.DoubleType()),
 ]
 OFFER_COLUMNS = [name for name, _ in OFFER_FIELDS]
-VALUE_COLUMNS = OFFER_COLUMNS[1:]
 
 OFFER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in OFFER_FIELDS])
 
 # Columns of the typed history table.
-HISTORY_COLUMNS = ["side", "date", "source_file", "line_no"] + OFFER_COLUMNS
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *OFFER_SCHEMA.fields,
+])
+HISTORY_COLUMNS = HISTORY_SCHEMA.names
 
 # Decimal places the collector writes for each rounded measure.
 DECIMALS = {
@@ -83,10 +86,6 @@ RESPONSE_OFFER_SCHEMA = T.StructType([
     T.StructField(n, T.DoubleType() if isinstance(t, T.IntegralType) else t, True)
     for n, t in OFFER_FIELDS[1:] + CATALOGUE_FIELDS
 ])
-# The elements as text: one that isn't an object mustn't spoil the others.
-RESPONSE_BODY_SCHEMA = T.StructType([T.StructField("offers", T.ArrayType(T.StringType(), True), True)])
-
-RESPONSE_COLUMNS = ["request_id", "side", "fetched_at", "landed_at", "body"]
 
 # Percentile ladders used by the reports.
 PRICE_FRACTIONS = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.95)

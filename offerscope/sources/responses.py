@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from offerscope.functions.naming import utc_date
 from offerscope.functions.rounding import round_measures
 from offerscope.schema import (
-    CATALOGUE_FIELDS, OFFER_COLUMNS, OFFER_FIELDS, REQUEST_LIMIT, RESPONSE_BODY_SCHEMA, RESPONSE_OFFER_SCHEMA,
+    CATALOGUE_FIELDS, OFFER_COLUMNS, OFFER_FIELDS, REQUEST_LIMIT, RESPONSE_OFFER_SCHEMA,
     SEARCH_DEFAULTS,
 )
 
@@ -38,55 +38,59 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(body) -> Column:
-    """The body as the only element of a JSON array: text after the object makes it invalid. Null if it doesn't parse."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))))
+def _bodies(element: str) -> Column:
+    """The body as the only element of a JSON array of objects, its offers read as ``element``.
+
+    Text after the object makes the array invalid, so that it is null. Offers
+    are null where one of them isn't an ``element``, or where there are none.
+    """
+    return F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<offers: array<{element}>>>")
 
 
-def body_is_object(body="body") -> Column:
-    """Whether the whole body is one JSON object (a successful request, even without offers)."""
-    return F.coalesce(F.array_size(F.try_variant_get(_parsed(body), "$", "array<variant>")) == 1, F.lit(False))
+def _one_object(bodies: str) -> Column:
+    """Whether the whole body is one JSON object: a successful request, even without offers."""
+    return F.coalesce((F.size(bodies) == 1) & F.get(bodies, 0).isNotNull(), F.lit(False))
 
 
-def offer_count(body="body") -> Column:
-    """Number of elements of the body's ``offers`` array; 0 when missing, null or not an array."""
-    arr = F.try_variant_get(_parsed(body), "$[0].offers", "array<variant>")
-    return F.coalesce(F.array_size(arr), F.lit(0))
+def _offers(bodies: str, otherwise) -> Column:
+    """The offers of a body read once; ``otherwise`` makes them of the elements' texts where one isn't an object."""
+    return F.coalesce(F.get(bodies, 0)["offers"], otherwise(F.get(_bodies("string"), 0)["offers"]))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Per delivery: ``outcome`` failed / empty / ok and ``offers`` (0 unless ok); body dropped."""
-    n = offer_count("body")
-    ok = body_is_object("body")
-    return responses.select(
+    read = responses.withColumn("_bodies", _bodies("struct<id: string>"))
+    offers = _offers("_bodies", lambda texts: F.transform(texts, lambda t: F.struct(t.alias("id"))))
+    counted = read.withColumn("_n", F.when(_one_object("_bodies"), F.coalesce(F.size(offers), F.lit(0))))
+    return counted.select(
         "request_id", "side", "fetched_at", "landed_at",
-        F.when(~ok, F.lit("failed")).when(n == 0, F.lit("empty")).otherwise(F.lit("ok")).alias("outcome"),
-        F.when(ok, n).otherwise(F.lit(0)).cast("int").alias("offers"),
+        F.when(F.col("_n").isNull(), F.lit("failed")).when(F.col("_n") <= 0, F.lit("empty")).otherwise(F.lit("ok")).alias("outcome"),
+        F.greatest(F.coalesce("_n", F.lit(0)), F.lit(0)).alias("offers"),
     )
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per offer element: request fields, ``seq`` and every offer and catalogue field.
 
-    Elements are parsed one by one, so one that isn't an object only gives a
-    row of nulls. A field of the wrong type (such as ``"dph_total": "n/a"``)
+    A body is parsed once. Only where an element isn't an object are the
+    elements parsed one by one, so that it gives a row of nulls and the others
+    keep their values. A field of the wrong type (such as ``"dph_total": "n/a"``)
     becomes null, unknown keys are dropped, missing keys are null, and a stray
     ``timestamp`` key is not part of the schema. Whole numbers may be written
     with decimals (``32607.0``). Bodies that are null, not one object, or
     without an offers array give no rows.
     """
-    parsed = responses.where(body_is_object("body")).select(
-        "request_id", "side", "fetched_at",
-        F.posexplode(F.from_json("body", RESPONSE_BODY_SCHEMA).getField("offers")).alias("seq", "_text"),
-    )
-    offers = parsed.withColumn("_o", F.from_json("_text", RESPONSE_OFFER_SCHEMA))
+    element = RESPONSE_OFFER_SCHEMA.simpleString()
+    read = responses.select("request_id", "side", "fetched_at", "body", _bodies(element).alias("_bodies"))
+    offers = _offers("_bodies", lambda texts: F.transform(texts, lambda t: F.from_json(t, RESPONSE_OFFER_SCHEMA)))
+    # An outer explode: for an inner one Spark infers a filter that parses the body again.
+    exploded = read.select("request_id", "side", "fetched_at", F.posexplode_outer(F.when(_one_object("_bodies"), offers)).alias("seq", "_o"))
 
     def value(name: str, kind: str) -> Column:
         field = F.col("_o").getField(name)
         return F.when(field == F.floor(field), field.cast(kind)) if kind in ("bigint", "int") else field
 
-    return offers.select(
+    return exploded.where("seq IS NOT NULL").select(
         "request_id", "side", "fetched_at", F.col("seq").cast("int").alias("seq"),
         *[value(name, kind.simpleString()).alias(name) for name, kind in OFFER_FIELDS[1:] + CATALOGUE_FIELDS],
     )

@@ -6,13 +6,15 @@ counted once. The side lives only in the file name; files whose name gives no
 side are quarantined rather than guessed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from offerscope.functions.naming import collector_of_file, side_of_file, utc_date
-from offerscope.schema import HISTORY_COLUMNS, OFFER_COLUMNS, OFFER_FIELDS, OFFER_SCHEMA
+from offerscope.schema import HISTORY_COLUMNS, OFFER_COLUMNS, OFFER_FIELDS
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -70,38 +72,22 @@ def unsided_lines(snapshots: DataFrame) -> DataFrame:
 # CSV reading -----------------------------------------------------------------
 
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-    "nullValue": "",
-    "emptyValue": "",
-    "timestampFormat": ISO_TIME,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+CSV_HEADER = ",".join(OFFER_COLUMNS)
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def read_csv_history(spark: SparkSession, paths) -> DataFrame:
     """Read daily collector CSV files into snapshot rows (``source_file``, ``line_no``, offer).
 
-    The schema is fixed and never inferred. With ``enforceSchema`` off, Spark
-    checks each file's header against the column list, so a file with a
-    reordered or foreign header fails instead of binding by position. The text
-    ``NA`` stays a value; only an empty field is null. ``line_no`` is the line
-    in its file (header is line 1), from the scan order within each file.
+    A file whose first line isn't the collectors' header fails the query,
+    whichever columns that reads, and so does a line without 19 fields.
+    ``load_lines`` sets such files and lines aside instead. The text ``NA``
+    stays a value; only an empty field is null. The header is line 1.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.options(**CSV_OPTIONS).schema(OFFER_SCHEMA).csv(paths)
-    scanned = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    return numbered_lines(scanned, first=2).select("source_file", "line_no", *OFFER_COLUMNS)
+    fault = lambda text: F.raise_error(F.concat(F.lit(text), F.col("source_file"), F.lit(", line "), F.col("line_no")))
+    body = F.when(F.col("line_no") > 1, F.lit(True)).when(F.col("line") == CSV_HEADER, F.lit(False))
+    lines = read_csv_lines(spark, paths).where(body.otherwise(fault("another header: ").cast("boolean")))
+    return typed_lines(split_lines(lines).withColumn("fields", F.coalesce("fields", fault("not 19 fields: "))))
 
 
 def numbered_lines(scanned: DataFrame, first: int) -> DataFrame:
@@ -122,31 +108,47 @@ def numbered_lines(scanned: DataFrame, first: int) -> DataFrame:
     }).drop("_path", "_block", "_pos", "_rn", "_offset")
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of all CSV files below ``folder``: ``source_file``, ``line_no`` (from 1) and ``line``."""
-    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+def read_csv_lines(spark: SparkSession, paths) -> DataFrame:
+    """The raw lines of all CSV files at or below ``paths``: ``source_file``, ``line_no`` (from 1) and ``line``."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(paths)
     scanned = raw.select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
     return numbered_lines(scanned, first=1).select("source_file", "line_no", "line")
 
 
-CSV_HEADER = ",".join(OFFER_COLUMNS)
-NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The first line (``header``) of every file that has one."""
+    return lines.where("line_no = 1").select("source_file", F.col("line").alias("header")).distinct()
+
+
+def named_headers(headers: DataFrame) -> list[str]:
+    """The distinct headers that name a ``timestamp`` and no column twice: one for each format the files ever had."""
+    found = [r.header for r in headers.where(F.col("header").rlike('(^|,)"?timestamp"?(,|$)')).select("header").distinct().collect()]
+    names = {header: next(csv.reader([header])) for header in found}
+    return sorted(h for h, n in names.items() if "timestamp" in n and len(set(n)) == len(n))
 
 
-def headed_files(lines: DataFrame) -> DataFrame:
-    """``source_file`` of the files whose first line is exactly the collector's header."""
-    return lines.where((F.col("line_no") == 1) & (F.col("line") == CSV_HEADER)).select("source_file").distinct()
+def split_lines(lines: DataFrame, headers: list[str] | None = None) -> DataFrame:
+    """Each line with its ``fields``, the offer columns as text; null unless it has as many CSV fields as the header.
 
+    Without ``headers`` every file has the collectors' own. Otherwise the
+    column ``header`` tells which of them a line's file has; fields are taken
+    by name, those it lacks are null and others are left out. All formats are
+    read in one pass.
+    """
+    def fields(header: str) -> Column:
+        names = next(csv.reader([header]))
+        schema = ", ".join(f"c{i} string" for i in range(len(names))) + ", _bad string"
+        parsed = F.from_csv("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'})
+        by_name = lambda p: F.struct(*[(p[f"c{names.index(c)}"] if c in names else F.lit(None).cast("string")).alias(c) for c in OFFER_COLUMNS])
+        own = F.get(F.transform(F.array(parsed), lambda p: F.when(p["_bad"].isNull(), by_name(p))), F.lit(0))
+        # The parser takes an empty line for one of empty fields.
+        return F.when(F.col("line").contains(","), own) if len(names) > 1 else own
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``fields`` as text; null unless the line has exactly the collector's 19 CSV fields."""
-    schema = ", ".join(f"`{c}` string" for c in OFFER_COLUMNS) + ", _bad string"
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'}
-    fields = lines.withColumn("fields", F.from_csv("line", schema, options))
-    # The parser takes an empty line for one of empty fields.
-    return fields.withColumn("fields", F.when(F.col("line").contains(",") & F.col("fields._bad").isNull(), F.col("fields")))
+    if not headers:
+        return lines.withColumn("fields", fields(CSV_HEADER))
+    return lines.withColumn("fields", F.coalesce(*[F.when(F.col("header") == h, fields(h)) for h in headers]))
 
 
 def typed_lines(split: DataFrame) -> DataFrame:
@@ -173,11 +175,3 @@ def relative_file_name(path_col):
     parts = F.split(path_col, "/")
     n = F.size(parts)
     return F.concat_ws("/", F.element_at(parts, n - 1), F.element_at(parts, n))
-
-
-def union_history(*frames: DataFrame) -> DataFrame:
-    """UNION ALL of history frames aligned by column name; missing columns become null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -87,3 +87,40 @@ def test_daily_tables_equal_full_builds_and_repeats_change_nothing(spark, data_r
     day = runs[0].run_date
     sizes = files.add_day(both.where(F.col("source_file").contains(str(day))), day, out)
     assert sizes == (runs[-1].history_lines, runs[-1].clean_rows, runs[-1].matched_pairs)
+
+
+def test_columns_are_aligned_by_name(spark, scratch):
+    short = "timestamp,machine_id,extra,num_gpus,geolocation"
+    stamp = "2026-01-10T10:00:00.000Z"
+    # Made up: dropped, moved and further columns, a broken line, a repeated header, and headers that are none.
+    changed = {
+        "c1/2026-01-10-asks.csv": [HEADER, line(0, 1, "0.5000"), ""],
+        "c1/2026-01-11-asks.csv": [short, f'{stamp},5,x,2,"Ohio, US"', short, f"{stamp},6", f'{stamp},7,x,n/a,NA', f'{stamp},8,x,1,"Ohio, US'],
+        "c1/2026-01-12-bids.csv": ["num_gpus,timestamp", f"4,{stamp}", "4,junk"],
+        "c1/2026-01-13-undefineds.csv": [short, f"{stamp},5,x,2,"],
+        "c1/2026-01-14-asks.csv": [f"{stamp},5,x,2,"],
+        "c1/2026-01-15-asks.csv": ["timestamp,id,id", f"{stamp},5,6"],
+        "c1/2026-01-16-asks.csv": ["Timestamp,id", f"{stamp},5"],
+    }
+    rows = [(name, i, text) for name, lines in changed.items() for i, text in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows + rows[:4] + [("c1/2026-01-17-asks.csv", 2, "no first line")], "source_file string, line_no bigint, line string")
+    lines.write.parquet(f"{scratch}/csv_archive.parquet")
+    got = {(r.source_file[3:13], r.line_no): (r.side, str(r.date), r.machine_id, r.num_gpus, r.geolocation)
+           for r in jobs.changed_csv_history(spark, scratch, target=f"{scratch}/out").collect()}
+    assert got == {("2026-01-10", 2): ("ask", "2026-02-01", 1, 1, "NA"), ("2026-01-11", 2): ("ask", "2026-01-10", 5, 2, "Ohio, US"),
+                   ("2026-01-11", 5): ("ask", "2026-01-10", 7, None, "NA"), ("2026-01-12", 2): ("bid", "2026-01-10", None, 4, None),
+                   ("2026-01-12", 3): ("bid", "None", None, 4, None), ("2026-01-11", 6): ("ask", "2026-01-10", 8, 1, "Ohio, US")}
+    bad = {(r.source_file[3:13], r.line_no) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    assert bad == {("2026-01-10", 3), ("2026-01-11", 4), ("2026-01-13", 2)}
+    assert {r.source_file[3:13] for r in spark.read.parquet(f"{scratch}/out/rejected_files").collect()} == {f"2026-01-{d}" for d in (14, 15, 16, 17)}
+
+
+def test_quarantined_lines_of_all_loads_stay(spark, data_root, scratch):
+    source = spark.read.parquet(f"{data_root}/odd/offer_snapshots.parquet")
+    source.write.parquet(f"{scratch}/a/offer_snapshots.parquet")
+    source.where("source_file NOT LIKE '%undefineds%'").write.parquet(f"{scratch}/b/offer_snapshots.parquet")
+    jobs.load_csv_history(spark, f"{scratch}/a", target=f"{scratch}/out")
+    before = spark.read.parquet(f"{scratch}/out/quarantine").count()
+    for folder in "ba":
+        jobs.load_csv_history(spark, f"{scratch}/{folder}", target=f"{scratch}/out")
+        assert spark.read.parquet(f"{scratch}/out/quarantine").count() == before > 0

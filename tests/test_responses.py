@@ -116,3 +116,22 @@ def test_ingest_matches_brute_force(spark, data_root):
     norm = lambda rs: sorted(tuple(r[c] for c in cols) for r in rs)
     assert len(got) == len(want)
     assert norm(got) == norm([{c: w[c] for c in cols} for w in want])
+
+
+def test_elements_that_are_no_objects_spoil_no_others(spark):
+    # Made-up bodies: stray elements, text after the object, a second object, an array instead of an object.
+    bodies = ['{"offers":[{"id":1},5,null,[2],{"id":3,"dph_total":"0.5"}]}', '{"offers":[{"id":1}]} x', '{"offers":[]},{"offers":[]}',
+              '[{"offers":[{"id":1}]}]', '{"offers":{"id":1}}', "null", "", '{"offers":[{"id":1}']
+    df = landed(spark, bodies)
+    rows = resp.flatten_responses(df).orderBy("request_id", "seq").collect()
+    assert [(r.request_id, r.seq, r.id, r.dph_total) for r in rows] == [(0, 0, 1, None), (0, 1, None, None), (0, 2, None, None), (0, 3, None, None), (0, 4, 3, None)]
+    outcome = [(r.outcome, r.offers) for r in resp.classify_responses(df).orderBy("request_id").collect()]
+    assert outcome == [("ok", 5), *[("failed", 0)] * 3, ("empty", 0), *[("failed", 0)] * 3]
+
+
+def test_a_good_body_is_parsed_once(spark, data_root):
+    responses = spark.read.parquet(f"{data_root}/odd/offer_responses.parquet")
+    for df in (resp.search_offers(resp.flatten_responses(responses)), resp.classify_responses(responses)):
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert sum("AS _bodies" in line for line in lines) == 1
+        assert not [line for line in lines if "Filter" in line and "from_json" in line]

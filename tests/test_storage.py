@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerscope.plans import tables
 from offerscope.runtime import count_files
-from offerscope.schema import OFFER_COLUMNS
+from offerscope.schema import OFFER_COLUMNS, OFFER_SCHEMA
 from offerscope.sources import export, snapshots as snap
 
 HEADER = ",".join(OFFER_COLUMNS)
@@ -47,8 +47,10 @@ def test_reordered_header_is_rejected(spark, scratch):
     cols = OFFER_COLUMNS[:]
     cols[4], cols[5] = cols[5], cols[4]
     write(f"{scratch}/c1/2026-02-01-asks.csv", ",".join(cols) + "\n" + LINES[0] + "\n")
-    with pytest.raises(Exception):
-        snap.read_csv_history(spark, f"{scratch}/c1/2026-02-01-asks.csv").collect()
+    rows = snap.read_csv_history(spark, f"{scratch}/c1/2026-02-01-asks.csv")
+    for query in (rows, rows.select("geolocation"), rows.groupBy().count()):  # also if it reads neither column
+        with pytest.raises(Exception, match="another header"):
+            query.collect()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -57,7 +59,8 @@ def test_export_round_trip(spark, data_root, scratch, folder):
     history = snap.load_history(rows)
     out = f"{scratch}/csv"
     export.write_history_csv(history, out)
-    back = spark.read.options(**snap.CSV_OPTIONS).schema(snap.OFFER_SCHEMA).csv(out)
+    dialect = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST", "nullValue": "", "timestampFormat": snap.ISO_TIME}
+    back = spark.read.options(**dialect).schema(OFFER_SCHEMA).csv(out)
     cols = [*OFFER_COLUMNS, "date", "side"]
     assert compare.same_rows(back.select(*cols), history.select(*cols))
     first = sorted(os.listdir(out))
