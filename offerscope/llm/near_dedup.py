@@ -5,31 +5,37 @@ The join works in the metric space of the sets, in regions that pivots span:
 1. A text with a partner shares most of its shingles with other texts, and so
    some of any large part of them. Counting the smallest hashes of each set
    leaves few texts; counting all shingles of these leaves near copies.
-2. Single shingles are the first pivots, rare ones before common ones. A text
-   goes to every pivot at which a partner may be, and overlapping regions form
-   one. Most regions hold a few texts, which are joined in one task.
-3. A larger region takes one of its texts as pivot. Texts within the distance
-   are linked through it. The rest are joined with those texts whose distance
-   from the pivot differs by no more than the threshold, as the triangle
-   inequality demands, in parts of bounded size.
+2. Almost all texts are at distance 1 from each other, so texts make no useful
+   pivots for the whole. Single shingles do, rare ones before common ones. A
+   text goes to every pivot at which a partner may be, given both sizes, and
+   overlapping regions form one.
+3. Within a region some texts are pivots. Each text is at home in the cell of
+   the nearest one, and a guest in those cells where, by the triangle
+   inequality, it may have a partner. Texts within the distance of a cell's
+   pivot are linked through it and not compared with each other. Cells split
+   again in the same way until few comparisons are left, which one task makes.
 
 Every step only leaves out pairs that can't be near, so no link is lost.
 Shingles are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from offerscope.llm.common import stored, utf8
+from offerscope.llm.common import columns, stored, utf8
 
-#: Shingles of a region that one task joins: some two thousand texts of usual length.
-REGION = 1_000_000
+#: Shingles that one task looks up to compare the texts of a cell: some five hundred texts of usual length with each other.
+LOOKUPS = 1 << 25
+#: Texts of a region that are its pivots, and texts placed around them by one task.
+PIVOTS, PLACED = 16, 1 << 13
 #: Part of a set, besides what partners may lack, of which some must be shared.
 SLACK = 16
 
@@ -82,29 +88,40 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def linked(sets: list[np.ndarray], percent: int, joined: np.ndarray | None = None) -> np.ndarray:
+def shared_with(one: np.ndarray, whole: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many shingles a set shares with each of the sets that lie in ``whole`` up to ``ends``."""
+    at = np.minimum(np.searchsorted(one, whole), len(one) - 1)
+    return np.diff(np.cumsum(np.r_[0, one[at] == whole])[np.r_[0, ends]])
+
+
+def linked(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> np.ndarray:
     """For each set the first one of its component.
 
-    ``joined`` marks sets known to be in one component; the others are compared
-    with all. Without it, the first set is the pivot that finds those.
+    Two sets with a common bit in ``apart`` aren't compared: their link, if
+    there is one, is found elsewhere.
     """
+    order = np.argsort([len(s) for s in sets], kind="stable")  # partners are of similar size, so they lie together
+    sets, apart = [sets[i] for i in order], apart[order]
     n = np.array([len(s) for s in sets])
     whole, ends = np.concatenate(sets), np.cumsum(n)
+    first, after = np.searchsorted(n * 100, n * percent), np.searchsorted(n * percent, n * 100, "right")
     root = np.arange(len(sets))
-
-    def near(i: int) -> np.ndarray:
-        at = np.minimum(np.searchsorted(sets[i], whole), n[i] - 1)
-        both = np.diff(np.cumsum(np.r_[0, sets[i][at] == whole])[np.r_[0, ends]])
-        return 100 * both >= percent * (n + n[i] - both)
-
-    if joined is None:
-        joined = near(0)
-    if joined.any():
-        root[joined] = np.flatnonzero(joined)[0]
-    for i in np.flatnonzero(~joined):
-        met = np.unique(np.r_[root[near(i)], root[i]])
-        root[np.isin(root, met)] = met[0]
-    return root
+    # Of each pair to compare, one set lacks the most common bit.
+    common = max((1 << b for b in range(63)), key=lambda b: np.count_nonzero(apart & b))
+    for i in np.flatnonzero(apart & common == 0):
+        lo, hi = first[i], after[i]
+        if (root[lo:hi] == root[i]).all():
+            continue
+        start = ends[lo] - n[lo]
+        both = shared_with(sets[i], whole[start:ends[hi - 1]], ends[lo:hi] - start)
+        near = (100 * both >= percent * (n[lo:hi] + n[i] - both)) & (apart[lo:hi] & apart[i] == 0)
+        met = np.unique(np.r_[root[lo:hi][near], root[i]])
+        if len(met) > 1:
+            root[np.isin(root, met)] = met[0]
+    least, out = np.full(len(root), len(root)), np.empty_like(root)
+    np.minimum.at(least, root, order)
+    out[order] = least[root]
+    return out
 
 
 def shared_widely(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -143,63 +160,130 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
     rows = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
     often = rows.groupBy("hash").agg(F.count("*").alias("often")).filter("often > 1")
     least = least_shared(F.col("n"), percent)
+    # What a set shares with partners that aren't smaller.
+    least_upwards = F.ceil(F.col("n") * (2 * percent) / (100 + percent) - 1e-6)
     rare_first = F.sort_array(F.collect_list(F.struct("often", "hash")))
-    # A set must meet its partners among its n - least + 1 rarest shingles; those that no other has come first.
+    # Partners meet among the rarest shingles of both; those that no other set has come first. The more they have
+    # to share, the fewer these are, and fewest for the smaller one.
     own = (rows.join(often, "hash").groupBy("id", "n").agg(rare_first.alias("rare")).filter(F.size("rare") >= least)
-           .select("id", F.explode(F.slice("rare", 1, (F.size("rare") - least + 1).cast("int"))["hash"]).alias("hash")))
-    own = stored(own, "pivots")
-    first = own.groupBy("hash").agg(F.min("id").alias("first"))
+           .select("id", (F.size("rare") - least_upwards).alias("smaller"), F.posexplode(F.slice("rare", 1, (F.size("rare") - least + 1).cast("int"))["hash"]).alias("at", "hash")))
+    own = stored(own.select("id", "hash", (F.col("at") <= F.col("smaller")).alias("smaller")), "pivots")
+    first = own.filter("smaller").groupBy("hash").agg(F.min("id").alias("first"))
     found = components(own.join(first, "hash").select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = found.union(found.select("root", "root").distinct())
     return sets.join(found.withColumnRenamed("root", "region"), "id")
 
 
-def join_parts(parts: DataFrame, percent: int) -> DataFrame:
-    """Join each row's ``members`` (id, shingles, joined): edges ``a``, ``b`` that connect what is linked."""
+def compare(cells: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect what is linked within each ``cell`` of few texts (``id``, ``shingles``, ``apart``)."""
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for i in range(batch.num_rows):
                 members = batch.column("members")[i].values
-                ids, known = members.field("id").to_pylist(), members.field("joined")
-                sets = [s.values.to_numpy().view(np.uint64) for s in members.field("shingles")]
-                root = linked(sets, percent, None if known.null_count else known.to_numpy(zero_copy_only=False).astype(bool))
+                ids = members.field("id").to_pylist()
+                root = linked([s.values.to_numpy().view(np.uint64) for s in members.field("shingles")], percent, members.field("apart").to_numpy())
                 a += ids
                 b += [ids[r] for r in root]
             kind = batch.schema.field("members").type.value_type.field("id").type
             yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
 
-    kind = parts.schema["members"].dataType.elementType["id"].dataType.simpleString()
-    return parts.select("members").mapInArrow(joined, f"a {kind}, b {kind}").filter("a != b")
-
-
-def members(joined: Column) -> Column:
-    """The rows of a part by id, with whether each is known to be joined to the others so marked (null: not known)."""
-    return F.sort_array(F.collect_list(F.struct("id", "shingles", joined.cast("boolean").alias("joined")))).alias("members")
-
-
-def join_large(sets: DataFrame, percent: int, most: int) -> DataFrame:
-    """Edges that connect what is linked in regions of any size: through a pivot, then in parts of some ``most`` shingles."""
-    pivots = sets.groupBy("region").agg(F.min_by("shingles", "id").alias("pivot"), F.min("id").alias("pivot_id"))
-    both = F.size(F.array_intersect("shingles", "pivot"))
-    union = F.size("shingles") + F.size("pivot") - both
-    # Distances in rings as wide as the threshold: near texts lie in the same ring or the next.
-    ring = F.floor((union - both) * 100 / (union * (100 - percent) + 1e-9)).cast("int")
-    placed = stored(sets.join(pivots, "region").select("region", "pivot_id", "id", "shingles", ring.alias("ring"), (100 * both >= percent * union).alias("core")), "rings")
-    through = placed.filter("core").select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
-    # Texts beyond the core are compared with all texts of their own and the neighbouring rings.
-    asking = placed.filter("not core").select("region", "id", "shingles", "ring")
-    around = placed.select("region", "id", "shingles", "core", F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)).alias("ring"))
-    salts = lambda df, name: df.groupBy("region", "ring").agg(F.ceil(F.sum(F.size("shingles")) * 2 / most).cast("int").alias(name))
-    split = salts(asking, "askers").join(salts(around, "others"), ["region", "ring"])
-    salt = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    sides = (asking.join(split, ["region", "ring"]).select("region", "ring", salt(F.col("askers")).alias("asker"), each("others").alias("other"), "id", "shingles", F.lit(False).alias("core"))
-             .union(around.join(split, ["region", "ring"]).select("region", "ring", each("askers").alias("asker"), salt(F.col("others")).alias("other"), "id", "shingles", "core")))
-    return through.union(join_parts(sides.groupBy("region", "ring", "asker", "other").agg(members(F.col("core"))), percent))
-
-
-def near_copies(docs: DataFrame, percent: int = 80, most: int = REGION, id: str = "doc_id", text: str = "text") -> DataFrame:
+    kind = cells.schema["id"].dataType.simpleString()
+    members = cells.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("id", "shingles", "apart"))).alias("members"))
+    return members.select("members").mapInArrow(joined, f"a {kind}, b {kind}").filter("a != b")
+
+
+def split(cells: DataFrame, percent: int, level: int) -> DataFrame:
+    """Split each cell (``texts``: its size) around pivots of its own.
+
+    Returns ``cell``, ``id``, ``shingles`` and ``apart``, with a bit for guests
+    of the new cell and one for texts linked to its pivot, and ``pivot`` for
+    these. A pair is near its cells' borders by at most the distance ``r`` on
+    either side, so a guest is at most ``2 r`` further from the pivot than from
+    its own; being a guest in the earlier of two cells is enough.
+    """
+    reach = 1 - percent / 100
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, pivots = None, []
+        for batch in batches:
+            rows = []
+            for i, (cell, salt, id, apart, pivot) in enumerate(columns(batch, "cell", "salt", "id", "apart", "is_pivot")):
+                shingles = batch.column("shingles")[i].values.to_numpy().view(np.uint64)
+                if (cell, salt) != now:
+                    now, pivots, whole = (cell, salt), [], None
+                if pivot:  # a cell's pivots come before its texts
+                    pivots.append((id, shingles))
+                    continue
+                if whole is None:
+                    n = np.array([len(p) for _, p in pivots])
+                    whole, ends = np.concatenate([p for _, p in pivots]), np.cumsum(n)
+                both = shared_with(shingles, whole, ends)
+                union = n + len(shingles) - both
+                distance, core = 1 - both / union, 100 * both >= percent * union
+                home = int(np.argmin(distance))
+                for c in np.flatnonzero(distance[:home + 1] <= distance[home] + 2 * reach + 1e-9).tolist():
+                    rows.append((i, f"{cell}.{c}", apart | (c != home) << 2 * level | int(core[c]) << 2 * level + 1, pivots[c][0] if core[c] else None))
+            took = batch.take(pa.array([r[0] for r in rows], pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[1] for r in rows], pa.string()), took.column("id"), took.column("shingles"), pa.array([r[2] for r in rows], pa.int64()),
+                 pa.array([r[3] for r in rows], batch.schema.field("id").type)], ["cell", "id", "shingles", "apart", "pivot"])
+
+    salts = F.ceil(F.col("texts") / PLACED).cast("int")
+    texts = cells.withColumn("salt", F.pmod(F.xxhash64("id"), salts).cast("int")).withColumn("is_pivot", F.lit(False))
+    chosen = cells.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id", F.lit(level)), "id"))).filter(F.col("rank") <= PIVOTS)
+    pivots = chosen.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).withColumn("is_pivot", F.lit(True))
+    names = ["cell", "salt", "id", "shingles", "apart", "is_pivot"]
+    kind = cells.schema["id"].dataType.simpleString()
+    return (texts.select(names).union(pivots.select(names)).repartition("cell", "salt").sortWithinPartitions("cell", "salt", F.desc("is_pivot"), "id")
+            .mapInArrow(placed, f"cell string, id {kind}, shingles array<long>, apart long, pivot {kind}"))
+
+
+def in_blocks(cells: DataFrame, most: int) -> DataFrame:
+    """Cells that no pivot splits, as smaller ones that hold two blocks of texts each, every pair of blocks once."""
+    blocks = F.ceil(2 * F.sqrt(F.col("lookups") / most)).cast("int")
+    own = cells.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    each = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Texts of one block meet in the cell of the block with itself only.
+    mark = F.when(F.col("own") < F.col("other"), 1 << 61).when(F.col("own") > F.col("other"), 1 << 62).otherwise(0)
+    return each.select(F.concat_ws(".", "cell", F.lit("b"), F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                       "id", "shingles", F.col("apart").bitwiseOR(mark.cast("long")).alias("apart"))
+
+
+def region_links(sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """For each set linked within its ``region`` its ``id`` and ``root``, the smallest id that links lead to.
+
+    Regions are split until a task looks up at most some ``most`` shingles.
+    """
+    cells = sets.select(F.col("region").cast("string").alias("cell"), "id", "shingles", F.lit(0).cast("long").alias("apart"))
+    before, edges, level = None, [], 0
+    while True:
+        # Of two guests, or two texts linked to the pivot, neither looks the other up. Where all texts have a bit in common, nothing is left to do.
+        bits = [F.count_if(F.col("apart").bitwiseAND(1 << bit) == 0) for bit in (2 * level - 2, 2 * level - 1) if level]
+        sizes = (cells.groupBy("cell").agg(F.count("*").alias("texts"), F.least(F.count("*"), F.count("*"), *bits).alias("asking"),
+                                           F.sum(F.size("shingles")).cast("double").alias("total"), F.bit_and("apart").alias("alike"))
+                 .filter("texts > 1 AND alike = 0").select("cell", "texts", (F.col("asking") * F.col("total")).alias("lookups")))
+        firm = F.lit(False)
+        if before is not None:  # a split that spared too little isn't tried again
+            sizes = sizes.withColumn("parent", F.regexp_replace("cell", r"\.\d+$", "")).join(before, "parent")
+            firm = F.sum("lookups").over(Window.partitionBy("parent")) > F.col("before") * (0.7 if level < 30 else 0)
+        sizes = stored(sizes.withColumn("firm", firm).select("cell", "texts", "lookups", F.when(F.col("lookups") <= most, "few").when(F.col("firm"), "firm").otherwise("many").alias("kind")), "cells")
+        kinds = {r.kind for r in sizes.select("kind").distinct().collect()}
+        sized = cells.join(sizes, "cell")
+        edges.append(compare(sized.filter("kind = 'few'"), percent))
+        if "firm" in kinds:
+            edges.append(compare(in_blocks(sized.filter("kind = 'firm'"), most), percent))
+        if "many" not in kinds:
+            break
+        parts = stored(split(sized.filter("kind = 'many'"), percent, level), "cells")
+        edges.append(parts.filter("pivot IS NOT NULL").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+        before = sizes.filter("kind = 'many'").select(F.col("cell").alias("parent"), F.col("lookups").alias("before"))
+        cells, level = parts.drop("pivot"), level + 1
+    whole = edges[0].toDF("id", "root")  # regions that one task joined
+    return whole.union(components(reduce(DataFrame.union, edges[1:]))) if level else whole
+
+
+def near_copies(docs: DataFrame, percent: int = 80, most: int = LOOKUPS, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of near copies: the id column, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Texts are lower-cased (A to Z) and split at white space. A text's set holds
@@ -220,15 +304,10 @@ def near_copies(docs: DataFrame, percent: int = 80, most: int = REGION, id: str
     kind = docs.schema[id].dataType.simpleString()
     sets = stored(rows.join(candidates, "id").mapInArrow(whole, f"id {kind}, shingles array<long>"), "sets")
     placed = stored(regions(sets, percent), "regions")
-    sizes = placed.groupBy("region").agg(F.sum(F.size("shingles")).alias("total"))
-    small = placed.join(sizes.filter(F.col("total") <= most), "region")
-    edges = join_parts(small.groupBy("region").agg(members(F.lit(None))), percent)
-    large = placed.join(sizes.filter(F.col("total") > most), "region").drop("total")
-    if not large.isEmpty():
-        edges = edges.union(components(join_large(large, percent, most)).select("id", "root"))
+    edges = region_links(placed, percent, most)
 
     # Equal sets are one group; its smallest id stands for it above.
     first = keyed.filter("n > 0").groupBy("key").agg(F.min("id").alias("first"))
-    roots = first.join(edges.select(F.col("a").alias("first"), F.col("b").alias("root")), "first", "left").select("key", F.coalesce("root", "first").alias("root"))
+    roots = first.join(edges.select(F.col("id").alias("first"), "root"), "first", "left").select("key", F.coalesce("root", "first").alias("root"))
     found = keyed.join(roots, "key", "left").withColumn("root", F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("id")))
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.col("root").alias("component_id"))

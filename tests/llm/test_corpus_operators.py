@@ -44,7 +44,7 @@ def varied_texts() -> dict[int, str | None]:
     return dict(zip(order, texts))
 
 
-@pytest.mark.parametrize("most", [near_dedup.REGION, 300])
+@pytest.mark.parametrize("most", [near_dedup.LOOKUPS, 3000])
 def test_near_copies_equal_all_pairs(spark, most):
     texts = varied_texts()
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, root int").repartition(4)
@@ -52,6 +52,35 @@ def test_near_copies_equal_all_pairs(spark, most):
     assert found == grouped(texts)
 
 
+@pytest.mark.parametrize("most", [20_000, 2000])
+def test_dense_groups_split_without_losing_links(spark, most):
+    # Made-up texts: every group drifts away from its first text, so that its ends are no longer near.
+    random.seed(8)
+    texts: dict[int, str | None] = {}
+    for g in range(3):
+        words = [f"g{g}w{i}" for i in range(60)]
+        for _ in range(50):
+            if random.random() < 0.3:
+                words[random.randrange(60)] = f"n{random.random()}"
+            own = list(words)
+            for _ in range(random.randrange(3)):
+                own[random.randrange(60)] = f"x{random.random()}"
+            texts[len(texts)] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_copies(docs, most=most).collect()}
+    assert found == grouped(texts)
+
+
+def test_filled_in_templates_arent_compared(spark, monkeypatch):
+    # Made-up product pages: one long template, a few words of their own, no near copies.
+    template = " ".join(f"t{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, template + " " + " ".join(f"u{i}_{j}" for j in range(15))) for i in range(500)], "doc_id long, text string")
+    compared = []
+    monkeypatch.setattr(near_dedup, "region_links", lambda sets, *rest: compared.append(sets.count()) or sets.selectExpr("id", "id AS root").limit(0))
+    assert near_dedup.near_copies(docs).filter("component_id = doc_id").count() == 500
+    assert compared == [0]
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (205, 201), (205, 203)]
     found = {r.id: r.root for r in near_dedup.components(spark.createDataFrame(edges, "a long, b long")).collect()}
