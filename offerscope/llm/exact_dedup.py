@@ -80,7 +80,7 @@ class OwnerTrie:
         top = self.root
         while len(top.next) == 1 and not (only := next(iter(top.next.values()))).file and only.next:
             top = only
-        sizes = {k: sum(len(t) + 200 for t, _, _ in walk(x)) for k, x in top.next.items() if x.file is None}
+        sizes = {k: weight(x) for k, x in top.next.items() if x.file is None}
         if not sizes:
             return
         node = top.next[max(sizes, key=sizes.get)]
@@ -91,7 +91,7 @@ class OwnerTrie:
             for text, owner, count in dumped(older):
                 pickle.dump((before[len(node.label):] + text, owner, count), file)
         node.next, node.owner, node.count, node.file = {}, None, 0, file
-        self.held -= sizes[max(sizes, key=sizes.get)]
+        self.held -= max(sizes.values()) - len(node.label) - 200  # the node itself stays
 
     def entries(self) -> Iterator[tuple[bytes, object, int]]:
         """Every text with its owner and count; the trie is used up."""
@@ -106,6 +106,16 @@ class OwnerTrie:
                 yield before + text, owner, count
 
 
+def weight(node: Node) -> int:
+    """Bytes that a subtree holds in memory, as ``add`` counts them: every label once."""
+    total, stack = 0, [node]
+    while stack:
+        node = stack.pop()
+        total += len(node.label) + 200
+        stack.extend(node.next.values())
+    return total
+
+
 def dumped(file) -> Iterator[tuple[bytes, object, int]]:
     """The entries of a spilled subtree; its file is closed, which deletes it."""
     file.seek(0)

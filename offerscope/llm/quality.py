@@ -59,6 +59,8 @@ class Discriminant:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Posterior of class 1 for rows of statistics."""
+        if not self.classes:
+            return np.full(len(x), 0.5)
         bad, good = (at - 0.5 * (((x - mean) @ whiten.T) ** 2).sum(1) for mean, whiten, at in self.classes)
         return 1 / (1 + np.exp(np.clip(bad - good, -500, 500)))
 
@@ -79,7 +81,7 @@ def fit(labelled: DataFrame, pooled: float = 0.9, diagonal: float = 0.01) -> Dis
 
     Spark sums the moments of every labelled row. ``pooled`` is the weight of
     the covariance of both classes in that of each, ``diagonal`` that of its
-    own diagonal. Both classes must occur.
+    own diagonal. Without texts of both classes every score is 0.5.
     """
     pairs = [(i, j) for i in range(WIDTH) for j in range(i, WIDTH)]
     x = F.col("x")
@@ -87,7 +89,7 @@ def fit(labelled: DataFrame, pooled: float = 0.9, diagonal: float = 0.01) -> Dis
             .agg(F.count("*").alias("n"), F.array(*(F.sum(x[i]) for i in range(WIDTH))).alias("one"),
                  F.array(*(F.sum(x[i] * x[j]) for i, j in pairs)).alias("two")).collect())
     if len(sums) < 2:
-        raise ValueError("labelled texts of both classes are needed")
+        return Discriminant(())
     total, parts = sum(r.n for r in sums), []
     for r in sorted(sums, key=lambda r: r.label):
         mean, cov = np.array(r.one) / r.n, np.zeros((WIDTH, WIDTH))
@@ -107,7 +109,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     """Score every text by a model of the labelled ones: the id column and ``score`` (0 to 1, higher is better).
 
     ``labels`` has the id column and a 0/1 label for some texts. Only the text
-    decides a score; equal texts have equal scores, empty ones too.
+    decides a score; equal texts have equal scores, empty ones too. Without
+    labelled texts of both classes every score is 0.5. Repeated rows stay.
     """
     measured = stored(document_statistics(docs, id, text), "statistics")
     model = fit(measured.join(labels.select(labels[id].alias("id"), labels[label].alias("label")), "id"))
@@ -126,6 +129,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, id: s
 
     Texts are measured again rather than joined with their scores: they don't
     move between executors then, and rows that share an id are told apart.
+    Without labelled texts of both classes all rows stay (if ``least`` <= 0.5).
     """
     measured = stored(document_statistics(docs, id, text), "statistics")
     model = fit(measured.join(labels.select(labels[id].alias("id"), labels[label].alias("label")), "id"))

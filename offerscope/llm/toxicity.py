@@ -153,11 +153,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope[0] * margin + self.slope[1], -500, 500)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS, cost: float = 1.0) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS, cost: float = 1.0) -> ToxicityModel | None:
     """Fit on ``docs`` (id, text as bytes) with ``labels`` (id, label 0 or 1).
 
     At most about ``sample`` labelled texts are used, picked by a hash of their
-    id. Both classes must occur among them.
+    id. Without both classes among them there is no model.
     """
     labels = labels.filter(F.col("label").isin(0, 1))
     share = min(1.0, sample / max(1, labels.count()))
@@ -173,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: int
     counts = stored(known.mapInArrow(seen, "word string, label int").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")), "words")
     whole = counts.filter("word = ''").first()
     if whole is None or whole.toxic in (0, whole.n):
-        raise ValueError("labelled texts of both classes are needed")
+        return None
     bad, good, p = whole.toxic, whole.n - whole.toxic, F.col("n") / whole.n
     apart = (F.col("toxic") / bad - (F.col("n") - F.col("toxic")) / good) / F.sqrt(p * (1 - p) + 1e-9)
     best = counts.filter("length(word) > 2").orderBy(apart.desc(), "word").limit(landmarks).collect()
@@ -205,13 +205,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text
 
     ``labels`` has the id column and a 0/1 label for some texts. Null counts as
     empty; texts without letters get the score of a text without insults.
+    Without labelled texts of both classes nothing is known to be toxic, and
+    every score is 0. Words are scored one by one, so texts may have any length.
     """
     rows = docs.select(docs[id].alias("id"), utf8(text).alias("text"))
     model = fit(rows, labels.select(labels[id].alias("id"), labels[label].alias("label")), **options)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(model.score(batch.column("text").to_pylist()))], ["id", "score"])
+            score = model.score(batch.column("text").to_pylist()) if model else np.zeros(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score)], ["id", "score"])
 
     kind = docs.schema[id].dataType.simpleString()
     return rows.mapInArrow(scored, f"id {kind}, score double").withColumnRenamed("id", id)

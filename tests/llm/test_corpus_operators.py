@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from offerscope.llm import mixing, near_dedup, toxicity
+from offerscope.llm import mixing, near_dedup, quality, toxicity
 
 
 def grouped(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
@@ -131,6 +131,26 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert min(scores[-1 - i] for i in range(3)) > 0.5 > scores[-4] > 2 * max(scores[-1 - i] for i in range(4, 7))
 
 
+def test_classifiers_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, "some text"), (2, None)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for labels in (none, spark.createDataFrame([(1, 1, 0)], none.schema)):
+        assert [r.score for r in quality.quality_scores(docs, labels).collect()] == [0.5] * 3
+        assert [r.score for r in toxicity.toxicity_scores(docs, labels).collect()] == [0.0] * 3
+        assert quality.good_documents(docs, labels).count() == 3
+        assert quality.quality_scores(docs.limit(0), labels).count() == toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_pipeline_on_repeated_rows_and_on_none(spark, scratch):
+    # Made-up corpus: every row twice, a null text among them.
+    rows = [(i, f"text {i} " * 9 if i else None, "en", "web", 5) for i in range(5)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, scratch).collect()) == [0, 1, 2, 3, 4]
+    docs.limit(0).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder, rows = f"{data_root}/sf0.001", []
     docs = spark.read.parquet(f"{folder}/documents.parquet")

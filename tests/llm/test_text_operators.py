@@ -75,6 +75,15 @@ def test_repetition_measures(spark):
     assert (rows[3].n_words, rows[3].n_symbols, rows[3].n_dup_lines) == (7, 2, 1)
 
 
+def test_trie_stays_near_its_limit_with_shared_beginnings():
+    trie = exact_dedup.OwnerTrie(exact_dedup.later, 20_000)
+    for i in range(3000):
+        trie.add(b"the same long beginning " * 20 + b"%d" % (i * 7919 % 3000), i, 1)
+        assert 0 <= trie.held <= 20_000 + 1000
+    assert trie.held == exact_dedup.weight(trie.root) - 200
+    assert len(list(trie.entries())) == 3000
+
+
 def test_trie_with_spilled_subtrees_equals_a_dictionary():
     random.seed(5)
     for held in (500, 3000, 1 << 40):
