@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` run in order, each on all rows that the one before kept. Every stage
-but the last returns the columns of the documents table.
+but the last returns the columns of the documents table. A null text counts as
+empty, rows that repeat a document are copies of it, and an empty table gives
+empty results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the latest of each group of equal texts."""
+    """Keep the latest of each group of equal texts, once if its row is repeated."""
     prepare(spark)
-    return docs.join(exact_copies(docs, keep="largest").filter("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = exact_copies(docs, keep="largest").filter("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
