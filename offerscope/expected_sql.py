@@ -690,6 +690,28 @@ SELECT * FROM o WHERE NOT EXISTS (
       <> (o.dph_total, o.cpu_cores, o.cpu_ram, o.inet_up, o.inet_down, o.reliability2))
 """
 
+MARKET_UTILIZATION = "WITH " + CLEAN + """,
+seen AS (SELECT *, lead(ts) OVER m AS next_ts, lead(id) OVER m AS next_id FROM clean
+         WHERE side = 'ask' AND num_gpus = 1 AND machine_id IS NOT NULL AND id IS NOT NULL WINDOW m AS (PARTITION BY machine_id ORDER BY ts)),
+minutes AS (SELECT date_trunc('hour', minute) AS hour, id <> next_id AS rented, coalesce(dph_total, 0) AS price
+            FROM (SELECT *, unnest(range(ts, next_ts, INTERVAL 1 MINUTE)) AS minute FROM seen WHERE next_ts IS NOT NULL))
+SELECT hour, count(*) FILTER (rented) / 60 AS rented_hours, count(*) FILTER (NOT rented) / 60 AS idle_hours,
+       count(*) FILTER (rented) / count(*) AS utilization, coalesce(sum(price) FILTER (rented), 0) / 60 AS paid FROM minutes GROUP BY hour
+"""
+
+QUOTE_MARKET_RANK = "WITH " + CLEAN + """,
+market AS (SELECT ts, num_gpus, price_per_gpu FROM clean WHERE side = 'ask' AND price_per_gpu IS NOT NULL),
+quotes AS (SELECT quote_id, CASE WHEN q.dph_total > 0 AND q.num_gpus > 0 THEN q.dph_total / q.num_gpus END AS own, num_gpus,
+                  (SELECT max(ts) FROM market m WHERE m.num_gpus = q.num_gpus AND m.ts <= q.listed_at) AS snapshot_ts FROM machine_quotes q)
+SELECT quote_id, any_value(own) AS price_per_gpu, q.snapshot_ts, count(m.ts) AS offers,
+       CASE WHEN any_value(own) IS NOT NULL THEN count(*) FILTER (m.price_per_gpu < own) END AS cheaper, median(m.price_per_gpu) AS market_median
+FROM quotes q LEFT JOIN market m ON m.ts = q.snapshot_ts AND m.num_gpus = q.num_gpus GROUP BY quote_id, q.snapshot_ts
+"""
+
+BUNDLE_SIZES = "WITH " + CLEAN + """
+SELECT DISTINCT num_gpus FROM clean WHERE side = 'ask'
+"""
+
 QUERIES: dict[str, str] = {
     "host_lifetimes": HOST_LIFETIMES,
     "market_price_index": MARKET_PRICE_INDEX,
@@ -759,4 +781,7 @@ QUERIES: dict[str, str] = {
     "matched_pairs_table": MATCHED_PAIRS_TABLE,
     "export_history_csv": EXPORT_HISTORY_CSV,
     "bundle_price_distribution": BUNDLE_PRICE_DISTRIBUTION,
+    "market_utilization": MARKET_UTILIZATION,
+    "quote_market_rank": QUOTE_MARKET_RANK,
+    "bundle_sizes": BUNDLE_SIZES,
 }

@@ -393,6 +393,19 @@ def rental_rate_by_price(spark, base, tables=None):
     return renting.rental_rate_by_price(_clean(spark, base, tables))
 
 
+def market_utilization(spark, base, tables=None):
+    return renting.market_utilization(_clean(spark, base, tables))
+
+
+def quote_market_rank(spark, base, tables=None):
+    return renting.quote_market_rank(_clean(spark, base, tables), read(spark, base, "machine_quotes"))
+
+
+def bundle_sizes(spark, base, tables=None):
+    """Bundle sizes that the ask side lists."""
+    return cleaning.bundle_sizes(_clean(spark, base, tables))
+
+
 def spot_bid_backtest(spark, base):
     return renting.spot_bid_backtest(_sided(spark, base))
 

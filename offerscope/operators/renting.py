@@ -135,3 +135,58 @@ def spot_bid_backtest(lines: DataFrame, bids=BIDS) -> DataFrame:
         total(~F.col("ends") & (F.col("later") > F.col("max_bid_cents"))).alias("outbid"),
         total(~F.col("ends") & F.col("later").isNull()).alias("taken"),
     )
+
+
+def market_utilization(clean: DataFrame) -> DataFrame:
+    """Per UTC hour: machine hours rented and idle of single-GPU asks, the rented share, and dollars paid.
+
+    An offer gets another id when its machine comes back from a rental. So the
+    time between two sightings of a machine was rented if the ids differ, and
+    idle if not; it is split at the hours. Renters pay the price last seen.
+    """
+    seen = single_gpu(clean).where("side = 'ask' AND machine_id IS NOT NULL AND id IS NOT NULL")
+    later = Window.partitionBy("machine_id").orderBy("ts")
+    spans = seen.select("ts", "id", F.coalesce("dph_total", F.lit(0.0)).alias("price"), F.lead("ts").over(later).alias("end"), F.lead("id").over(later).alias("next_id"))
+    hours = F.sequence(F.date_trunc("hour", "ts"), F.date_trunc("hour", "end"), F.expr("INTERVAL 1 HOUR"))
+    split = spans.where("end IS NOT NULL").withColumn("hour", F.explode(hours))
+    inside = F.least(F.unix_seconds("end"), F.unix_seconds("hour") + 3600) - F.greatest(F.unix_seconds("ts"), F.unix_seconds("hour"))
+    rented, idle = (F.sum(F.when(c, F.col("seconds")).otherwise(0)) / 3600 for c in (F.col("id") != F.col("next_id"), F.col("id") == F.col("next_id")))
+    paid = F.sum(F.when(F.col("id") != F.col("next_id"), F.col("seconds") * F.col("price")).otherwise(0)) / 3600
+    return (split.withColumn("seconds", inside).where("seconds > 0").groupBy("hour")
+            .agg(rented.alias("rented_hours"), idle.alias("idle_hours"), paid.alias("paid"))
+            .select("hour", "rented_hours", "idle_hours", (F.col("rented_hours") / (F.col("rented_hours") + F.col("idle_hours"))).alias("utilization"), "paid"))
+
+
+def latest_snapshots(snapshots: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Quotes (``quote_id``, ``num_gpus``, ``listed_at``) with ``snapshot_ts``, the latest snapshot of their size so far.
+
+    Snapshots and quotes are put in order within each day; what earlier days
+    left comes from a table of one row per size and day.
+    """
+    none = F.lit(None).cast("long")
+    events = snapshots.select("num_gpus", F.col("ts").alias("at"), "ts", none.alias("quote_id")).unionByName(
+        quotes.select("num_gpus", F.col("listed_at").alias("at"), F.lit(None).cast("timestamp").alias("ts"), "quote_id")).withColumn("day", F.to_date("at"))
+    days = events.groupBy("num_gpus", "day").agg(F.max("ts").alias("last"))
+    earlier = Window.partitionBy("num_gpus").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("num_gpus", "day", F.max("last").over(earlier).alias("earlier"))
+    so_far = Window.partitionBy("num_gpus", "day").orderBy("at")  # by range: a snapshot of the same instant counts
+    placed = events.withColumn("today", F.max("ts").over(so_far)).where("quote_id IS NOT NULL").join(days, ["num_gpus", "day"])
+    return placed.select("quote_id", "num_gpus", F.coalesce("today", "earlier").alias("snapshot_ts"))
+
+
+def quote_market_rank(clean: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Where each quoted price stands among the asks of its size in the latest snapshot before it.
+
+    ``offers`` counts these asks, ``cheaper`` those below the quote's price per
+    GPU; the median is exact. Each snapshot is gathered once for all quotes.
+    """
+    market = clean.where("side = 'ask' AND price_per_gpu IS NOT NULL").select("num_gpus", "ts", "price_per_gpu")
+    wanted = latest_snapshots(market.select("num_gpus", "ts").distinct(), quotes.where("num_gpus IS NOT NULL")).where("snapshot_ts IS NOT NULL")
+    snapshots = (market.withColumnRenamed("ts", "snapshot_ts").join(wanted.select("num_gpus", "snapshot_ts").distinct(), ["num_gpus", "snapshot_ts"], "left_semi")
+                 .groupBy("num_gpus", "snapshot_ts").agg(F.collect_list("price_per_gpu").alias("prices"), F.percentile("price_per_gpu", 0.5).alias("market_median")))
+    found = wanted.join(snapshots, ["num_gpus", "snapshot_ts"]).drop("num_gpus")
+    own = F.when((F.col("dph_total") > 0) & (F.col("num_gpus") > 0), F.col("dph_total") / F.col("num_gpus"))
+    ranked = quotes.select("quote_id", own.alias("own")).join(found, "quote_id", "left")
+    below = F.size(F.filter(F.coalesce("prices", F.array().cast("array<double>")), lambda p: p < F.col("own")))
+    return ranked.select("quote_id", F.col("own").alias("price_per_gpu"), "snapshot_ts", F.coalesce(F.size("prices"), F.lit(0)).cast("long").alias("offers"),
+                         F.when(F.col("own").isNotNull(), below).cast("long").alias("cheaper"), "market_median")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from offerscope.plans.tables import append_new_keys
-from offerscope.runtime import is_file
+from offerscope.runtime import ensure_checkpoint_dir, is_file
 from offerscope.sources.responses import ingest_responses
 
 RESPONSE_SCHEMA = T.StructType([
@@ -39,15 +39,6 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def append_responses(batch: DataFrame, history_path: str) -> DataFrame:
-    """Ingest one micro-batch of landed rows into the history; returns the micro-batch's rows."""
-    rows = ingest_responses(batch)
-    # Copies of a delivery share their request time: only existing rows in
-    # the micro-batch's time range can hold its keys.
-    append_new_keys(rows, history_path, HISTORY_KEY, range_column="timestamp")
-    return rows
-
-
 def start_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint_path: str,
                  trigger: str = "availableNow", on_batch=None, max_files_per_trigger: int | None = None):
     """Start the ingest stream; ``trigger`` is 'availableNow' or a processing interval like '5 minutes'.
@@ -58,7 +49,13 @@ def start_ingest(spark: SparkSession, landing_path: str, history_path: str, chec
     last committed micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = append_responses(batch, history_path)
+        rows = ingest_responses(batch)
+        if on_batch is not None:
+            ensure_checkpoint_dir(spark)
+            rows = rows.checkpoint()  # the history and every view read them
+        # Copies of a delivery share their request time: only existing rows in
+        # the micro-batch's time range can hold its keys.
+        append_new_keys(rows, history_path, HISTORY_KEY, range_column="timestamp")
         if on_batch is not None:
             on_batch(rows, batch_id)
 

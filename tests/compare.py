@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("offer_snapshots", "offer_responses", "collector_log")
+TABLES = ("offer_snapshots", "offer_responses", "collector_log", "machine_quotes")
 
 
 def duck(base: str):
