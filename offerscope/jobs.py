@@ -16,13 +16,13 @@ One that is missing is built from ``base`` and stored there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, prices, renting, spreads
+from offerscope.operators import catalogue, cleaning, collection, listings, logs, matching, planning, prices, renting, spreads
 from offerscope.plans import files, models, reports, tables
 from offerscope.plans.tables import write_partitioned
 from offerscope.runtime import ensure_checkpoint_dir, has_data, path_exists, run_dir
 from offerscope.schema import HISTORY_SCHEMA
 from offerscope.sources import export, responses as resp, snapshots as snap
-from offerscope.streaming import live
+from offerscope.streaming import alerts, live
 from offerscope.streaming.ingest import run_ingest
 
 
@@ -397,6 +397,18 @@ def market_utilization(spark, base, tables=None):
     return renting.market_utilization(_clean(spark, base, tables))
 
 
+def cluster_cost_series(spark, base, tables=None):
+    return planning.cluster_cost_series(_clean(spark, base, tables))
+
+
+def job_cost_backtest(spark, base, tables=None):
+    return planning.job_cost_backtest(_clean(spark, base, tables))
+
+
+def spot_bid_guide(spark, base, tables=None):
+    return planning.spot_bid_guide(_clean(spark, base, tables))
+
+
 def quote_market_rank(spark, base, tables=None):
     return renting.quote_market_rank(_clean(spark, base, tables), read(spark, base, "machine_quotes"))
 
@@ -571,3 +583,14 @@ def live_supply(spark: SparkSession, base: str, target: str | None = None) -> Da
 def live_spread_percentiles(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Matched spread percentiles per minute, maintained from the landing stream."""
     return _live(spark, base, "live_spread_percentiles", target)
+
+
+def new_low_alerts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Offers priced below all earlier prices of their listing, maintained from the landing stream."""
+    out = target or run_dir(prepare(spark), "new-low-alerts")
+    history, lows = f"{out}/history", f"{out}/lows"
+    run_ingest(spark, f"{base.rstrip('/')}/offer_responses.parquet", history, f"{out}/checkpoint",
+               on_batch=alerts.low_refresher(spark, history, lows))
+    if not has_data(spark, lows):
+        return _empty(spark, "side string, machine_id bigint, num_gpus int, ts timestamp, id bigint, dph_total double, previous_low double")
+    return alerts.alerts_of(spark.read.parquet(lows))
