@@ -18,23 +18,22 @@ from offerscope.llm.common import SPACES, utf8
 
 #: Characters that mark markup, tables and noise when they are frequent.
 SYMBOLS = "#*$%&|<>"
+#: Common prefixes are compared for all positions at once up to this length, longer ones each by itself.
+STEPWISE = 64
 
 
-def repeat_lengths(symbols: np.ndarray) -> np.ndarray:
-    """For each position, the length of the longest passage that starts there and occurs again.
+def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
+    """The place of each position's suffix in sorted order.
 
-    Prefix doubling: ``levels[j]`` ranks the positions by their first 2**j
-    symbols. Only positions whose rank isn't unique yet are sorted again.
+    Prefix doubling: positions are ranked by their first 1, 2, 4, ... symbols.
+    Only those whose rank isn't unique yet are sorted again.
     """
     n = len(symbols)
-    if not n:
-        return np.zeros(0, np.int64)
     order = np.argsort(symbols, kind="stable")
     head = np.r_[True, symbols[order][1:] != symbols[order][:-1]]
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(head, np.arange(n), 0))
-    levels, step = [rank], 1
-    tied = order[~(head & np.r_[head[1:], True])]
+    tied, step = order[~(head & np.r_[head[1:], True])], 1
     while len(tied):
         after = np.where(tied + step < n, rank[np.minimum(tied + step, n - 1)], -1)
         at = np.lexsort((after, rank[tied]))
@@ -43,24 +42,56 @@ def repeat_lengths(symbols: np.ndarray) -> np.ndarray:
         first = np.r_[True, group[1:] != group[:-1]]
         head = first | np.r_[True, after[1:] != after[:-1]]
         place = np.arange(len(tied))
-        rank = rank.copy()
         rank[tied] = group + np.maximum.accumulate(np.where(head, place, 0)) - np.maximum.accumulate(np.where(first, place, 0))
-        levels.append(rank)
         tied, step = tied[~(head & np.r_[head[1:], True])], 2 * step
+    return rank
+
+
+def common_prefix(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the common prefix, compared in pieces that double."""
+    start, step, n = 0, STEPWISE, min(len(a), len(b))
+    while start < n:
+        end = min(start + step, n)
+        other = a[start:end] != b[start:end]
+        if other.any():
+            return start + int(other.argmax())
+        start, step = end, 2 * step
+    return n
+
+
+def repeat_lengths(symbols: np.ndarray) -> np.ndarray:
+    """For each position, the length of the longest passage that starts there and occurs again.
+
+    A suffix and the one before it in sorted order share a prefix. If they also
+    follow equal symbols, theirs is that of the suffixes one symbol earlier
+    less one. So only prefixes after unequal symbols are compared, and memory
+    stays linear.
+    """
+    n = len(symbols)
+    if n < 2:
+        return np.zeros(n, np.int64)
+    rank = suffix_ranks(symbols)
     order = np.empty(n, np.int64)
     order[rank] = np.arange(n)
-    # Only neighbours that start alike have a common prefix.
-    place = np.flatnonzero(levels[0][order[1:]] == levels[0][order[:-1]])
-    a, b = order[place], order[place + 1]
-    common = np.zeros(len(place), np.int64)
-    for j in range(len(levels) - 1, -1, -1):
-        x, y = a + common, b + common
-        same = (x < n) & (y < n)
-        same &= levels[j][np.minimum(x, n - 1)] == levels[j][np.minimum(y, n - 1)]
-        common += same.astype(np.int64) << j
-    longest = np.zeros(n, np.int64)
-    np.maximum.at(longest, a, common)
-    np.maximum.at(longest, b, common)
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    place = np.arange(n)
+    follows = (before > 0) & (place > 0) & (symbols[before - 1] == symbols[place - 1])
+    ends = np.zeros(n, np.int64)  # where the common prefix of a position and the one before it ends
+    at = np.flatnonzero((before >= 0) & ~follows)
+    for length in range(STEPWISE):
+        other = before[at]
+        same = (at + length < n) & (other + length < n)
+        same &= symbols[np.minimum(at + length, n - 1)] == symbols[np.minimum(other + length, n - 1)]
+        ends[at[~same]] = at[~same] + length
+        at = at[same]
+    for i in at.tolist():
+        ends[i] = i + common_prefix(symbols[i:], symbols[before[i]:])
+    # Prefixes that follow equal symbols end where the last compared one ends.
+    ends = ends[np.maximum.accumulate(np.where(follows, 0, place))]
+    common = np.where(before >= 0, ends - place, 0)
+    longest = common.copy()
+    longest[order[:-1]] = np.maximum(common[order[:-1]], common[order[1:]])
     return longest
 
 
