@@ -127,12 +127,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """The rows of ``docs``, all columns, whose text scores ``least`` or more.
 
-    Texts are measured again rather than joined with their scores: they don't
-    move between executors then, and rows that share an id are told apart.
-    Without labelled texts of both classes all rows stay (if ``least`` <= 0.5).
+    Labelled texts are found and measured first, to fit the model. Then each
+    row is measured and judged in place: texts don't move between executors,
+    and rows that share an id are told apart. Without labelled texts of both
+    classes all rows stay (if ``least`` <= 0.5).
     """
-    measured = stored(document_statistics(docs, id, text), "statistics")
-    model = fit(measured.join(labels.select(labels[id].alias("id"), labels[label].alias("label")), "id"))
+    known = labels.select(labels[id].alias("id"), labels[label].alias("label")).filter(F.col("label").isin(0, 1))
+    labelled = docs.join(known.select(F.col("id").alias(id)), id, "left_semi")
+    model = fit(document_statistics(labelled, id, text).join(known, "id"))
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
