@@ -1,10 +1,11 @@
 """Web archives: pages as WARC records, one gzip member each, and a sequential reader of them.
 
 Spark's own text writer and binary reader move the bytes, so archives can lie
-in any store that Spark reaches and a failed task leaves no half file. The
-writer ends each row with one byte. That byte is the end of the gzip member:
-the high byte of the record's length, 0 below 16 MB. Longer records are
-followed by it as padding, which gzip readers skip.
+in any store that Spark reaches and a failed task leaves no half file. A row is a
+piece of an archive: members one after the other, up to a number of bytes. The
+writer ends each row with one byte. That byte is the end of the last gzip
+member: the high byte of the record's length, 0 below 16 MB. Longer records
+are followed by it as padding, which gzip readers skip.
 """
 
 import base64
@@ -23,8 +24,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of an archive that are decompressed at a time.
 WINDOW = 1 << 16
 ROWS = 1000
-#: Records in an archive at most; a reader's task holds a whole archive.
-ARCHIVE = 10_000
+#: Bytes of an archive, which a reader's task holds whole, and pieces in which it is written.
+ARCHIVE, PIECES = 128 << 20, 32
 
 
 def digest(data: bytes) -> str:
@@ -47,27 +48,41 @@ def member(page, url: str | None, payload: bytes, first, date: str) -> bytes:
     return zipper.compress(head.encode()) + zipper.compress(block) + zipper.compress(b"\r\n\r\n") + zipper.flush()
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE,
                    id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write one record per page to archives in the new folder ``path``.
 
     The payload is the page in UTF-8; null counts as empty. Of pages with equal
     payloads of ``min_revisit_bytes`` or more, the one with the largest id is
-    the response; the others only refer to it. Ids must be unique.
+    the response; the others only refer to it. Ids must be unique. Archives
+    have up to ``archive_bytes``, and more only as each piece ends with the
+    record that fills it.
     """
     rows = pages.select(pages[id].alias("id"), pages[url].alias("url"), utf8(html).alias("payload"))
-    rows = rows.withColumn("hash", F.sha1("payload"))
-    firsts = rows.groupBy("hash").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    alone = F.col("first").isNull() | (F.length("payload") < min_revisit_bytes)
-    rows = rows.join(firsts, "hash", "left").withColumn("first", F.when(alone, F.col("id")).otherwise(F.col("first")))
+    # Only ids meet by payload, so that many copies of one page don't gather in one task.
+    hashed = rows.filter(F.length("payload") >= min_revisit_bytes).select("id", F.sha1("payload").alias("hash"))
+    firsts = hashed.groupBy("hash").agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    copies = hashed.join(firsts, "hash").groupBy("id").agg(F.max("first").alias("first"))
+    rows = rows.join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))
+
+    def piece(members: list[bytes]) -> pa.RecordBatch:
+        joined = b"".join(members)
+        return pa.RecordBatch.from_arrays([pa.array([joined[:-1] if joined[-1] == 0 else joined], pa.binary())], ["members"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            found = [member(*row, date) for row in columns(batch, "id", "url", "payload", "first")]
-            yield pa.RecordBatch.from_arrays([pa.array([m[:-1] if m[-1] == 0 else m for m in found], pa.binary())], ["member"])
-
-    members = rows.select("id", "url", "payload", "first").mapInArrow(packed, "member binary")
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE).text(path)
+            for row in columns(batch, "id", "url", "payload", "first"):
+                held.append(member(*row, date))
+                size += len(held[-1])
+                if size >= archive_bytes // PIECES:
+                    yield piece(held)
+                    held, size = [], 0
+        if held:
+            yield piece(held)
+
+    pieces = rows.select("id", "url", "payload", "first").mapInArrow(packed, "members binary")
+    pieces.select(F.col("members").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", PIECES).text(path)
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:

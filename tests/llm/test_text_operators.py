@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -64,6 +65,14 @@ def test_repeat_lengths_equal_brute_force():
         assert repetition.repeat_lengths(np.array(x, np.int64)).tolist() == want
 
 
+def test_long_repeats_need_little_memory():
+    words = np.tile(np.arange(40), 5_000)
+    tracemalloc.start()
+    assert repetition.repeat_lengths(words)[:2].tolist() == [len(words) - 40, len(words) - 41]
+    assert tracemalloc.get_traced_memory()[1] < 20 * words.nbytes
+    tracemalloc.stop()
+
+
 def test_repetition_measures(spark):
     plain = " ".join(f"w{i}" for i in range(100))
     passage = " ".join(f"p{i}" for i in range(40))
@@ -139,6 +148,16 @@ def test_archives_round_trip(spark, scratch):
     assert rows[5].payload == noise.encode() and rows[6].payload == "é".encode()
 
 
+def test_archives_are_bounded_by_bytes(spark, scratch):
+    draw = random.Random(3)
+    pages = [(i, "u", draw.randbytes(2_000).hex()) for i in range(400)]  # over 2,000 bytes each when compressed
+    path = os.path.join(scratch, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, archive_bytes=160_000)
+    sizes = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")]
+    assert len(sizes) > 3 and max(sizes) < 160_000 + warc.PIECES * 4_000
+    assert {r.record_id: r.payload.decode() for r in warc.read_archives(spark, path).collect()} == {f"<urn:page:{i}>": html for i, _, html in pages}
+
+
 def test_damaged_archives_name_their_fault():
     good = warc.member(1, "u", b"page", 1, "2020-01-01T00:00:00Z")
     assert [r[2] for r in warc.records(good + good[:-4])] == [None, "the archive ends within a record"]
