@@ -19,6 +19,7 @@ JOBS = [
     "spread_by_bundle_size", "spread_by_location", "spread_by_reliability",
     "collector_error_summary", "process_runs", "heartbeat_intervals",
     "ingest_responses_stream", "live_supply", "bundle_price_distribution",
+    "cluster_cost_series", "job_cost_backtest", "new_low_alerts", "spot_bid_guide",
 ]
 
 
