@@ -31,13 +31,14 @@ def align_snapshots(offers: DataFrame, unit: str = "minute") -> DataFrame:
 def dedupe_listings(offers: DataFrame, order=("timestamp", "line_no", "source_file")) -> DataFrame:
     """Keep the first row per side, ``ts`` and listing (a null machine is one value).
 
-    ``row_number() == 1`` over a (side, ts, machine, size) window: Spark plans
-    a partial group limit before the exchange, so each map task ships at most
-    one row per key, even when one line is copied many times. Identical
-    copies of a line tie, and either one is the same row.
+    ``row_number() == 1`` over a (side, ts, machine, size) window. The rows are
+    spread by this key first: a group limit before the exchange would sort
+    each scanned piece whole, millions of rows where files compress well.
+    Identical copies of a line tie, and either one is the same row.
     """
-    w = Window.partitionBy("side", "ts", *LISTING).orderBy(*[F.col(c).asc() for c in order])
-    return offers.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    keys = ["side", "ts", *LISTING]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    return offers.repartition(*keys).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def with_unit_price(offers: DataFrame) -> DataFrame:

@@ -28,13 +28,15 @@ def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COL
     the two sides is a group by the key that keeps groups holding both
     sides. Grouping treats a null machine as one value, exactly the
     null-safe join, and needs one exchange of the clean rows where a join
-    would shuffle each side separately.
+    would shuffle each side separately. The rows go through it as they are:
+    merged before it, they would only grow, as a key's two sides rarely lie
+    in one scanned piece.
     """
     is_ask, is_bid = F.col("side") == "ask", F.col("side") == "bid"
     aggs = [F.count_if(is_ask).alias("_asks"), F.count_if(is_bid).alias("_bids")]
     for suffix, cond in ((suffixes[0], is_ask), (suffixes[1], is_bid)):
         aggs += [F.max(F.when(cond, F.col(c))).alias(f"{c}{suffix}") for c in columns]
-    grouped = clean.groupBy(*PAIR_KEYS).agg(*aggs).where("_asks > 0 AND _bids > 0")
+    grouped = clean.repartition(*PAIR_KEYS).groupBy(*PAIR_KEYS).agg(*aggs).where("_asks > 0 AND _bids > 0")
     ordered = PAIR_KEYS + [f"{c}{suffixes[0]}" for c in columns] + [f"{c}{suffixes[1]}" for c in columns]
     return with_spread(grouped.select(*ordered), suffixes)
 

@@ -3,6 +3,8 @@
 import pytest
 
 from offerscope import jobs
+from offerscope.operators import cleaning
+from offerscope.plans import reports
 
 PLAN_QUERIES = ["spread_percentiles", "price_percentiles", "bundle_comparison", "listing_sessions",
                 "late_response_audit", "side_clock_skew", "host_concentration", "collection_health"]
@@ -38,3 +40,22 @@ def test_unit_prices_clean_the_history_once(spark, data_root):
 def test_price_range_filters_sizes_at_the_scan(spark, data_root):
     spark.catalog.clearCache()
     assert "EqualTo(num_gpus,1)" in plan_text(jobs.price_range(spark, f"{data_root}/sf0.001"))
+
+
+def sorted_scans(df):
+    """Pieces of the plan between a scan and the first exchange above it that sort whole scanned rows."""
+    below = [part[part.rindex("Exchange"):] for part in plan_text(df).split("FileScan")[:-1]]
+    assert below
+    return [part for part in below if any(step in part for step in ("Sort [", "SortAggregate", "WindowGroupLimit", "HashAggregate"))]
+
+
+SPREAD_FIRST = {
+    "clean_offers": cleaning.clean_offers,
+    "summary_report": lambda rows: reports.market_summary_report(cleaning.clean_offers(rows)),
+}
+
+
+@pytest.mark.parametrize("name", SPREAD_FIRST)
+def test_scanned_pieces_are_not_held_whole(spark, data_root, name):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
+    assert not sorted_scans(SPREAD_FIRST[name](rows))
