@@ -52,6 +52,7 @@ def sorted_scans(df):
 SPREAD_FIRST = {
     "clean_offers": cleaning.clean_offers,
     "summary_report": lambda rows: reports.market_summary_report(cleaning.clean_offers(rows)),
+    "series_report": lambda rows: reports.market_time_series_report(cleaning.clean_offers(rows)),
 }
 
 
