@@ -5,6 +5,7 @@ import pytest
 from offerscope import jobs
 from offerscope.operators import cleaning
 from offerscope.plans import reports
+from offerscope.sources import snapshots as snap
 
 PLAN_QUERIES = ["spread_percentiles", "price_percentiles", "bundle_comparison", "listing_sessions",
                 "late_response_audit", "side_clock_skew", "host_concentration", "collection_health"]
@@ -53,6 +54,8 @@ SPREAD_FIRST = {
     "clean_offers": cleaning.clean_offers,
     "summary_report": lambda rows: reports.market_summary_report(cleaning.clean_offers(rows)),
     "series_report": lambda rows: reports.market_time_series_report(cleaning.clean_offers(rows)),
+    "load_history": snap.load_history,
+    "quarantined_lines": snap.unsided_lines,
 }
 
 
