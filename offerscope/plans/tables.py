@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.operators.listings import price_versions
-from offerscope.runtime import ensure_checkpoint_dir, has_data
+from offerscope.runtime import ensure_checkpoint_dir, has_data, run_dir
 
 
 def append_new_keys(df: DataFrame, path: str, keys, partition_by=("date", "side"),
@@ -114,30 +114,41 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
 
 LEDGER_KEY = ["side", "ts", "machine_id", "num_gpus"]
 LISTING = ["side", "machine_id", "num_gpus"]
+#: What listing states and price versions are made from; the order of a minute's rows included.
+LEDGER_COLUMNS = [*LEDGER_KEY, "timestamp", "line_no", "source_file", "id", "host_id", "dph_total"]
 BUCKETS = 64
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back: compressed columns, where a checkpoint keeps whole rows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_listing_ledger(spark: SparkSession, clean: DataFrame, ledger_path: str):
     """Merge clean rows into the ledger of kept rows per listing and minute.
 
     The ledger keeps, per (side, ts, listing), the first row by timestamp,
     line and file, so merging increments in any order, or twice, leaves the
-    same ledger. Only the touched days are rewritten. Returns the touched
+    same ledger. It has only the columns that its tables need. The clean rows
+    are computed once. Only the touched days are rewritten. Returns the touched
     listings and the sorted list of touched days (a handful per increment).
     """
     ensure_checkpoint_dir(spark)
-    incoming = clean.withColumn("date", F.to_date("ts"))
+    incoming = _stored(clean.select(*LEDGER_COLUMNS).withColumn("date", F.to_date("ts")), "ledger-increment")
     days = sorted(r[0] for r in incoming.select("date").distinct().collect())
-    if has_data(spark, ledger_path):
-        old = spark.read.parquet(ledger_path).where(F.col("date").isin(days))
-        both = old.unionByName(incoming.select(*old.columns))
-    else:
-        both = incoming
+    known = has_data(spark, ledger_path)
+    rows = incoming
+    if known:
+        rows = spark.read.schema(incoming.schema).parquet(ledger_path).where(F.col("date").isin(days)).unionByName(incoming)
     w = Window.partitionBy(*LEDGER_KEY).orderBy("timestamp", "line_no", "source_file")
-    kept = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").checkpoint()
+    kept = rows.repartition(*LEDGER_KEY).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    if known:
+        kept = _stored(kept, "ledger-days")  # the write below replaces days that this reads
     (rebalanced(kept, ["date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date").parquet(ledger_path))
-    touched = clean.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull()).select(*LISTING).distinct()
+    touched = incoming.where(F.col("machine_id").isNotNull() & F.col("num_gpus").isNotNull()).select(*LISTING).distinct()
     return touched, days
 
 

@@ -30,3 +30,9 @@ def test_state_and_versions_merge_in_any_order(spark, data_root, scratch):
     current = versions.where("is_current").groupBy("side", "machine_id", "num_gpus").count()
     assert current.where("count <> 1").count() == 0
     clean.unpersist()
+
+
+def test_ledger_keeps_only_what_its_tables_need(spark, data_root, scratch):
+    clean = cleaning.clean_offers(spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet"))
+    tables.merge_price_versions(spark, clean, f"{scratch}/ledger", f"{scratch}/versions")
+    assert set(spark.read.parquet(f"{scratch}/ledger").columns) == {*tables.LEDGER_COLUMNS, "date"}
