@@ -44,10 +44,10 @@ def write_csv_files(formatted: DataFrame, path: str) -> None:
     """Write formatted lines as one folder per UTC date and side of CSV files with one header each.
 
     The fields are already text, so the CSV writer only quotes: nulls are
-    empty fields and numbers keep their fixed decimals. A ``REBALANCE``
-    clusters each day and side into few evenly sized files.
+    empty fields and numbers keep their fixed decimals. Each partition writes
+    a file for every day and side that it holds.
     """
-    f = formatted.select("date", "side", *OFFER_COLUMNS).hint("rebalance", "date", "side")
+    f = formatted.select("date", "side", *OFFER_COLUMNS)
     (f.write.mode("overwrite").partitionBy("date", "side")
         .option("header", "true").option("quote", '"').option("escape", '"')
         .option("nullValue", "").option("emptyValue", '""')
@@ -62,5 +62,5 @@ def history_csv_lines(history: DataFrame) -> DataFrame:
 
 
 def write_history_csv(history: DataFrame, path: str) -> None:
-    """Write the history as daily CSV files per side in the collector's format."""
-    write_csv_files(formatted_fields(history), path)
+    """Write the history as daily CSV files per side in the collector's format, each day and side in few evenly sized files."""
+    write_csv_files(formatted_fields(history.hint("rebalance", "date", "side")), path)

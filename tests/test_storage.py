@@ -121,3 +121,10 @@ def test_line_numbers_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.id) for r in rows) == [(i + 2, i) for i in range(20000)]
+
+
+def test_export_finds_copies_and_gathers_days_in_one_exchange(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
+    lines = snap.history_by_file(rows.unionByName(rows), lines=100)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert compare.same_rows(lines, snap.load_history(rows))
