@@ -10,7 +10,7 @@ from offerscope.operators.cleaning import clean_offers
 from offerscope.operators.collection import entity_sketches
 from offerscope.operators.listings import listing_days
 from offerscope.operators.matching import match_by_listing
-from offerscope.plans.tables import rebalanced, write_partitioned
+from offerscope.plans.tables import write_partitioned
 from offerscope.runtime import ensure_checkpoint_dir, has_data
 from offerscope.sources import snapshots as snap
 
@@ -49,8 +49,12 @@ def load_lines(lines: DataFrame, out: str, by_name: bool = False) -> DataFrame:
 
 
 def _replace(df: DataFrame, path: str, parts: list[str]) -> None:
-    """Write ``df`` over the partitions it has rows for; the others stay."""
-    (rebalanced(df, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    """Write ``df`` over the partitions it has rows for; the others stay.
+
+    A day's rows fall into few partitions, so each task writes few files as
+    it is; gathering them first would send all rows through one more exchange.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def _table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -99,7 +103,8 @@ def refresh_daily_tables(snapshots: DataFrame, out: str, landing: str) -> DataFr
     runs = f"{out}/runs"
     done = {(r.run_date, r.new_lines, r.quarantined_lines) for r in _table(spark, runs, RUN_COLUMNS).collect()}  # one row per day
     if days := [day for day in days if tuple(day) not in done]:
-        write_partitioned(dated.where(F.col("run_date").isin([d.run_date for d in days])).dropDuplicates(snap.LINE_KEY), landing, ["run_date"])
+        # Copies of a line go when its day is added.
+        write_partitioned(dated.where(F.col("run_date").isin([d.run_date for d in days])), landing, ["run_date"])
         lines = spark.read.schema(dated.schema).parquet(landing)
     for day in days:
         sizes = add_day(lines.where(F.col("run_date") == F.lit(day.run_date)).drop("run_date"), day.run_date, out)

@@ -124,3 +124,13 @@ def test_quarantined_lines_of_all_loads_stay(spark, data_root, scratch):
     for folder in "ba":
         jobs.load_csv_history(spark, f"{scratch}/{folder}", target=f"{scratch}/out")
         assert spark.read.parquet(f"{scratch}/out/quarantine").count() == before > 0
+
+
+def test_a_days_rows_are_exchanged_once_to_be_stored(spark, data_root, scratch):
+    history = snap.load_history(spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet"))
+    spark.sparkContext.setJobGroup(scratch, "store a day")
+    try:
+        files._replace(history, f"{scratch}/history", ["date", "side"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) == 2  # the exchange and the write
