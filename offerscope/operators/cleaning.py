@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerscope.functions.naming import minute_of, side_of_file, utc_date
+from offerscope.runtime import task_count
 from offerscope.schema import HISTORY_COLUMNS, STANDARD_SIZES
 
 LISTING = ["machine_id", "num_gpus"]
@@ -28,17 +29,19 @@ def align_snapshots(offers: DataFrame, unit: str = "minute") -> DataFrame:
     )
 
 
-def dedupe_listings(offers: DataFrame, order=("timestamp", "line_no", "source_file")) -> DataFrame:
+def dedupe_listings(offers: DataFrame, order=("timestamp", "line_no", "source_file"), parts: int | None = None) -> DataFrame:
     """Keep the first row per side, ``ts`` and listing (a null machine is one value).
 
     ``row_number() == 1`` over a (side, ts, machine, size) window. The rows are
     spread by this key first: a group limit before the exchange would sort
     each scanned piece whole, millions of rows where files compress well.
+    ``parts`` is the number of partitions, by default the session's.
     Identical copies of a line tie, and either one is the same row.
     """
     keys = ["side", "ts", *LISTING]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return offers.repartition(*keys).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    spread = offers.repartition(parts, *keys) if parts else offers.repartition(*keys)
+    return spread.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def with_unit_price(offers: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def clean_offers(snapshots: DataFrame, sizes=STANDARD_SIZES) -> DataFrame:
         F.col("side").isNotNull()
     )
     rows = align_snapshots(standard_bundles(sided, sizes))
-    kept = dedupe_listings(rows)
+    kept = dedupe_listings(rows, parts=task_count(snapshots))
     return with_unit_price(kept.withColumn("date", utc_date("timestamp"))).select(
         *HISTORY_COLUMNS, "ts", "price_per_gpu"
     )

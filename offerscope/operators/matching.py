@@ -21,7 +21,7 @@ SIDE_COLUMNS = [
 ]
 
 
-def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COLUMNS) -> DataFrame:
+def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COLUMNS, parts: int | None = None) -> DataFrame:
     """Pairs of clean asks and bids on (ts, machine_id, num_gpus), any bundle size, with ``spread``.
 
     Clean rows hold at most one row per side and key, so the inner join of
@@ -30,20 +30,23 @@ def match_listings(clean: DataFrame, suffixes=("_ask", "_bid"), columns=SIDE_COL
     null-safe join, and needs one exchange of the clean rows where a join
     would shuffle each side separately. The rows go through it as they are:
     merged before it, they would only grow, as a key's two sides rarely lie
-    in one scanned piece.
+    in one scanned piece. ``parts`` is the number of partitions, by default
+    the session's; few columns compress so well that merged ones hold millions
+    of rows.
     """
     is_ask, is_bid = F.col("side") == "ask", F.col("side") == "bid"
     aggs = [F.count_if(is_ask).alias("_asks"), F.count_if(is_bid).alias("_bids")]
     for suffix, cond in ((suffixes[0], is_ask), (suffixes[1], is_bid)):
         aggs += [F.max(F.when(cond, F.col(c))).alias(f"{c}{suffix}") for c in columns]
-    grouped = clean.repartition(*PAIR_KEYS).groupBy(*PAIR_KEYS).agg(*aggs).where("_asks > 0 AND _bids > 0")
+    spread = clean.repartition(parts, *PAIR_KEYS) if parts else clean.repartition(*PAIR_KEYS)
+    grouped = spread.groupBy(*PAIR_KEYS).agg(*aggs).where("_asks > 0 AND _bids > 0")
     ordered = PAIR_KEYS + [f"{c}{suffixes[0]}" for c in columns] + [f"{c}{suffixes[1]}" for c in columns]
     return with_spread(grouped.select(*ordered), suffixes)
 
 
-def match_by_listing(clean: DataFrame, suffixes=("_ask", "_bid")) -> DataFrame:
+def match_by_listing(clean: DataFrame, suffixes=("_ask", "_bid"), parts: int | None = None) -> DataFrame:
     """The matched pairs table: 1-GPU asks joined to 1-GPU bids of the same listing and minute."""
-    return match_listings(single_gpu(clean), suffixes)
+    return match_listings(single_gpu(clean), suffixes, parts=parts)
 
 
 def with_spread(pairs: DataFrame, suffixes=("_ask", "_bid")) -> DataFrame:

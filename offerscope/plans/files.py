@@ -11,7 +11,7 @@ from offerscope.operators.collection import entity_sketches
 from offerscope.operators.listings import listing_days
 from offerscope.operators.matching import match_by_listing
 from offerscope.plans.tables import write_partitioned
-from offerscope.runtime import ensure_checkpoint_dir, has_data
+from offerscope.runtime import ensure_checkpoint_dir, has_data, task_count
 from offerscope.sources import snapshots as snap
 
 RUN_COLUMNS = ("run_date date, new_lines bigint, quarantined_lines bigint, history_lines bigint, "
@@ -78,7 +78,8 @@ def add_day(rows: DataFrame, day: dt.date, out: str) -> tuple[int, int, int]:
     clean = clean_offers(stored.where(F.col("date").isin(touched)))
     _replace(clean, f"{out}/clean", ["date", "side"])
     whole = _table(spark, f"{out}/clean", clean.schema)
-    pairs = match_by_listing(whole.where(F.col("date").isin(touched))).withColumn("date", F.to_date("ts"))
+    whole_days = whole.where(F.col("date").isin(touched))
+    pairs = match_by_listing(whole_days, parts=task_count(whole_days)).withColumn("date", F.to_date("ts"))
     _replace(pairs, f"{out}/pairs", ["date"])
     _replace(listing_days(snap.with_file_fields(stored.where(F.col("date").isin(touched)))), f"{out}/presence", ["date"])
     _replace(entity_sketches(stored.where(F.col("run_date") == F.lit(day))), f"{out}/entities", ["file_date"])

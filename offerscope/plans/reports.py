@@ -1,8 +1,8 @@
 """The project's two reports as long-format DataFrames.
 
 Each report is one DataFrame plan built from the operators over a single
-``clean`` frame; Spark reuses the cleaning exchange across the branches of
-the union, so the history is scanned and cleaned once per report.
+``clean`` frame, which is best a stored table: every branch reads it, and its
+rows are counted.
 """
 
 from functools import reduce
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offerscope.operators.matching import match_by_listing
 from offerscope.operators.prices import ask_supply, bundle_comparison, percentile_ladder, price_percentiles, unit_price_series
 from offerscope.operators.spreads import match_coverage, spread_percentiles, spread_summary
+from offerscope.runtime import task_count
 
 SUMMARY_COLUMNS = ["section", "label", "num_gpus", "value", "text"]
 SERIES_COLUMNS = ["series", "side", "num_gpus", "ts", "label", "value"]
@@ -29,7 +30,7 @@ def market_summary_report(clean: DataFrame) -> DataFrame:
     statistic), ``num_gpus`` for bundle rows, ``value`` (number) and
     ``text`` (times of the coverage range).
     """
-    pairs = match_by_listing(clean)
+    pairs = match_by_listing(clean, parts=task_count(clean))
     cov = match_coverage(pairs)
     coverage = cov.select(
         F.lit("coverage").alias("section"), F.explode(F.array(
@@ -65,7 +66,7 @@ def market_time_series_report(clean: DataFrame) -> DataFrame:
     prices = _long(price_percentiles(clean), ["side", "ts"], ["p1", "p5", "p10", "p25", "p50", "p75", "p95"]).select(
         F.lit("price_bands").alias("series"), "side", none_int.alias("num_gpus"), "ts", "label", "value"
     )
-    spreads = _long(spread_percentiles(match_by_listing(clean)), ["ts"], ["p10", "p25", "p50", "p75", "p90"]).select(
+    spreads = _long(spread_percentiles(match_by_listing(clean, parts=task_count(clean))), ["ts"], ["p10", "p25", "p50", "p75", "p90"]).select(
         F.lit("spread_bands").alias("series"), F.lit(None).cast("string").alias("side"), none_int.alias("num_gpus"),
         "ts", "label", "value",
     )
@@ -93,7 +94,7 @@ def import_report(clean: DataFrame, loaded: DataFrame) -> DataFrame:
     One row per ``section``, ``item`` and ``measure``; the item is the
     percentile or bundle size where a section has several.
     """
-    pairs = match_by_listing(clean)
+    pairs = match_by_listing(clean, parts=task_count(clean))
     parts = [_measures(match_coverage(pairs), "coverage"), _measures(spread_summary(pairs), "spread"),
              _measures(percentile_ladder(clean), "percentile", "percentile"),
              _measures(bundle_comparison(clean), "bundle", "num_gpus"), _measures(loaded, "import")]

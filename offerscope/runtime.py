@@ -6,9 +6,13 @@ repeated runs never collide. Without that setting they use Spark's warehouse
 directory.
 """
 
+import math
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Whole history rows that one task sorts at once, some 150 MB.
+ROWS_PER_TASK = 500_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,6 +33,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def task_count(rows: DataFrame) -> int:
+    """Partitions for an exchange of ``rows``: at least one per core, and more the more rows there are.
+
+    A session's usual number of partitions is fixed, and merged ones are
+    measured compressed, so either way a task's rows would grow with the
+    table. The rows are counted for this, which reads hardly anything of a
+    stored table.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the work root when the context has no folder yet."""
     if not spark.sparkContext.getCheckpointDir():

@@ -1,8 +1,10 @@
 """Physical plans: no Python evaluation, filters and column pruning reach the scan."""
 
+import re
+
 import pytest
 
-from offerscope import jobs
+from offerscope import jobs, runtime
 from offerscope.operators import cleaning, collection
 from offerscope.plans import reports
 from offerscope.sources import snapshots as snap
@@ -64,3 +66,16 @@ SPREAD_FIRST = {
 def test_scanned_pieces_are_not_held_whole(spark, data_root, name):
     rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
     assert not sorted_scans(SPREAD_FIRST[name](rows))
+
+
+SIZED = {
+    "series_report": lambda rows: reports.market_time_series_report(cleaning.clean_offers(rows)),
+}
+
+
+@pytest.mark.parametrize("name", SIZED)
+def test_more_rows_get_more_tasks(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+    rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
+    spreads = re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION", plan_text(SIZED[name](rows)))
+    assert spreads and min(map(int, spreads)) >= 100  # the session has 8 partitions
