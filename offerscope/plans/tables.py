@@ -75,8 +75,8 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
     """Rewrite every closed day (date before the latest) of the history into few large files.
 
     Each (date, side) goes to its own partition of the compacted table, split
-    into ``ceil(rows / rows_per_file)`` files by a hash of the line key, so no
-    single task writes a whole busy day. Only days and sides whose number of
+    into ``ceil(rows / rows_per_file)`` files by a hash of the line key. Every
+    file has a task of its own, so none sorts more than a file's rows. Only days and sides whose number of
     rows differs from the compacted copy are written, late rows included; a
     second run leaves every file in place.
     The open day and rows without a date stay in the history untouched.
@@ -96,15 +96,18 @@ def compact_closed_days(spark: SparkSession, history_path: str, compacted_path:
         sizes = sizes.join(done, ["date", "side", "_rows"], "left_anti")
     ensure_checkpoint_dir(spark)
     sizes = sizes.checkpoint()  # the write below replaces partitions that this reads
-    sizes = sizes.withColumn(
-        "_files", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    ).drop("_rows")
-    salted = closed.join(sizes, ["date", "side"], "inner").withColumn(
-        "_slice", F.pmod(F.xxhash64("source_file", "line_no"), F.col("_files"))
-    )
-    out = salted.repartition("date", "side", "_slice").drop("_files", "_slice")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "side").parquet(compacted_path))
+    sizes = sizes.withColumn("_files", F.ceil(F.col("_rows") / F.lit(rows_per_file))).drop("_rows")
+    # One row per day and side: small enough to number all files in one task and to send to every task.
+    upto = F.sum("_files").over(Window.orderBy("date", "side"))
+    sizes = sizes.withColumn("_first", upto - F.col("_files"))
+    files = sizes.agg(F.sum("_files")).first()[0]
+    if files:
+        numbered = closed.join(F.broadcast(sizes), ["date", "side"], "inner").withColumn(
+            "_file", (F.col("_first") + F.pmod(F.xxhash64("source_file", "line_no"), F.col("_files"))).cast("int")
+        )
+        out = numbered.repartitionById(files, "_file").drop("_files", "_first", "_file")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "side").parquet(compacted_path))
     rest = history.where(F.col("date").isNull() | (F.col("date") >= F.lit(latest)))
     if not has_data(spark, compacted_path):
         return rest  # no closed day yet: the history is all open

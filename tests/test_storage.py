@@ -128,3 +128,12 @@ def test_export_finds_copies_and_gathers_days_in_one_exchange(spark, data_root):
     lines = snap.history_by_file(rows.unionByName(rows), lines=100)
     assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert compare.same_rows(lines, snap.load_history(rows))
+
+
+def test_each_compacted_file_has_its_own_task(spark, data_root, scratch):
+    rows = snap.load_history(spark.read.parquet(f"{data_root}/sf0.01/offer_snapshots.parquet"))
+    rows.write.partitionBy("date", "side").parquet(f"{scratch}/history")
+    whole = tables.compact_closed_days(spark, f"{scratch}/history", f"{scratch}/compacted", rows_per_file=1000)
+    assert compare.same_rows(whole.select(*snap.HISTORY_COLUMNS), rows)
+    days = spark.read.parquet(f"{scratch}/compacted").groupBy("date", "side").count().collect()
+    assert count_files(spark, f"{scratch}/compacted", ".parquet") == sum(-(-day["count"] // 1000) for day in days)
