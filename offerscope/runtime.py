@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Whole history rows that one task sorts at once, some 150 MB.
+#: Whole history rows that one task usually sorts at once, some 150 MB.
 ROWS_PER_TASK = 500_000
 
 
@@ -40,8 +40,17 @@ def task_count(rows: DataFrame) -> int:
     measured compressed, so either way a task's rows would grow with the
     table. The rows are counted for this, which reads hardly anything of a
     stored table.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, scanned rows
+    are written as they come; for more, each scanned piece is sorted first, and
+    a piece of a well compressed file holds millions of rows. So the number
+    stays there until a task would get eight times its usual rows.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    context = rows.sparkSession.sparkContext
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    count = rows.count()
+    parts = min(math.ceil(count / ROWS_PER_TASK), max(unsorted, math.ceil(count / (8 * ROWS_PER_TASK))))
+    return max(context.defaultParallelism, parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -81,3 +81,17 @@ def test_more_rows_get_more_tasks(spark, data_root, monkeypatch, name):
     rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
     spreads = re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION", plan_text(SIZED[name](rows)))
     assert spreads and min(map(int, spreads)) >= 100  # the session has 8 partitions
+
+
+@pytest.mark.parametrize("name", SIZED)
+def test_many_tasks_do_not_make_scanned_pieces_sorted(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 5)
+    rows = spark.read.parquet(f"{data_root}/sf0.001/offer_snapshots.parquet")
+    spreads = re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION", plan_text(SIZED[name](rows)))
+    assert spreads and max(map(int, spreads)) <= 200  # for more, Spark sorts what a task scanned before it is written
+
+
+def test_very_many_rows_still_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 5)
+    assert runtime.task_count(spark.range(5_000)) == 200
+    assert runtime.task_count(spark.range(40_000)) == 1_000
